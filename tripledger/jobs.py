@@ -13,12 +13,20 @@ Run one from the command line with ``python -m tripledger JOB DATA_DIR``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tripledger.operators import aggregates, filters, seasons
-from tripledger.plans import reports
+from pyspark.sql import functions as F
+
+from tripledger.operators import aggregates, conform, filters, seasons
+from tripledger.operators.joins import broadcast_if_small
+from tripledger.plans import ingest, reports
+from tripledger.plans.ingest import stage
+from tripledger.sources import archives as arc
+from tripledger.sources import listings as lst
+from tripledger.sources.storage import new_run_dir
 from tripledger.sources.trips import create_trips_table as create_table
+from tripledger.sources.trips import loaded_months, write_months
 from tripledger.sources.trips import month_exists as month_exists_probe
 from tripledger.sources.trips import trips_scan as read_trips
+from tripledger.streaming import incremental
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -185,3 +193,275 @@ def report_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.analysis_reports(_trips(spark, data_dir))
+
+
+# --- archives: listing, decoding, conforming -----------------------------------------
+
+LANDING_BASE = "https://landing.example/trips/"
+RELOAD_MONTHS: list[tuple[int, int]] = [(2018, 7), (2025, 4), (2025, 5), (2025, 6)]
+
+
+def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.read_archive_table(spark, table_path(data_dir, "trip_archives"))
+
+
+def _zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archives(spark, data_dir).where(F.col("path").endswith(".zip"))
+
+
+def _decoded(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Decoded '.zip' archives; staged in ``work`` when later steps reuse them."""
+    decoded = arc.decode_archives(_zip_archives(spark, data_dir))
+    return stage(decoded, f"{work}/decoded") if work else decoded
+
+
+def _staged_trips(spark: SparkSession, data_dir: str, work: str) -> str:
+    """A writable copy of the folder's trips table, partitioned by month."""
+    path = f"{work}/trips"
+    write_months(_trips(spark, data_dir), path)
+    return path
+
+
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.archive_scan(_archives(spark, data_dir))
+
+
+def filter_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
+
+
+def skip_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    named = arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
+    loaded = broadcast_if_small(loaded_months(_trips(spark, data_dir)))
+    return named.join(loaded, ["year", "month"], "left_anti").select("path", "archive_name", "year", "month")
+
+
+def zip_first_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.zip_first_csv(_decoded(spark, data_dir))
+
+
+def csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.csv_rows(_decoded(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arc.schema_drift_report(_decoded(spark, data_dir))
+
+
+def header_mapping_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.BULK)
+
+
+def header_mapping_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.INCREMENTAL)
+
+
+def require_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform.require_time_columns(arc.zip_first_csv(_decoded(spark, data_dir)))
+
+
+def _conformed(spark: SparkSession, data_dir: str, mode: str, keep_texts: bool = False) -> DataFrame:
+    decoded = _decoded(spark, data_dir, new_run_dir(spark))
+    targets = conform.header_targets(arc.zip_first_csv(decoded), mode)
+    return conform.conform_rows(arc.csv_rows(decoded), targets, keep_texts)
+
+
+def conform_trip_rows(spark: SparkSession, data_dir: str, mode: str = conform.BULK) -> DataFrame:
+    return _conformed(spark, data_dir, mode)
+
+
+def legacy_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = _decoded(spark, data_dir, new_run_dir(spark))
+    targets = conform.header_targets(arc.zip_first_csv(decoded), conform.BULK)
+    without_ids = targets.where(F.array_position("targets", "ride_id") == 0).select("path")
+    return (
+        arc.csv_rows(decoded)
+        .join(broadcast_if_small(without_ids), "path", "left_semi")
+        .select("path", "row_no", F.concat(F.lit("legacy_"), F.col("row_no").cast("string")).alias("ride_id"))
+    )
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _conformed(spark, data_dir, conform.BULK, keep_texts=True)
+    return rows.select("path", "row_no", "started_text", "ended_text", "started_at", "ended_at")
+
+
+def quarantine_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose start or end does not parse, written to their own table."""
+    work = new_run_dir(spark)
+    rows = parse_timestamps(spark, data_dir)
+    bad = rows.where(F.col("started_at").isNull() | F.col("ended_at").isNull()).select(
+        "path", "row_no", "started_text", "ended_text", conform.quarantine_reason().alias("reason")
+    )
+    return stage(bad, f"{work}/quarantine")
+
+
+def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = conform.has_both_times(_conformed(spark, data_dir, conform.BULK))
+    named = broadcast_if_small(arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir))))
+    return rows.join(named, "path").select("path", "row_no", "started_at", "year", "month")
+
+
+def period_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = conform.has_both_times(_conformed(spark, data_dir, conform.INCREMENTAL))
+    return conform.with_period_from_start(rows).select("path", "row_no", "started_at", "year", "month")
+
+
+def union_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform.has_both_times(_conformed(spark, data_dir, conform.BULK))
+
+
+def skip_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    groups = period_from_start(spark, data_dir).groupBy("path", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    loaded = broadcast_if_small(loaded_months(_trips(spark, data_dir)))
+    return groups.join(loaded, ["year", "month"], "left_anti").select("path", "year", "month", "n_rows")
+
+
+# --- listings ------------------------------------------------------------------------
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "bucket_listings"))
+
+
+def listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lst.listing_keys(_listings(spark, data_dir)).select("listing_id", "position", "key")
+
+
+def listing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lst.listing_health(_listings(spark, data_dir))
+
+
+def new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    keys = lst.listing_keys(_listings(spark, data_dir))
+    return lst.new_archives(keys, _archives(spark, data_dir).select("path"))
+
+
+def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE) -> DataFrame:
+    return lst.download_plan(new_archives(spark, data_dir), base)
+
+
+# --- bulk loads ----------------------------------------------------------------------
+
+
+def _bulk(spark: SparkSession, data_dir: str) -> ingest.LoadResult:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    return ingest.ingest_bulk(spark, _archives(spark, data_dir), table, work)
+
+
+def ingest_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows one bulk load appends to (a copy of) the folder's trips table."""
+    return _bulk(spark, data_dir).appended
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bulk(spark, data_dir).report
+
+
+def rows_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bulk(spark, data_dir).rows_added
+
+
+def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    return ingest.full_rebuild(spark, _archives(spark, data_dir), table, work).appended
+
+
+def reload_months(
+    spark: SparkSession, data_dir: str, months: list[tuple[int, int]] | None = None
+) -> DataFrame:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    ingest.reload_months(spark, _archives(spark, data_dir), table, work, months or RELOAD_MONTHS)
+    return read_trips(spark, table)
+
+
+def reload_failed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    archives = _archives(spark, data_dir)
+    first = ingest.ingest_bulk(spark, archives, table, f"{work}/first")
+    return ingest.reload_failed_archives(spark, archives, table, f"{work}/retry", first.report).appended
+
+
+def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Append one archive to a copy of trips; the whole table after.
+
+    By default the archive is the most recently landed one whose name is
+    recognised and whose first CSV member reads.
+    """
+    archives = _archives(spark, data_dir)
+    work = new_run_dir(spark)
+    if archive_path is None:
+        scan = arc.archive_scan(archives)
+        readable = arc.zip_first_csv(_decoded(spark, data_dir, work)).where(F.col("error").isNull())
+        candidates = (
+            arc.filter_archive_names(scan)
+            .join(readable.select("path"), "path", "left_semi")
+            .join(scan.select("path", "modification_time"), "path")
+        )
+        archive_path = candidates.orderBy(F.col("modification_time").desc(), "path").select("path").first()[0]
+    table = _staged_trips(spark, data_dir, work)
+    return ingest.append_trips(spark, archives, archive_path, table, f"{work}/append").appended
+
+
+def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.month_sources(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_run_dir(spark))
+
+
+def layout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    return ingest.layout_trips(spark, table, work)
+
+
+def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one incremental batch of every landed archive by month; the whole table after."""
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    loaded = stage(loaded_months(read_trips(spark, table)), f"{work}/months_before")
+    decoded = _decoded(spark, data_dir, work)
+    plan = incremental.plan_batch(decoded, loaded, work)
+    write_months(plan.rows, table)
+    plan.report.write.parquet(f"{work}/stream_report")
+    return read_trips(spark, table)
+
+
+# --- incremental loads over the archive table as a stream ------------------------------
+
+
+def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.archive_table_stream(spark, data_dir, "trip_archives.parquet")
+
+
+def _incremental(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    work = new_run_dir(spark)
+    table = _staged_trips(spark, data_dir, work)
+    incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), table, work, f"{work}/checkpoint")
+    return table, work
+
+
+def new_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark)
+    out = f"{work}/emitted"
+    incremental.new_archive_stream(_archive_stream(spark, data_dir), out, f"{work}/checkpoint")
+    return spark.read.parquet(out)
+
+
+def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, work = _incremental(spark, data_dir)
+    return incremental.appended_rows(spark, table, work)
+
+
+def stream_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, work = _incremental(spark, data_dir)
+    return incremental.stream_load_report(spark, work)
+
+
+def stream_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, work = _incremental(spark, data_dir)
+    return incremental.stream_monthly_counts(spark, work)
