@@ -8,6 +8,8 @@ from tripledger.functions.columns import (
     format_minutes,
     is_plausible_duration,
     mean_seconds_from_micros,
+    mean_seconds_from_parts,
+    micros_sum_parts,
     month_start,
     normalise_rider_type,
     parse_decimal_number,
@@ -28,6 +30,8 @@ __all__ = [
     "format_minutes",
     "is_plausible_duration",
     "mean_seconds_from_micros",
+    "mean_seconds_from_parts",
+    "micros_sum_parts",
     "month_start",
     "normalise_rider_type",
     "parse_decimal_number",

@@ -77,14 +77,27 @@ def is_plausible_duration(
     return us.between(F.lit(lo_sec * MICROS_PER_SECOND), F.lit(hi_sec * MICROS_PER_SECOND))
 
 
-def mean_seconds_from_micros(micros: ColumnOrName) -> Column:
-    """Aggregate: mean of a microsecond column, in seconds.
+def micros_sum_parts(micros: ColumnOrName) -> tuple[Column, Column]:
+    """Aggregates: the sum of a microsecond column as (whole seconds, remainder).
 
-    The sum is exact (a 38-digit decimal cannot overflow on any realistic row
-    count), then converted once to double and divided by the count.
+    Both parts are long sums, cheaper than a decimal sum per row, and neither
+    can overflow on realistic row counts: the seconds part grows by at most a
+    trip's length per row, the remainder by less than a million.
     """
-    total = F.sum(_col(micros).cast("decimal(38,0)")).cast("double")
-    return total / F.lit(float(MICROS_PER_SECOND)) / F.count(_col(micros))
+    c = _col(micros)
+    return F.sum(F.floor(c / F.lit(MICROS_PER_SECOND)).cast("long")), F.sum(F.pmod(c, F.lit(MICROS_PER_SECOND)))
+
+
+def mean_seconds_from_parts(seconds_sum: ColumnOrName, remainder_sum: ColumnOrName, n: ColumnOrName) -> Column:
+    """Mean in seconds from summed parts: exact total, one conversion to double."""
+    total = _col(seconds_sum).cast("decimal(38,0)") * F.lit(MICROS_PER_SECOND) + _col(remainder_sum).cast("decimal(38,0)")
+    return total.cast("double") / F.lit(float(MICROS_PER_SECOND)) / _col(n).cast("double")
+
+
+def mean_seconds_from_micros(micros: ColumnOrName) -> Column:
+    """Aggregate: mean of a microsecond column, in seconds, from an exact sum."""
+    secs, rem = micros_sum_parts(micros)
+    return mean_seconds_from_parts(secs, rem, F.count(_col(micros)))
 
 
 _UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"

@@ -18,6 +18,8 @@ from tripledger.functions import (
     duration_seconds,
     is_plausible_duration,
     mean_seconds_from_micros,
+    mean_seconds_from_parts,
+    micros_sum_parts,
     month_start,
     normalise_rider_type,
     season_of,
@@ -266,3 +268,65 @@ def approx_distinct_stations(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     return trips.groupBy("year", "month").agg(
         F.approx_count_distinct("start_station_id", rsd).cast("long").alias("n_stations")
     )
+
+
+def trip_rollup(trips: DataFrame) -> DataFrame:
+    """One pass over trips into a small table every chart can be derived from.
+
+    Grouped by stored (year, month), the calendar month of ``started_at`` and
+    the normalised rider type; per group: all rows, plausible rows and the
+    exact sum of plausible durations (as whole seconds plus a microsecond
+    remainder). Its size is bounded by months x 12 x rider types, so the
+    chart tables built from it never touch the trip rows again.
+    """
+    us = duration_micros()
+    plausible = is_plausible_duration()
+    secs, rem = micros_sum_parts(F.when(plausible, us))
+    return trips.groupBy(
+        "year",
+        "month",
+        F.month("started_at").alias("start_month"),
+        normalise_rider_type("member_casual").alias("rider"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(plausible, F.lit(1))).alias("n_plausible"),
+        F.coalesce(secs, F.lit(0)).alias("sec_sum"),
+        F.coalesce(rem, F.lit(0)).alias("rem_sum"),
+    )
+
+
+def _mean_from_rollup() -> F.Column:
+    return mean_seconds_from_parts(F.sum("sec_sum"), F.sum("rem_sum"), F.sum("n_plausible"))
+
+
+def monthly_trips_from_rollup(rollup: DataFrame) -> DataFrame:
+    return (
+        rollup.groupBy("year", "month")
+        .agg(F.sum("n").cast("long").alias("total_trips"))
+        .select("year", "month", "total_trips", season_of("month").alias("season"))
+    )
+
+
+def avg_duration_by_season_from_rollup(rollup: DataFrame) -> DataFrame:
+    return (
+        rollup.where(F.col("n_plausible") > 0)
+        .groupBy(season_of("start_month").alias("season"))
+        .agg(_mean_from_rollup().alias("avg_duration_sec"))
+        .select(season_rank("season", SEASON_QUERY_ORDER).alias("position"), "season", "avg_duration_sec")
+    )
+
+
+def avg_duration_by_month_from_rollup(rollup: DataFrame) -> DataFrame:
+    return (
+        rollup.where(F.col("n_plausible") > 0)
+        .groupBy("year", "month")
+        .agg(_mean_from_rollup().alias("avg_duration_sec"))
+    )
+
+
+def monthly_trips_by_rider_from_rollup(rollup: DataFrame) -> DataFrame:
+    return (
+        rollup.where(F.col("rider").isNotNull())
+        .groupBy("year", "month", F.col("rider").alias("member_casual"))
+        .agg(F.sum("n").cast("long").alias("total_trips"))
+    )

@@ -76,16 +76,23 @@ def analysis_reports(trips: DataFrame) -> DataFrame:
     Columns: chart, element, position, label, series, value. ``element`` is
     'bar' or 'point' for plotted values, 'tick' for the year ticks of the
     month axis, 'legend' for the season legend in order of first appearance
-    and 'axis_top' for the seasonal chart's axis limit. The monthly count
-    aggregate feeds three charts; Spark reuses its shuffle output within the
-    single plan instead of recomputing it.
+    and 'axis_top' for the seasonal chart's axis limit. The trips are
+    scanned and shuffled once, into a small cached rollup (months x start
+    months x rider types); every chart is derived from that rollup.
     """
-    monthly = aggregates.monthly_trips(trips)
+    rollup = aggregates.trip_rollup(trips).cache()
+    monthly = aggregates.monthly_trips_from_rollup(rollup)
     positioned = seasons.month_positions(monthly)
-    by_season = aggregates.avg_duration_by_season(trips)
-    season_bars = report_season_duration(trips)
-    by_month = aggregates.avg_duration_by_month(trips)
-    by_rider = aggregates.monthly_trips_by_rider(trips)
+    by_season = aggregates.avg_duration_by_season_from_rollup(rollup)
+    reindexed = seasons.season_reindex(by_season)
+    season_bars = reindexed.select(
+        "position",
+        "season",
+        to_minutes("avg_duration_sec").alias("avg_duration_min"),
+        format_minutes(to_minutes("avg_duration_sec")).alias("label"),
+    )
+    by_month = aggregates.avg_duration_by_month_from_rollup(rollup)
+    by_rider = aggregates.monthly_trips_by_rider_from_rollup(rollup)
 
     def rows(df: DataFrame, chart: str, element: str, position, label, series, value) -> DataFrame:
         return df.select(
