@@ -100,16 +100,24 @@ def mean_seconds_from_micros(micros: ColumnOrName) -> Column:
     return mean_seconds_from_parts(secs, rem, F.count(_col(micros)))
 
 
-_UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab to carriage
+# return, space, next line, no-break space, ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalise_rider_type(member_casual: ColumnOrName = "member_casual") -> Column:
     """Lower-case, then strip leading and trailing Unicode white space.
 
     NULL stays NULL and the empty string stays empty. ``F.trim`` would only
-    remove ASCII spaces, so a regular expression with Unicode classes is used.
+    remove spaces, so ``btrim`` is given the full white-space set.
     """
-    return F.regexp_replace(F.lower(_col(member_casual)), _UNICODE_EDGE_SPACE, "")
+    return F.btrim(F.lower(_col(member_casual)), F.lit(UNICODE_WHITE_SPACE))
 
 
 def year_month_label(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:

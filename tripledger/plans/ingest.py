@@ -24,6 +24,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +161,10 @@ def ingest_bulk(
     open_named = named.join(broadcast_if_small(loaded), PARTITION_COLUMNS, "left_anti")
 
     decoded = decode_and_stage(archives, open_named, work)
-    rows = bulk_rows(decoded, open_named)
+    # Conformed rows feed both the per-month winner count and the write;
+    # keeping them avoids parsing every row twice. A lost block is rebuilt
+    # from the staged decoded rows, not from the archives.
+    rows = bulk_rows(decoded, open_named).persist(StorageLevel.MEMORY_AND_DISK)
     winners = stage(month_winners(rows, open_named), f"{work}/winners")
 
     appended = rows.join(broadcast_if_small(winners.select("path")), "path", "left_semi")
@@ -171,6 +175,7 @@ def ingest_bulk(
         log.exception("writing the new months to %s failed", table)
         write_ok = False
 
+    rows.unpersist()
     meta = arc.zip_first_csv(decoded)
     report = _write_report(load_report(scan, named, loaded, meta, winners, write_ok), work)
     added = winners.select(F.col("path").alias("archive"), "year", "month", "n_rows")

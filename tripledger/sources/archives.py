@@ -6,7 +6,7 @@ that already holds the files' bytes. Listing and name filtering never touch
 ``content``; only archives that survive them are opened.
 
 Spark cannot read CSV inside ZIP files, so opening an archive is the one step
-that runs Python on executors: ``mapInPandas`` hands each task a few archives,
+that runs Python on executors: ``mapInArrow`` hands each task a few archives,
 and each is unpacked and decoded there with the standard ``zipfile`` and
 ``csv`` modules. The output is plain rows (one per CSV record) that all later
 steps process with native Spark expressions.
@@ -20,7 +20,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,67 +156,103 @@ def _check_member(zf: zipfile.ZipFile, member: str) -> list[str]:
         raise _Unreadable(str(exc)) from exc
 
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[f.name for f in DECODED_SCHEMA.fields])
+_STRING_LIST = pa.list_(pa.string())
+_ARROW_SCHEMA = pa.schema(
+    [
+        ("path", pa.string()),
+        ("member", pa.string()),
+        ("header", _STRING_LIST),
+        ("error", pa.string()),
+        ("row_no", pa.int64()),
+        ("cells", _STRING_LIST),
+    ]
+)
 
 
-def decode_archive(path: str, content: bytes, chunk_rows: int = 20_000) -> Iterator[pd.DataFrame]:
-    """Header row, then record rows in chunks, of one archive's first CSV member.
+def _header_batch(path: str, member: str | None, header: list[str] | None, error: str | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"path": [path], "member": [member], "header": [header], "error": [error], "row_no": [None], "cells": [None]},
+        schema=_ARROW_SCHEMA,
+    )
+
+
+def _rows_batch(path: str, row_nos: list[int], cells: list[list[str | None]]) -> pa.RecordBatch:
+    n = len(row_nos)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([path] * n, pa.string()),
+            pa.nulls(n, pa.string()),
+            pa.nulls(n, _STRING_LIST),
+            pa.nulls(n, pa.string()),
+            pa.array(row_nos, pa.int64()),
+            pa.array(cells, _STRING_LIST),
+        ],
+        schema=_ARROW_SCHEMA,
+    )
+
+
+def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Header row, then record rows in Arrow batches, of one archive's first CSV member.
 
     The first entry in stored order whose name ends in '.csv' (case-sensitive)
-    is the member; later members are ignored.
+    is the member; later members are ignored. Record rows are built column by
+    column, so no Python object per row outlives its batch.
     """
-    meta = {"path": path, "member": None, "header": None, "error": None, "row_no": None, "cells": None}
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = [info.filename for info in zf.infolist()]
     except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-        yield _frame([{**meta, "error": READ_ERROR}])
+        yield _header_batch(path, None, None, READ_ERROR)
         return
     member = next((n for n in names if n.endswith(".csv")), None)
     if member is None:
-        yield _frame([{**meta, "error": NO_CSV}])
+        yield _header_batch(path, None, None, NO_CSV)
         return
     try:
         header = _check_member(zf, member)
     except _Unreadable:
-        yield _frame([{**meta, "member": member, "error": READ_ERROR}])
+        yield _header_batch(path, member, None, READ_ERROR)
         return
-    yield _frame([{**meta, "member": member, "header": header}])
+    yield _header_batch(path, member, header, None)
 
     width = len(header)
-    batch: list[dict] = []
+    row_nos: list[int] = []
+    cells: list[list[str | None]] = []
     records = _records(zf, member)
     next(records)
     for row_no, record in enumerate(records):
-        cells = [c if c != "" else None for c in record]
-        if len(cells) < width:
-            cells += [None] * (width - len(cells))
-        batch.append({"path": path, "member": None, "header": None, "error": None, "row_no": row_no, "cells": cells})
-        if len(batch) >= chunk_rows:
-            yield _frame(batch)
-            batch = []
-    if batch:
-        yield _frame(batch)
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            yield from decode_archive(path, bytes(content) if content is not None else b"")
+        row = [c if c != "" else None for c in record]
+        if len(row) < width:
+            row += [None] * (width - len(row))
+        row_nos.append(row_no)
+        cells.append(row)
+        if len(row_nos) >= chunk_rows:
+            yield _rows_batch(path, row_nos, cells)
+            row_nos, cells = [], []
+    if row_nos:
+        yield _rows_batch(path, row_nos, cells)
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            content = contents[i].as_py()
+            yield from decode_archive(path, content if content is not None else b"")
 
 
 def decode_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode archives into header rows and record rows (see ``DECODED_SCHEMA``).
 
-    Archives are spread one or a few per task before decoding, since a ZIP
-    cannot be split and one table file may hold many archives; the range
-    partitioning by path needs no count of its own.
+    A ZIP cannot be split, and one table file may hold many archives, so the
+    archives are first dealt round-robin over many partitions - one or a few
+    per task - and then unpacked in Arrow batches with ``mapInArrow``.
     """
     spark = archives.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1) * 4
-    spread = archives.select("path", "content").repartitionByRange(n, "path")
-    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
+    spread = archives.select("path", "content").repartition(n)
+    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def zip_first_csv(decoded: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,7 @@ def incremental_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 def plan_batch(decoded: DataFrame, loaded: DataFrame, work: str) -> BatchPlan:
     """Decide which month groups of a decoded batch load, and each file's status."""
     rows, missing = incremental_rows(decoded)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     groups = stage(
         rows.groupBy("path", "year", "month").agg(F.count(F.lit(1)).alias("n_rows")), f"{work}/groups"
     )
@@ -148,6 +150,7 @@ def load_batch(
     update_monthly_counts(spark, plan.rows, work)
     report_path = f"{work}/stream_report/batch_id={batch_id}"
     plan.report.write.mode("overwrite").parquet(report_path)
+    plan.rows.unpersist()
     return spark.read.parquet(report_path)
 
 
