@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators import aggregates, conform, filters, seasons
+from tripledger.operators import aggregates, conform, filters, seasons, stations
 from tripledger.operators.joins import broadcast_if_small
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
@@ -145,6 +145,14 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.approx_distinct_stations(_trips(spark, data_dir))
 
 
+def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_clusters(_trips(spark, data_dir))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_demand_forecast(_trips(spark, data_dir))
+
+
 # --- season dimension and month axis --------------------------------------------
 
 
