@@ -67,3 +67,13 @@ def test_loaded_months_are_broadcast(spark, data_root):
 def test_archive_listing_does_not_read_bytes(spark, data_root):
     plan = plan_text(jobs.filter_archive_names(spark, f"{data_root}/sf0.001"))
     assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_reading_new_months_prunes_partitions(spark, partitioned):
+    from tripledger.sources.trips import read_months
+
+    months = spark.createDataFrame([(2024, 6), (2025, 1)], "year int, month int")
+    df = read_months(spark, partitioned, months)
+    plan = plan_text(df)
+    assert "PartitionFilters" in plan and "202406" in plan and "Join" not in plan
+    assert df.count() == trips_scan(spark, partitioned).where("(year = 2024 AND month = 6) OR (year = 2025 AND month = 1)").count()

@@ -37,6 +37,7 @@ from tripledger.sources.trips import (
     conform_to_trips,
     create_trips_table,
     loaded_months,
+    read_months,
     trips_scan,
     write_months,
 )
@@ -130,8 +131,8 @@ def _write_report(report: DataFrame, work: str) -> DataFrame:
 
 
 def _appended_rows(spark: SparkSession, table: str, winners: DataFrame) -> DataFrame:
-    months = broadcast_if_small(winners.select("year", "month"))
-    return trips_scan(spark, table).join(months, PARTITION_COLUMNS, "left_semi")
+    """The rows of the months this load wrote (they held no rows before)."""
+    return read_months(spark, table, winners)
 
 
 def ingest_bulk(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -83,3 +83,28 @@ def write_months(rows: DataFrame, path: str) -> None:
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+
+
+# A century of months is 1,200; a set of months beyond this bound is not a
+# set of partitions but a mistake.
+MAX_MONTHS = 100_000
+
+
+def months_predicate(months: DataFrame) -> Column:
+    """A partition predicate selecting exactly the given (year, month) pairs.
+
+    The pairs are collected (they are at most one row per calendar month) and
+    written into the predicate as literals, so the scan prunes to those month
+    folders instead of joining against the whole table.
+    """
+    keys = [r[0] for r in months.select((F.col("year") * 100 + F.col("month")).alias("k")).distinct().limit(MAX_MONTHS + 1).collect()]
+    if len(keys) > MAX_MONTHS:
+        raise ValueError(f"more than {MAX_MONTHS} months requested")
+    if not keys:
+        return F.lit(False)
+    return (F.col("year") * 100 + F.col("month")).isin(keys)
+
+
+def read_months(spark: SparkSession, path: str, months: DataFrame) -> DataFrame:
+    """Rows of the given months only, read from their partition folders."""
+    return trips_scan(spark, path).where(months_predicate(months))

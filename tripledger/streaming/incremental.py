@@ -50,7 +50,7 @@ from tripledger.plans.ingest import stage
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
 from tripledger.sources.storage import path_exists
-from tripledger.sources.trips import create_trips_table, loaded_months, trips_scan, write_months
+from tripledger.sources.trips import create_trips_table, loaded_months, read_months, trips_scan, write_months
 
 STREAM_REPORT_SCHEMA = "archive string, status string, n_rows bigint, n_skipped bigint"
 
@@ -264,7 +264,7 @@ def appended_rows(spark: SparkSession, table: str, work: str) -> DataFrame:
     months = _read_or_empty(spark, f"{work}/journal", "year int, month int, batch_id long")
     done = _read_or_empty(spark, f"{work}/stream_report", STREAM_REPORT_SCHEMA + ", batch_id long")
     committed = months.join(done.select("batch_id").distinct(), "batch_id", "left_semi").select("year", "month")
-    return trips_scan(spark, table).join(broadcast_if_small(committed.distinct()), PARTITION_COLUMNS, "left_semi")
+    return read_months(spark, table, committed)
 
 
 def batch_monthly_trips(spark: SparkSession, table: str) -> DataFrame:
