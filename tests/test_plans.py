@@ -77,3 +77,15 @@ def test_reading_new_months_prunes_partitions(spark, partitioned):
     plan = plan_text(df)
     assert "PartitionFilters" in plan and "202406" in plan and "Join" not in plan
     assert df.count() == trips_scan(spark, partitioned).where("(year = 2024 AND month = 6) OR (year = 2025 AND month = 1)").count()
+
+
+def test_only_chosen_archives_are_read(spark, data_root):
+    from tripledger.plans.ingest import choose_archives
+    from tripledger.sources.archives import read_archive_table
+
+    archives = read_archive_table(spark, f"{data_root}/sf0.001/trip_archives.parquet")
+    paths = archives.select("path").where("path LIKE '%202504%'")
+    chosen = choose_archives(archives, paths)
+    plan = plan_text(chosen)
+    assert "EqualTo(path," in plan or "In(path," in plan
+    assert chosen.count() == 1

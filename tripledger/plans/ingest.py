@@ -62,10 +62,28 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Up to this many archive paths are pushed to the archive scan as a literal
+# filter; beyond it the archives are chosen with a join instead.
+MAX_LITERAL_PATHS = 100_000
+
+
+def choose_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:
+    """The archives whose path is listed, without reading other archives' bytes.
+
+    Paths are file-listing metadata, one per archive; collected, they become
+    an IN filter that the scan evaluates before reading ``content`` (and that
+    Parquet uses to skip row groups). A listing beyond the bound falls back
+    to a semi join.
+    """
+    listed = [r[0] for r in paths.select("path").distinct().limit(MAX_LITERAL_PATHS + 1).collect()]
+    if len(listed) > MAX_LITERAL_PATHS:
+        return archives.join(paths.select("path").distinct(), "path", "left_semi")
+    return archives.where(F.col("path").isin(listed) if listed else F.lit(False))
+
+
 def decode_and_stage(archives: DataFrame, paths: DataFrame, work: str, name: str = "decoded") -> DataFrame:
     """Decode only the archives listed in ``paths`` and stage the result."""
-    chosen = archives.join(broadcast_if_small(paths.select("path").distinct()), "path", "left_semi")
-    return stage(arc.decode_archives(chosen), f"{work}/{name}")
+    return stage(arc.decode_archives(choose_archives(archives, paths)), f"{work}/{name}")
 
 
 def bulk_rows(decoded: DataFrame, named: DataFrame) -> DataFrame:
