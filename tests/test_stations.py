@@ -58,3 +58,43 @@ def test_forecast_matches_brute_force(spark, data_root, folder):
     for k, (value, method) in want.items():
         assert got[k][1] == method, k
         assert got[k][0] == pytest.approx(value), k
+
+
+def test_approximate_distinct_stations_within_five_percent(spark, data_root):
+    from tripledger.operators import aggregates
+
+    path = f"{data_root}/sf0.1/trips.parquet"
+    got = {(r.year, r.month): r.n_stations for r in aggregates.approx_distinct_stations(trips_scan(spark, path)).collect()}
+    exact = {
+        (y, m): n
+        for y, m, n in duckdb.connect().execute(
+            f"SELECT year, month, count(DISTINCT start_station_id) FROM '{path}' GROUP BY 1, 2"
+        ).fetchall()
+    }
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_approximate_quantiles_rank_within_one_percent(spark, data_root):
+    import bisect
+
+    from tripledger.operators import aggregates
+
+    path = f"{data_root}/sf0.1/trips.parquet"
+    got = {(r.year, r.month): r for r in aggregates.approx_duration_quantiles(trips_scan(spark, path)).collect()}
+    durations = {}
+    for y, m, us in duckdb.connect().execute(
+        f"SELECT year, month, date_diff('microsecond', started_at, ended_at) FROM '{path}' "
+        "WHERE date_diff('microsecond', started_at, ended_at) BETWEEN 60000000 AND 3600000000"
+    ).fetchall():
+        durations.setdefault((y, m), []).append(us / 1e6)
+    assert got.keys() == durations.keys()
+    for k, values in durations.items():
+        values.sort()
+        n = len(values)
+        assert got[k].n_trips == n
+        for q, v in ((0.5, got[k].p50_sec), (0.9, got[k].p90_sec)):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (k, q)

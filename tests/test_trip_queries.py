@@ -6,9 +6,14 @@ import pytest
 from tripledger import jobs
 from tripledger.operators import sql as operator_sql
 from tripledger.plans import sql as plan_sql
+from tripledger.sources import sql as source_sql
 from tests.compare import assert_same, duckdb_result
 
-CASES = [(n, operator_sql) for n in operator_sql.names()] + [(n, plan_sql) for n in plan_sql.names()]
+CASES = (
+    [(n, operator_sql) for n in operator_sql.names()]
+    + [(n, plan_sql) for n in plan_sql.names()]
+    + [(n, source_sql) for n in source_sql.names()]
+)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

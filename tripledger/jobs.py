@@ -435,7 +435,9 @@ def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = _decoded(spark, data_dir, work)
     plan = incremental.plan_batch(decoded, loaded, work)
     write_months(plan.rows, table)
-    plan.report.write.parquet(f"{work}/stream_report")
+    plan.won.select(
+        F.col("path").alias("archive"), "year", "month", F.lit("loaded").alias("status"), F.col("n_rows").cast("long")
+    ).write.parquet(f"{work}/load_report")
     return read_trips(spark, table)
 
 

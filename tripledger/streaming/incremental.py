@@ -62,6 +62,7 @@ class BatchPlan:
     rows: DataFrame
     report: DataFrame
     months: DataFrame
+    won: DataFrame
 
 
 def incremental_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +106,7 @@ def plan_batch(decoded: DataFrame, loaded: DataFrame, work: str) -> BatchPlan:
             (F.coalesce("surviving", F.lit(0)) - F.coalesce("added", F.lit(0))).cast("long").alias("n_skipped"),
         )
     )
-    return BatchPlan(to_append.select(*TRIPS_COLUMNS), report, won.select("year", "month").distinct())
+    return BatchPlan(to_append.select(*TRIPS_COLUMNS), report, won.select("year", "month").distinct(), won)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
