@@ -113,3 +113,52 @@ def test_layout_keeps_rows(spark, scratch):
     before = sorted(map(tuple, trips_scan(spark, table).collect()))
     ingest.layout_trips(spark, table, f"{scratch}/w2")
     assert sorted(map(tuple, trips_scan(spark, table).collect())) == before
+
+
+def test_layout_orders_each_file_by_start(spark, scratch):
+    import glob
+
+    table = f"{scratch}/trips"
+    ingest.ingest_bulk(spark, archives_df(spark, golden_files()), table, f"{scratch}/w1", dataset="demo")
+    ingest.layout_trips(spark, table, f"{scratch}/w2", rows_per_range=2)
+    files = glob.glob(f"{table}/year=*/month=*/*.parquet")
+    assert len(files) >= 2
+    for f in files:
+        starts = [r[0] for r in spark.read.parquet(f).select("started_at").collect()]
+        assert starts == sorted(starts)
+
+
+def test_month_sources(spark, scratch):
+    files = {**golden_files("file:/b/"), **odd_files()}
+    files["file:/a/202406-demo-tripdata.zip"] = b"not a zip"
+    table = f"{scratch}/trips"
+    ingest.ingest_bulk(spark, archives_df(spark, {"file:/l/201801-demo-tripdata.zip": golden_files()["file:/landing/201801-demo-tripdata.zip"]}), table, f"{scratch}/w0", dataset="demo")
+    out = {
+        (r.year, r.month): (r.n_candidates, r.already_loaded, r.winner)
+        for r in ingest.month_sources(spark, archives_df(spark, files), trips_scan(spark, table), f"{scratch}/w", dataset="demo").collect()
+    }
+    assert out[(2018, 1)] == (1, True, None)
+    assert out[(2024, 6)] == (2, False, "file:/b/202406-demo-tripdata.zip")
+    assert out[(2018, 5)] == (1, False, None)
+    assert out[(2018, 2)] == (1, False, "file:/landing/201802-DEMO-TripData.zip")
+
+
+def test_append_keeps_old_rows_and_duplicates(spark, scratch):
+    table = f"{scratch}/trips"
+    archives = archives_df(spark, golden_files())
+    ingest.ingest_bulk(spark, archives, table, f"{scratch}/w1", dataset="demo")
+    result = ingest.append_trips(spark, archives, "file:/landing/202406-demo-tripdata.zip", table, f"{scratch}/w2", dataset="demo")
+    assert result.appended.count() == 12
+    assert {r.status for r in result.report.collect()} == {"loaded"}
+
+
+def test_reload_failed_archives_retries_only_failures(spark, scratch):
+    table = f"{scratch}/trips"
+    broken = {**golden_files(), "file:/landing/201805-demo-tripdata.zip": b"not a zip yet"}
+    first = ingest.ingest_bulk(spark, archives_df(spark, broken), table, f"{scratch}/w1", dataset="demo")
+    from tests.archive_fixtures import LEGACY_CSV, zip_bytes
+
+    fixed = {**golden_files(), "file:/landing/201805-demo-tripdata.zip": zip_bytes([("a.csv", LEGACY_CSV.replace("2018-01", "2018-05"))])}
+    retry = ingest.reload_failed_archives(spark, archives_df(spark, fixed), table, f"{scratch}/w2", first.report, dataset="demo")
+    assert retry.appended.count() == 4
+    assert {r.archive.rsplit("/", 1)[1]: r.status for r in retry.report.collect()} == {"201805-demo-tripdata.zip": "loaded"}

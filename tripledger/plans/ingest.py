@@ -75,15 +75,27 @@ def choose_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:
     Parquet uses to skip row groups). A listing beyond the bound falls back
     to a semi join.
     """
+    chosen, _ = _choose(archives, paths)
+    return chosen
+
+
+def _choose(archives: DataFrame, paths: DataFrame) -> tuple[DataFrame, int | None]:
     listed = [r[0] for r in paths.select("path").distinct().limit(MAX_LITERAL_PATHS + 1).collect()]
     if len(listed) > MAX_LITERAL_PATHS:
-        return archives.join(paths.select("path").distinct(), "path", "left_semi")
-    return archives.where(F.col("path").isin(listed) if listed else F.lit(False))
+        return archives.join(paths.select("path").distinct(), "path", "left_semi"), None
+    return archives.where(F.col("path").isin(listed) if listed else F.lit(False)), len(listed)
 
 
 def decode_and_stage(archives: DataFrame, paths: DataFrame, work: str, name: str = "decoded") -> DataFrame:
-    """Decode only the archives listed in ``paths`` and stage the result."""
-    return stage(arc.decode_archives(choose_archives(archives, paths)), f"{work}/{name}")
+    """Decode only the archives listed in ``paths`` and stage the result.
+
+    With the number of archives known, they are dealt one per task up to
+    twice the cluster's parallelism.
+    """
+    chosen, n = _choose(archives, paths)
+    slots = max(archives.sparkSession.sparkContext.defaultParallelism, 1) * 2
+    partitions = min(max(n, 1), slots) if n is not None else None
+    return stage(arc.decode_archives(chosen, partitions), f"{work}/{name}")
 
 
 def bulk_rows(decoded: DataFrame, named: DataFrame) -> DataFrame:
@@ -331,19 +343,26 @@ def month_sources(
     )
 
 
-def layout_trips(spark: SparkSession, table: str, work: str) -> DataFrame:
+# Rows per output range of the layout rewrite: about 128-256 MB of Parquet.
+ROWS_PER_RANGE = 4_000_000
+
+
+def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Rewrite the table partitioned by month and ordered by start time.
 
     Range partitioning on (year, month, started_at) spreads even a month
     holding a third of all rows over many tasks, and gives every file a
     narrow, non-overlapping ``started_at`` range, so time filters skip
-    files by their statistics. The rewrite goes to a new folder that is
-    swapped in once complete; the bag of rows is unchanged.
+    files by their statistics. The number of ranges follows the row count
+    (a Parquet count reads only file footers). The rewrite goes to a new
+    folder that is swapped in once complete; the bag of rows is unchanged.
     """
     fresh = f"{work}/laid_out_trips"
+    current = trips_scan(spark, table)
+    ranges = max(1, -(-current.count() // rows_per_range))
     (
-        trips_scan(spark, table)
-        .repartitionByRange("year", "month", "started_at")
+        current
+        .repartitionByRange(ranges, "year", "month", "started_at")
         .sortWithinPartitions("year", "month", "started_at")
         .write.partitionBy(*PARTITION_COLUMNS)
         .parquet(fresh)
