@@ -171,7 +171,7 @@ def parse_trip_timestamp(text: ColumnOrName) -> Column:
     rejects impossible dates and times (day 31 of a 30-day month, hour 25).
     A bare year, which ``try_cast`` alone would accept, is NULL here.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = F.btrim(_col(text), F.lit(UNICODE_WHITE_SPACE))
     us_parts = [F.regexp_extract(t, US_TIMESTAMP_PATTERN, i) for i in range(1, 8)]
     seconds = F.when(us_parts[6] == "", F.lit("00")).otherwise(us_parts[6])
     us_iso = F.format_string(
@@ -191,7 +191,7 @@ def parse_trip_timestamp(text: ColumnOrName) -> Column:
 
 def parse_decimal_number(text: ColumnOrName) -> Column:
     """A cell read as a decimal number (double); NULL when it is not one."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = F.btrim(_col(text), F.lit(UNICODE_WHITE_SPACE))
     return F.when(
         t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double")
     )

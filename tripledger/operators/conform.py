@@ -127,6 +127,18 @@ def require_time_columns(headers: DataFrame) -> DataFrame:
     return t.select("path", missing.alias("missing")).where(F.size("missing") > 0)
 
 
+def header_positions(targets: DataFrame) -> DataFrame:
+    """Per archive: the 1-based header position of each trips column (0 if absent).
+
+    Computed once per archive on the small side, so the per-row work is a
+    plain array lookup.
+    """
+    return targets.select(
+        "path",
+        *[F.array_position("targets", name).cast("int").alias(f"pos_{name}") for name in ARCHIVE_COLUMNS],
+    )
+
+
 def conform_rows(rows: DataFrame, targets: DataFrame, keep_texts: bool = False) -> DataFrame:
     """Conform decoded record rows to the 13 archive columns of trips.
 
@@ -135,19 +147,21 @@ def conform_rows(rows: DataFrame, targets: DataFrame, keep_texts: bool = False)
     NULL cells of a real ride_id column stay NULL. Timestamps are parsed,
     coordinates read as numbers, every other cell kept exactly as text.
     """
-    small = broadcast_if_small(targets.select("path", "targets"))
-    joined = rows.join(small, "path")
-
-    def cell(name: str) -> Column:
-        pos = F.array_position("targets", name)
-        return F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
-
+    small = broadcast_if_small(header_positions(targets))
+    # get() is 0-based and NULL outside the array, so a missing header (0)
+    # yields NULL without a branch.
+    picked = rows.join(small, "path").select(
+        "path",
+        "row_no",
+        (F.col("pos_ride_id") > 0).alias("has_ride_id"),
+        *[F.get("cells", F.col(f"pos_{name}") - 1).alias(name) for name in ARCHIVE_COLUMNS],
+    )
     cols = {}
     for name in ARCHIVE_COLUMNS:
-        raw = cell(name)
+        raw = F.col(name)
         if name == "ride_id":
             legacy = F.concat(F.lit("legacy_"), F.col("row_no").cast("string"))
-            cols[name] = F.when(F.array_position("targets", "ride_id") > 0, raw).otherwise(legacy)
+            cols[name] = F.when(F.col("has_ride_id"), raw).otherwise(legacy)
         elif name in ("started_at", "ended_at"):
             cols[name] = parse_trip_timestamp(raw)
         elif name in COORDINATE_COLUMNS:
@@ -156,8 +170,8 @@ def conform_rows(rows: DataFrame, targets: DataFrame, keep_texts: bool = False)
             cols[name] = raw
     out = [F.col("path"), F.col("row_no")] + [c.alias(n) for n, c in cols.items()]
     if keep_texts:
-        out += [cell("started_at").alias("started_text"), cell("ended_at").alias("ended_text")]
-    return joined.select(*out)
+        out += [F.col("started_at").alias("started_text"), F.col("ended_at").alias("ended_text")]
+    return picked.select(*out)
 
 
 def has_both_times(df: DataFrame) -> DataFrame:
