@@ -116,7 +116,11 @@ def header_mapping(headers: DataFrame, mode: str = BULK) -> DataFrame:
 
 def require_time_columns(headers: DataFrame) -> DataFrame:
     """Archives whose loosely mapped header lacks a start or an end time."""
-    t = header_targets(headers, INCREMENTAL)
+    return missing_time_columns(header_targets(headers, INCREMENTAL))
+
+
+def missing_time_columns(t: DataFrame) -> DataFrame:
+    """Archives of a header-target table without a start or an end time target."""
     missing = F.filter(
         F.array(
             F.when(F.array_position("targets", "started_at") == 0, F.lit("started_at")),

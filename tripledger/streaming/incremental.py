@@ -40,8 +40,8 @@ from tripledger.operators.conform import (
     conform_rows,
     has_both_times,
     header_targets,
+    missing_time_columns,
     normalise_rider_column,
-    require_time_columns,
     with_period_from_start,
 )
 from tripledger.operators.aggregates import monthly_trips
@@ -65,19 +65,23 @@ class BatchPlan:
     won: DataFrame
 
 
-def incremental_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Surviving incremental rows with start-month periods, and the rejected files."""
-    meta = arc.zip_first_csv(decoded)
-    missing = require_time_columns(meta)
-    targets = header_targets(meta, INCREMENTAL).join(missing.select("path"), "path", "left_anti")
-    rows = conform_rows(arc.csv_rows(decoded), targets)
+def incremental_rows(decoded: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Surviving incremental rows with start-month periods, and the rejected files.
+
+    The loose header mapping is computed once per batch and staged (one row
+    per archive); the files without time columns are derived from it.
+    """
+    targets = stage(header_targets(arc.zip_first_csv(decoded), INCREMENTAL), f"{work}/targets")
+    missing = missing_time_columns(targets)
+    usable = targets.join(broadcast_if_small(missing.select("path")), "path", "left_anti")
+    rows = conform_rows(arc.csv_rows(decoded), usable)
     rows = with_period_from_start(normalise_rider_column(has_both_times(rows)))
     return rows, missing
 
 
 def plan_batch(decoded: DataFrame, loaded: DataFrame, work: str) -> BatchPlan:
     """Decide which month groups of a decoded batch load, and each file's status."""
-    rows, missing = incremental_rows(decoded)
+    rows, missing = incremental_rows(decoded, work)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     groups = stage(
         rows.groupBy("path", "year", "month").agg(F.count(F.lit(1)).alias("n_rows")), f"{work}/groups"
@@ -148,45 +152,44 @@ def load_batch(
 
     plan.months.write.mode("overwrite").parquet(f"{work}/journal/batch_id={batch_id}")
     write(plan.rows, table)
-    update_monthly_counts(spark, plan.rows, work)
+    update_monthly_counts(spark, plan.rows, work, batch_id)
     report_path = f"{work}/stream_report/batch_id={batch_id}"
     plan.report.write.mode("overwrite").parquet(report_path)
     plan.rows.unpersist()
     return spark.read.parquet(report_path)
 
 
-def update_monthly_counts(spark: SparkSession, appended: DataFrame, work: str) -> None:
-    """Add a batch's new months to the running monthly counts.
+def update_monthly_counts(spark: SparkSession, appended: DataFrame, work: str, batch_id: int) -> None:
+    """Record a batch's new months in the running monthly counts.
 
-    Each batch only adds months that had no row before it, so the update is
-    a dynamic overwrite of those months' partitions - a replay rewrites the
-    same counts instead of adding them twice.
+    Each batch writes the counts of the months it added into its own folder.
+    A batch only adds months that had no row before it, so the folders never
+    overlap, and a replay overwrites its own folder instead of counting twice.
     """
     counts = appended.groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_trips"))
-    (
-        counts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(f"{work}/monthly_counts")
-    )
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{work}/monthly_counts/batch_id={batch_id}")
+
+
+SEED_BATCH = -1
 
 
 def seed_monthly_counts(spark: SparkSession, table: str, work: str) -> None:
     """Start the running counts from the table's rows before any batch."""
-    path = f"{work}/monthly_counts"
+    path = f"{work}/monthly_counts/batch_id={SEED_BATCH}"
     if not path_exists(spark, path):
         counts = trips_scan(spark, table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_trips"))
-        counts.write.partitionBy("year", "month").parquet(path)
+        counts.coalesce(1).write.parquet(path)
 
 
 def stream_monthly_counts(spark: SparkSession, work: str) -> DataFrame:
     """Monthly counts as kept current by the stream, with the season."""
-    counts = spark.read.parquet(f"{work}/monthly_counts")
-    return counts.select(
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        F.col("total_trips").cast("long"),
-        season_of("month").alias("season"),
+    counts = spark.read.schema("year int, month int, total_trips bigint, batch_id long").parquet(
+        f"{work}/monthly_counts"
+    )
+    return (
+        counts.groupBy("year", "month")
+        .agg(F.sum("total_trips").cast("long").alias("total_trips"))
+        .select("year", "month", "total_trips", season_of("month").alias("season"))
     )
 
 
