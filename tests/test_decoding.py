@@ -75,3 +75,10 @@ def test_fuzzy_mapping_prefers_exact_then_first_unclaimed(spark):
 def test_exact_mapping_is_case_sensitive(spark):
     header = ["Start date", "start date", "Duration", "rideable_type", "Ride Id", "member_casual"]
     assert _mapping(spark, header, conform.BULK) == ["started_at", None, None, "rideable_type", None, "member_casual"]
+
+
+def test_quoted_newlines_and_empty_fields(spark):
+    text = 'a,b,c\r\n1,"two\r\nlines",""\r\n"x","",z\r\n'
+    files = {"file:/x/201901-demo-tripdata.zip": zip_bytes([("a.csv", text)])}
+    rows = sorted(arc.csv_rows(arc.decode_archives(archives_df(spark, files))).collect())
+    assert [list(r.cells) for r in rows] == [["1", "two\r\nlines", None], ["x", None, "z"]]

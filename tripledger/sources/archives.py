@@ -20,7 +20,9 @@ import sys
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,12 +193,86 @@ def _rows_batch(path: str, row_nos: list[int], cells: list[list[str | None]]) ->
     )
 
 
-def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+def _arrow_reader(zf: zipfile.ZipFile, member: str, width: int, block_size: int):
+    names = [f"c{i}" for i in range(width)]
+    return pacsv.open_csv(
+        zf.open(member),
+        read_options=pacsv.ReadOptions(column_names=names, block_size=block_size),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=True),
+        convert_options=pacsv.ConvertOptions(
+            column_types={n: pa.string() for n in names},
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=True,
+        ),
+    )
+
+
+def _as_cells(batch: pa.RecordBatch) -> pa.Array:
+    """Row-major list<string> array from a batch's string columns."""
+    n, k = batch.num_rows, batch.num_columns
+    values = pa.concat_arrays([batch.column(i) for i in range(k)])
+    order = (np.arange(n)[:, None] + np.arange(k)[None, :] * n).ravel()
+    offsets = pa.array(np.arange(0, n * k + 1, k, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, values.take(pa.array(order)))
+
+
+def _arrow_accepts(zf: zipfile.ZipFile, member: str, header: list[str], block_size: int) -> bool:
+    """First pass with Arrow's CSV reader: does every record have the header's width?
+
+    Arrow rejects a record of another width, an unclosed quote or invalid
+    UTF-8; such files go to the Python reader, which pads short records and
+    reports the rest as unreadable.
+    """
+    try:
+        first = None
+        for batch in _arrow_reader(zf, member, len(header), block_size):
+            if first is None and batch.num_rows:
+                first = batch
+    except (pa.ArrowException, OSError, UnicodeDecodeError, zipfile.BadZipFile, EOFError, ValueError):
+        return False
+    return first is not None and [first.column(i)[0].as_py() or "" for i in range(len(header))] == header
+
+
+def _arrow_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, block_size: int) -> Iterator[pa.RecordBatch]:
+    """Record batches from Arrow's CSV reader, the header record left out."""
+    row_no = -1
+    for batch in _arrow_reader(zf, member, width, block_size):
+        if row_no < 0 and batch.num_rows:
+            batch = batch.slice(1)
+            row_no = 0
+        n = batch.num_rows
+        if n == 0:
+            continue
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([path] * n, pa.string()),
+                pa.nulls(n, pa.string()),
+                pa.nulls(n, _STRING_LIST),
+                pa.nulls(n, pa.string()),
+                pa.array(np.arange(row_no, row_no + n, dtype=np.int64)),
+                _as_cells(batch),
+            ],
+            schema=_ARROW_SCHEMA,
+        )
+        row_no += n
+
+
+def _first_record(zf: zipfile.ZipFile, member: str) -> list[str] | None:
+    try:
+        return next(_records(zf, member), None)
+    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, OSError, EOFError, RuntimeError):
+        return None
+
+
+def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000, block_size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Header row, then record rows in Arrow batches, of one archive's first CSV member.
 
     The first entry in stored order whose name ends in '.csv' (case-sensitive)
-    is the member; later members are ignored. Record rows are built column by
-    column, so no Python object per row outlives its batch.
+    is the member; later members are ignored. The file is read by Arrow's
+    CSV reader when Arrow accepts all of it, otherwise by Python's ``csv``
+    module, which also pads short records with nulls. Either way the whole
+    file is checked before any row is emitted.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -208,14 +284,21 @@ def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000) -> Itera
     if member is None:
         yield _header_batch(path, None, None, NO_CSV)
         return
+    header = _first_record(zf, member)
+    if header is not None and _arrow_accepts(zf, member, header, block_size):
+        yield _header_batch(path, member, header, None)
+        yield from _arrow_rows(zf, member, path, len(header), block_size)
+        return
     try:
         header = _check_member(zf, member)
     except _Unreadable:
         yield _header_batch(path, member, None, READ_ERROR)
         return
     yield _header_batch(path, member, header, None)
+    yield from _python_rows(zf, member, path, len(header), chunk_rows)
+
 
-    width = len(header)
+def _python_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, chunk_rows: int) -> Iterator[pa.RecordBatch]:
     row_nos: list[int] = []
     cells: list[list[str | None]] = []
     records = _records(zf, member)
