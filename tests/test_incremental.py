@@ -106,3 +106,17 @@ def test_unfinished_batch_is_rewritten_whole(spark, scratch):
     assert monthly == {(2018, 1): 4, (2024, 5): 1, (2024, 6): 3}
     incremental.load_batch(spark, batch, 0, table, work)
     assert trips_scan(spark, table).count() == 8
+
+
+def test_second_run_sharing_work_appends_nothing(spark, data_root):
+    from tripledger import jobs
+    from tripledger.sources.storage import new_run_dir
+
+    work = new_run_dir(spark, "test-incremental")
+    table = f"{work}/own_trips"
+    write_months(trips_scan(spark, f"{data_root}/sf0.001/trips.parquet"), table)
+    first = jobs.ingest_incremental(spark, f"{data_root}/sf0.001", table=table, work=work).count()
+    before = trips_scan(spark, table).count()
+    again = jobs.ingest_incremental(spark, f"{data_root}/sf0.001", table=table, work=work).count()
+    assert first > 0 and again == first
+    assert trips_scan(spark, table).count() == before

@@ -223,8 +223,15 @@ def _decoded(spark: SparkSession, data_dir: str, work: str | None = None) -> Dat
     return stage(decoded, f"{work}/decoded") if work else decoded
 
 
-def _staged_trips(spark: SparkSession, data_dir: str, work: str) -> str:
-    """A writable copy of the folder's trips table, partitioned by month."""
+def _staged_trips(spark: SparkSession, data_dir: str, work: str, table: str | None = None) -> str:
+    """The table a load writes to: ``table`` itself when given, else a copy.
+
+    Without ``table`` the load works on a copy of the folder's trips table,
+    partitioned by month, in the run's work folder, so the input folder is
+    never changed and every call gives the same result.
+    """
+    if table is not None:
+        return table
     path = f"{work}/trips"
     write_months(_trips(spark, data_dir), path)
     return path
@@ -354,29 +361,29 @@ def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE)
 # --- bulk loads ----------------------------------------------------------------------
 
 
-def _bulk(spark: SparkSession, data_dir: str) -> ingest.LoadResult:
+def _bulk(spark: SparkSession, data_dir: str, table: str | None) -> ingest.LoadResult:
     work = new_run_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    return ingest.ingest_bulk(spark, _archives(spark, data_dir), table, work)
+    target = _staged_trips(spark, data_dir, work, table)
+    return ingest.ingest_bulk(spark, _archives(spark, data_dir), target, work)
 
 
-def ingest_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows one bulk load appends to (a copy of) the folder's trips table."""
-    return _bulk(spark, data_dir).appended
+def ingest_bulk(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rows one bulk load appends to ``table`` (default: a copy of the folder's trips)."""
+    return _bulk(spark, data_dir, table).appended
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bulk(spark, data_dir).report
+def load_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _bulk(spark, data_dir, table).report
 
 
-def rows_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bulk(spark, data_dir).rows_added
+def rows_added(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return _bulk(spark, data_dir, table).rows_added
 
 
-def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_rebuild(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     work = new_run_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    return ingest.full_rebuild(spark, _archives(spark, data_dir), table, work).appended
+    target = _staged_trips(spark, data_dir, work, table)
+    return ingest.full_rebuild(spark, _archives(spark, data_dir), target, work).appended
 
 
 def reload_months(
@@ -421,10 +428,9 @@ def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.month_sources(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_run_dir(spark))
 
 
-def layout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     work = new_run_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    return ingest.layout_trips(spark, table, work)
+    return ingest.layout_trips(spark, _staged_trips(spark, data_dir, work, table), work)
 
 
 def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,30 +454,39 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.archive_table_stream(spark, data_dir, "trip_archives.parquet")
 
 
-def _incremental(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    work = new_run_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), table, work, f"{work}/checkpoint")
-    return table, work
+def _incremental(spark: SparkSession, data_dir: str, table: str | None, work: str | None) -> tuple[str, str]:
+    """Run the incremental load once; ``work`` keeps checkpoint and reports across runs."""
+    work = work or new_run_dir(spark)
+    target = _staged_trips(spark, data_dir, work, table)
+    incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), target, work, f"{work}/checkpoint")
+    return target, work
 
 
-def new_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_run_dir(spark)
+def new_archive_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Archives emitted over all runs that share ``work`` (default: a fresh folder)."""
+    work = work or new_run_dir(spark)
     out = f"{work}/emitted"
     incremental.new_archive_stream(_archive_stream(spark, data_dir), out, f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, work = _incremental(spark, data_dir)
-    return incremental.appended_rows(spark, table, work)
+def ingest_incremental(
+    spark: SparkSession, data_dir: str, table: str | None = None, work: str | None = None
+) -> DataFrame:
+    """Rows appended over all incremental runs that share ``work``."""
+    target, work = _incremental(spark, data_dir, table, work)
+    return incremental.appended_rows(spark, target, work)
 
 
-def stream_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, work = _incremental(spark, data_dir)
+def stream_load_report(
+    spark: SparkSession, data_dir: str, table: str | None = None, work: str | None = None
+) -> DataFrame:
+    _, work = _incremental(spark, data_dir, table, work)
     return incremental.stream_load_report(spark, work)
 
 
-def stream_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, work = _incremental(spark, data_dir)
+def stream_monthly_trips(
+    spark: SparkSession, data_dir: str, table: str | None = None, work: str | None = None
+) -> DataFrame:
+    _, work = _incremental(spark, data_dir, table, work)
     return incremental.stream_monthly_counts(spark, work)
