@@ -145,6 +145,10 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.approx_distinct_stations(_trips(spark, data_dir))
 
 
+def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.monthly_rollup(_trips(spark, data_dir))
+
+
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_clusters(_trips(spark, data_dir))
 

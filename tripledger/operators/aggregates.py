@@ -330,3 +330,24 @@ def monthly_trips_by_rider_from_rollup(rollup: DataFrame) -> DataFrame:
         .groupBy("year", "month", F.col("rider").alias("member_casual"))
         .agg(F.sum("n").cast("long").alias("total_trips"))
     )
+
+
+def monthly_rollup(trips: DataFrame) -> DataFrame:
+    """The rollup in readable form: per stored month, start month and rider type.
+
+    Columns: year, month, start_month, member_casual (normalised, NULL kept
+    as its own group), total_trips, plausible_trips and the exact summed
+    duration of the plausible trips in seconds.
+    """
+    total = (
+        F.col("sec_sum").cast("decimal(38,0)") * F.lit(1_000_000) + F.col("rem_sum").cast("decimal(38,0)")
+    ).cast("double") / F.lit(1_000_000.0)
+    return trip_rollup(trips).select(
+        "year",
+        "month",
+        F.col("start_month").cast("int").alias("start_month"),
+        F.col("rider").alias("member_casual"),
+        F.col("n").cast("long").alias("total_trips"),
+        F.col("n_plausible").cast("long").alias("plausible_trips"),
+        total.alias("plausible_duration_sec"),
+    )
