@@ -2,13 +2,10 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tests.archive_fixtures import LEGACY_CSV, archives_df, golden_files, zip_bytes
 from tripledger.operators import aggregates
-from tripledger.plans.ingest import stage
-from tripledger.sources import archives as arc
-from tripledger.sources.trips import create_trips_table, loaded_months, trips_scan, write_months
+from tripledger.sources.trips import create_trips_table, trips_scan, write_months
 from tripledger.streaming import incremental
 
 

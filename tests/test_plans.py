@@ -6,7 +6,6 @@ import io
 import pytest
 
 from tripledger import jobs
-from tripledger.plans.ingest import stage
 from tripledger.sources.storage import new_run_dir
 from tripledger.sources.trips import month_exists, trips_scan, write_months
 
