@@ -157,7 +157,7 @@ def load_report(
 def _write_report(report: DataFrame, work: str) -> DataFrame:
     path = f"{work}/load_report"
     report.write.mode("append").parquet(path)
-    return report.sparkSession.read.parquet(path)
+    return report.sparkSession.read.schema(REPORT_SCHEMA).parquet(path)
 
 
 def _appended_rows(spark: SparkSession, table: str, winners: DataFrame) -> DataFrame:
