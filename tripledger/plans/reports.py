@@ -78,9 +78,12 @@ def analysis_reports(trips: DataFrame) -> DataFrame:
     month axis, 'legend' for the season legend in order of first appearance
     and 'axis_top' for the seasonal chart's axis limit. The trips are
     scanned and shuffled once, into a small cached rollup (months x start
-    months x rider types); every chart is derived from that rollup.
+    months x rider types) held in one partition; every chart is derived from
+    that rollup without another shuffle.
     """
-    rollup = aggregates.trip_rollup(trips).cache()
+    # The rollup is bounded by months x 12 x rider types; held in a single
+    # partition it satisfies every later grouping, so no further shuffle runs.
+    rollup = aggregates.trip_rollup(trips).coalesce(1).cache()
     monthly = aggregates.monthly_trips_from_rollup(rollup)
     positioned = seasons.month_positions(monthly)
     by_season = aggregates.avg_duration_by_season_from_rollup(rollup)
