@@ -25,11 +25,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.conform import BULK, conform_rows, has_both_times, header_targets
-from tripledger.operators.joins import broadcast_if_small
+from tripledger.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from tripledger.schema import DEFAULT_DATASET, PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
 from tripledger.sources.storage import path_exists, rename
@@ -62,6 +62,19 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_small(df: DataFrame, path: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Stage a lookup table and mark it for broadcast if it proved small.
+
+    The row count is observed during the staging write itself, so the size
+    check costs no extra job; beyond ``max_rows`` the table is joined with a
+    shuffle instead.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    staged = df.sparkSession.read.parquet(path)
+    return F.broadcast(staged) if seen.get["n"] <= max_rows else staged
+
+
 # Up to this many archive paths are pushed to the archive scan as a literal
 # filter; beyond it the archives are chosen with a join instead.
 MAX_LITERAL_PATHS = 100_000
@@ -182,23 +195,23 @@ def ingest_bulk(
     loaded = loaded_months(trips_scan(spark, table))
     if reopen_months is not None:
         loaded = loaded.join(broadcast_if_small(reopen_months.select("year", "month")), PARTITION_COLUMNS, "left_anti")
-    loaded = stage(loaded, f"{work}/months_before")
+    loaded = stage_small(loaded, f"{work}/months_before")
 
     scan = arc.archive_scan(archives)
     named = arc.filter_archive_names(scan, dataset)
     if reopen_months is not None:
         named = named.join(broadcast_if_small(reopen_months.select("year", "month")), PARTITION_COLUMNS, "left_semi")
         scan = scan.join(named.select("path"), "path", "left_semi")
-    open_named = named.join(broadcast_if_small(loaded), PARTITION_COLUMNS, "left_anti")
+    open_named = named.join(loaded, PARTITION_COLUMNS, "left_anti")
 
     decoded = decode_and_stage(archives, open_named, work)
     # Conformed rows feed both the per-month winner count and the write;
     # keeping them avoids parsing every row twice. A lost block is rebuilt
     # from the staged decoded rows, not from the archives.
     rows = bulk_rows(decoded, open_named).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = stage(month_winners(rows, open_named), f"{work}/winners")
+    winners = stage_small(month_winners(rows, open_named), f"{work}/winners")
 
-    appended = rows.join(broadcast_if_small(winners.select("path")), "path", "left_semi")
+    appended = rows.join(winners.select("path"), "path", "left_semi")
     write_ok = True
     try:
         write_months(appended.select(*TRIPS_COLUMNS), table)

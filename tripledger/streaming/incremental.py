@@ -46,7 +46,7 @@ from tripledger.operators.conform import (
 )
 from tripledger.operators.aggregates import monthly_trips
 from tripledger.operators.joins import broadcast_if_small
-from tripledger.plans.ingest import stage
+from tripledger.plans.ingest import stage, stage_small
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
 from tripledger.sources.storage import path_exists
@@ -71,7 +71,7 @@ def incremental_rows(decoded: DataFrame, work: str) -> tuple[DataFrame, DataFram
     The loose header mapping is computed once per batch and staged (one row
     per archive); the files without time columns are derived from it.
     """
-    targets = stage(header_targets(arc.zip_first_csv(decoded), INCREMENTAL), f"{work}/targets")
+    targets = stage_small(header_targets(arc.zip_first_csv(decoded), INCREMENTAL), f"{work}/targets")
     missing = missing_time_columns(targets)
     usable = targets.join(broadcast_if_small(missing.select("path")), "path", "left_anti")
     rows = conform_rows(arc.csv_rows(decoded), usable)
@@ -86,10 +86,10 @@ def plan_batch(decoded: DataFrame, loaded: DataFrame, work: str) -> BatchPlan:
     groups = stage(
         rows.groupBy("path", "year", "month").agg(F.count(F.lit(1)).alias("n_rows")), f"{work}/groups"
     )
-    fresh = groups.join(broadcast_if_small(loaded), PARTITION_COLUMNS, "left_anti")
+    fresh = groups.join(loaded, PARTITION_COLUMNS, "left_anti")
     winners = fresh.groupBy("year", "month").agg(F.min("path").alias("path"))
-    won = stage(winners.join(fresh, ["year", "month", "path"]), f"{work}/won")
-    to_append = rows.join(broadcast_if_small(won.select("path", "year", "month")), ["path", "year", "month"], "left_semi")
+    won = stage_small(winners.join(fresh, ["year", "month", "path"]), f"{work}/won")
+    to_append = rows.join(won.select("path", "year", "month"), ["path", "year", "month"], "left_semi")
 
     per_file = groups.groupBy("path").agg(F.sum("n_rows").alias("surviving"))
     added = won.groupBy("path").agg(F.sum("n_rows").alias("added"))
@@ -145,7 +145,7 @@ def load_batch(
     loaded = loaded_months(trips_scan(spark, table)).join(
         broadcast_if_small(unfinished), PARTITION_COLUMNS, "left_anti"
     )
-    loaded = stage(loaded, f"{bwork}/months_before")
+    loaded = stage_small(loaded, f"{bwork}/months_before")
     zips = batch.where(F.col("path").endswith(".zip"))
     decoded = stage(arc.decode_archives(zips.select("path", "content")), f"{bwork}/decoded")
     plan = plan_batch(decoded, loaded, bwork)
