@@ -96,3 +96,30 @@ def test_conformed_rows_cover_every_record(spark, mode):
     rows = conform.conform_rows(arc.csv_rows(decoded), conform.header_targets(arc.zip_first_csv(decoded), mode))
     assert rows.count() == arc.csv_rows(decoded).count()
     assert rows.where(F.col("ride_id").isNull() & F.col("path").contains("201801")).count() == 0
+
+
+def test_stream_report_matches_statuses_derived_from_batch_views(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    meta = {r.path: r.error for r in jobs.zip_first_csv(spark, data_dir).collect()}
+    no_times = {r.path for r in jobs.require_time_columns(spark, data_dir).collect()}
+    groups = jobs.period_from_start(spark, data_dir).toPandas().groupby(["path", "year", "month"]).size()
+    loaded = {tuple(r) for r in duckdb.connect().execute(f"SELECT DISTINCT year, month FROM '{data_dir}/trips.parquet'").fetchall()}
+    winner = {}
+    for (p, y, m), _ in sorted(groups.items()):
+        if (y, m) not in loaded and (y, m) not in winner:
+            winner[(y, m)] = p
+    want = {}
+    for p, error in meta.items():
+        surviving = sum(n for (q, _, _), n in groups.items() if q == p)
+        added = sum(n for (q, y, m), n in groups.items() if q == p and winner.get((y, m)) == p)
+        if error is not None:
+            status = error
+        elif p in no_times:
+            status = "no_time_columns"
+        elif surviving > 0 and added == 0:
+            status = "already_loaded"
+        else:
+            status = "loaded"
+        want[p] = (status, added, surviving - added)
+    got = {r.archive: (r.status, r.n_rows, r.n_skipped) for r in jobs.stream_load_report(spark, data_dir).collect()}
+    assert got == want
