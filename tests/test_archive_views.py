@@ -123,3 +123,32 @@ def test_stream_report_matches_statuses_derived_from_batch_views(spark, data_roo
         want[p] = (status, added, surviving - added)
     got = {r.archive: (r.status, r.n_rows, r.n_skipped) for r in jobs.stream_load_report(spark, data_dir).collect()}
     assert got == want
+
+
+def test_load_report_matches_statuses_derived_from_batch_views(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    scan = [r.path for r in jobs.archive_scan(spark, data_dir).collect()]
+    named = {r.path: (r.year, r.month) for r in jobs.filter_archive_names(spark, data_dir).collect()}
+    meta = {r.path: r.error for r in jobs.zip_first_csv(spark, data_dir).collect()}
+    survivors = jobs.period_from_filename(spark, data_dir).toPandas().groupby("path").size().to_dict()
+    loaded = {tuple(r) for r in duckdb.connect().execute(f"SELECT DISTINCT year, month FROM '{data_dir}/trips.parquet'").fetchall()}
+    winner = {}
+    for p in sorted(named):
+        ym = named[p]
+        if ym not in loaded and ym not in winner and survivors.get(p, 0) > 0:
+            winner[ym] = p
+    want = {}
+    for p in scan:
+        ym = named.get(p)
+        if ym is None:
+            want[p] = (None, None, "bad_name", 0)
+            continue
+        if ym in loaded or (ym in winner and winner[ym] < p):
+            status, n = "already_loaded", 0
+        elif meta[p] is not None:
+            status, n = meta[p], 0
+        else:
+            status, n = "loaded", survivors.get(p, 0) if winner.get(ym) == p else 0
+        want[p] = (ym[0], ym[1], status, n)
+    got = {r.archive: (r.year, r.month, r.status, r.n_rows) for r in jobs.load_report(spark, data_dir).collect()}
+    assert got == want
