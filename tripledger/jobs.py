@@ -59,10 +59,12 @@ def month_exists(spark: SparkSession, data_dir: str, year: int = 2024, month: in
 
 
 def filter_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips lasting from one minute to one hour, both bounds included."""
     return filters.filter_duration(_trips(spark, data_dir))
 
 
 def filter_known_rider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that carry any rider type, however it is spelled."""
     return filters.filter_known_rider(_trips(spark, data_dir))
 
 
@@ -70,90 +72,112 @@ def filter_known_rider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored month, with the stored month's season."""
     return aggregates.monthly_trips(_trips(spark, data_dir))
 
 
 def avg_duration_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean plausible duration per season of the trips' own start month, over all years."""
     return aggregates.avg_duration_by_season(_trips(spark, data_dir))
 
 
 def avg_duration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean plausible duration per stored month."""
     return aggregates.avg_duration_by_month(_trips(spark, data_dir))
 
 
 def monthly_trips_by_rider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored month and normalised rider type; rows without a type left out."""
     return aggregates.monthly_trips_by_rider(_trips(spark, data_dir))
 
 
 def rider_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rider-type counts, wide: one column per normalised type."""
     return aggregates.rider_pivot(aggregates.monthly_trips_by_rider(_trips(spark, data_dir)))
 
 
 def yearly_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips and their mean minutes per stored year."""
     return aggregates.yearly_avg_duration(_trips(spark, data_dir))
 
 
 def yearly_rider_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored year and rider type: trips and share of the year's typed trips."""
     return aggregates.yearly_rider_share(_trips(spark, data_dir))
 
 
 def rider_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rider type and season: trips and share of that type's trips."""
     return aggregates.rider_seasonality(_trips(spark, data_dir))
 
 
 def weekday_weekend_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored month on weekdays and on weekends of the start date."""
     return aggregates.weekday_weekend_trips(_trips(spark, data_dir))
 
 
 def monthly_rideable_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored month and bike type, a missing type being its own group."""
     return aggregates.monthly_rideable_mix(_trips(spark, data_dir))
 
 
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month and station: starts, ends and net gain of bikes."""
     return aggregates.station_net_flow(_trips(spark, data_dir))
 
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month from the first to the last stored one, with row counts and gaps."""
     return aggregates.month_coverage(_trips(spark, data_dir))
 
 
 def month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month: rows, and rows whose start lies in another month."""
     return aggregates.month_mismatch(_trips(spark, data_dir))
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rows stored more than once, with their number of copies."""
     return aggregates.duplicate_trip_rows(_trips(spark, data_dir))
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month: negative, under-a-minute, over-an-hour and typeless rows."""
     return aggregates.trip_quality_report(_trips(spark, data_dir))
 
 
 def rider_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw rider-type spelling, its normalised form and its row count."""
     return aggregates.rider_type_variants(_trips(spark, data_dir))
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's signed duration in seconds and minutes."""
     return aggregates.trip_durations(_trips(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of plausible durations per month."""
     return aggregates.approx_duration_quantiles(_trips(spark, data_dir))
 
 
 def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct start stations per month."""
     return aggregates.approx_distinct_stations(_trips(spark, data_dir))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pass into per-month, start-month and rider-type counts and duration sums."""
     return aggregates.monthly_rollup(_trips(spark, data_dir))
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start stations grouped into geographic clusters with k-means."""
     return stations.station_clusters(_trips(spark, data_dir))
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive forecast of each start station's trips for the next months."""
     return stations.station_demand_forecast(_trips(spark, data_dir))
 
 
@@ -161,22 +185,27 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts with their season's chart colour."""
     return seasons.season_colour(aggregates.monthly_trips(_trips(spark, data_dir)))
 
 
 def season_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mean durations on the fixed Spring-first axis."""
     return seasons.season_reindex(aggregates.avg_duration_by_season(_trips(spark, data_dir)))
 
 
 def seasons_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons in order of first appearance along the month axis, with colours."""
     return seasons.seasons_first_seen(aggregates.monthly_trips(_trips(spark, data_dir)))
 
 
 def max_season_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest seasonal mean in minutes and the chart's axis top."""
     return seasons.max_season_duration(aggregates.avg_duration_by_season(_trips(spark, data_dir)))
 
 
 def year_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Axis position of every January among the stored months."""
     return seasons.year_ticks(aggregates.monthly_trips(_trips(spark, data_dir)))
 
 
@@ -184,26 +213,32 @@ def year_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_monthly_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bar chart table: position, label, trips, season, colour."""
     return reports.report_monthly_by_season(_trips(spark, data_dir))
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridership line chart table: month start, trips, whole thousands."""
     return reports.report_monthly_trend(_trips(spark, data_dir))
 
 
 def report_season_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal duration chart table: four seasons, minutes and a label."""
     return reports.report_season_duration(_trips(spark, data_dir))
 
 
 def report_monthly_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly duration chart table: month start and mean minutes."""
     return reports.report_monthly_duration(_trips(spark, data_dir))
 
 
 def report_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rider-type chart table: one row per month, one column per type."""
     return reports.report_rider_mix(_trips(spark, data_dir))
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chart table, ticks, legend and axis limit in one long table."""
     return reports.analysis_reports(_trips(spark, data_dir))
 
 
@@ -242,40 +277,49 @@ def _staged_trips(spark: SparkSession, data_dir: str, work: str, table: str | No
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP archives of the landing table with their sizes, bytes unread."""
     return arc.archive_scan(_archives(spark, data_dir))
 
 
 def filter_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives with a recognised monthly name, and the named year and month."""
     return arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
 
 
 def skip_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognised archives whose named month the trips table lacks."""
     named = arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
     loaded = broadcast_if_small(loaded_months(_trips(spark, data_dir)))
     return named.join(loaded, ["year", "month"], "left_anti").select("path", "archive_name", "year", "month")
 
 
 def zip_first_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive's first CSV member, its header, or why it cannot be used."""
     return arc.zip_first_csv(_decoded(spark, data_dir))
 
 
 def csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data record of each readable archive, as text cells."""
     return arc.csv_rows(_decoded(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct CSV headers, how many archives use each, and the first."""
     return arc.schema_drift_report(_decoded(spark, data_dir))
 
 
 def header_mapping_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive header's trips column under the exact renaming rules."""
     return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.BULK)
 
 
 def header_mapping_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive header's trips column under the loose matching rules."""
     return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.INCREMENTAL)
 
 
 def require_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives whose loosely mapped header lacks a start or end time."""
     return conform.require_time_columns(arc.zip_first_csv(_decoded(spark, data_dir)))
 
 
@@ -286,10 +330,12 @@ def _conformed(spark: SparkSession, data_dir: str, mode: str, keep_texts: bool =
 
 
 def conform_trip_rows(spark: SparkSession, data_dir: str, mode: str = conform.BULK) -> DataFrame:
+    """Every decoded record conformed to the trips columns, none dropped."""
     return _conformed(spark, data_dir, mode)
 
 
 def legacy_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic ride ids of records in files without a ride id column."""
     decoded = _decoded(spark, data_dir, new_run_dir(spark))
     targets = conform.header_targets(arc.zip_first_csv(decoded), conform.BULK)
     without_ids = targets.where(F.array_position("targets", "ride_id") == 0).select("path")
@@ -301,6 +347,7 @@ def legacy_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and parsed start and end times of every decoded record."""
     rows = _conformed(spark, data_dir, conform.BULK, keep_texts=True)
     return rows.select("path", "row_no", "started_text", "ended_text", "started_at", "ended_at")
 
@@ -316,21 +363,25 @@ def quarantine_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving records with the year and month named by their archive."""
     rows = conform.has_both_times(_conformed(spark, data_dir, conform.BULK))
     named = broadcast_if_small(arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir))))
     return rows.join(named, "path").select("path", "row_no", "started_at", "year", "month")
 
 
 def period_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving records with the year and month of their own start."""
     rows = conform.has_both_times(_conformed(spark, data_dir, conform.INCREMENTAL))
     return conform.with_period_from_start(rows).select("path", "row_no", "started_at", "year", "month")
 
 
 def union_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed records of all layouts with both times, matched by name."""
     return conform.has_both_times(_conformed(spark, data_dir, conform.BULK))
 
 
 def skip_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-month groups of decoded records whose month the table lacks."""
     groups = period_from_start(spark, data_dir).groupBy("path", "year", "month").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
@@ -346,19 +397,23 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP keys of the fetched listing pages, in document order."""
     return lst.listing_keys(_listings(spark, data_dir)).select("listing_id", "position", "key")
 
 
 def listing_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing page: well-formed or not, key counts, truncation flag."""
     return lst.listing_health(_listings(spark, data_dir))
 
 
 def new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First listed key of each archive name that has not landed."""
     keys = lst.listing_keys(_listings(spark, data_dir))
     return lst.new_archives(keys, _archives(spark, data_dir).select("path"))
 
 
 def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE) -> DataFrame:
+    """Name, key and address of each archive still to fetch."""
     return lst.download_plan(new_archives(spark, data_dir), base)
 
 
@@ -377,14 +432,17 @@ def ingest_bulk(spark: SparkSession, data_dir: str, table: str | None = None) ->
 
 
 def load_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One status row per landing archive after one bulk load."""
     return _bulk(spark, data_dir, table).report
 
 
 def rows_added(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rows one bulk load appended, per archive and month."""
     return _bulk(spark, data_dir, table).rows_added
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The trips table rebuilt from the archives alone and swapped in."""
     work = new_run_dir(spark)
     target = _staged_trips(spark, data_dir, work, table)
     return ingest.full_rebuild(spark, _archives(spark, data_dir), target, work).appended
@@ -393,6 +451,7 @@ def full_rebuild(spark: SparkSession, data_dir: str, table: str | None = None) -
 def reload_months(
     spark: SparkSession, data_dir: str, months: list[tuple[int, int]] | None = None
 ) -> DataFrame:
+    """The trips table after replacing chosen months from their archives."""
     work = new_run_dir(spark)
     table = _staged_trips(spark, data_dir, work)
     ingest.reload_months(spark, _archives(spark, data_dir), table, work, months or RELOAD_MONTHS)
@@ -400,6 +459,7 @@ def reload_months(
 
 
 def reload_failed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows appended by retrying archives an earlier load reported as failed."""
     work = new_run_dir(spark)
     table = _staged_trips(spark, data_dir, work)
     archives = _archives(spark, data_dir)
@@ -429,10 +489,12 @@ def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None =
 
 
 def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month named by archives: candidates, whether loaded, and the winner."""
     return ingest.month_sources(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_run_dir(spark))
 
 
 def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The trips table rewritten by month and start time, rows unchanged."""
     work = new_run_dir(spark)
     return ingest.layout_trips(spark, _staged_trips(spark, data_dir, work, table), work)
 
@@ -485,6 +547,7 @@ def ingest_incremental(
 def stream_load_report(
     spark: SparkSession, data_dir: str, table: str | None = None, work: str | None = None
 ) -> DataFrame:
+    """Status of every streamed archive over all incremental runs."""
     _, work = _incremental(spark, data_dir, table, work)
     return incremental.stream_load_report(spark, work)
 
@@ -492,5 +555,6 @@ def stream_load_report(
 def stream_monthly_trips(
     spark: SparkSession, data_dir: str, table: str | None = None, work: str | None = None
 ) -> DataFrame:
+    """Monthly counts kept current by the incremental stream."""
     _, work = _incremental(spark, data_dir, table, work)
     return incremental.stream_monthly_counts(spark, work)
