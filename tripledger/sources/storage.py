@@ -7,9 +7,12 @@ local disk, HDFS or an object store connector.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -35,16 +38,46 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their work tables there so that every executor can read them
-    and lineage can be cut without a machine-local folder.
+    and lineage can be cut without a machine-local folder. A session on one
+    machine that names none gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tripledger-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, prefix: str = "tripledger") -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def new_scratch_dir(spark: SparkSession) -> str:
+    """A fresh folder for work tables, removed when this Python process ends."""
+    path = new_run_dir(spark, "scratch")
+    atexit.register(_remove_own, spark, path)
+    return path
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    with contextlib.suppress(Exception):  # the session may have ended first
+        fs, hpath = _fs_and_path(spark, path)
+        fs.delete(hpath, True)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once to shared storage and read back.
+
+    Cuts the lineage, so that later steps neither repeat the work nor depend
+    on the executors that did it.
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
