@@ -12,6 +12,8 @@ join. A cut may therefore fall anywhere, inside a word too.
 from __future__ import annotations
 
 import functools
+import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -22,45 +24,80 @@ from pyspark.sql import functions as F
 from tripledger.llm.words import WORD
 
 PIECE_CHARS = 32_768
-CACHED_WORDS = 200_000
+CACHED_WORDS = 250_000
 # Ids that a window must share with a half before the two are joined.
 AGREEING_IDS = 4
 
 
+# Letters below U+0250 that lower-case to one letter each. Words of such letters
+# need no normalizing but lower case and no splitting, so the merges alone give
+# their ids. Words with other characters above that bound, a special token's
+# first character or an apostrophe (which can split letters) take the long way.
+_LETTERS = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)")
+_LONG_WAY = re.compile("['<\xaa\xb5\xba\u0130\u0250-\U0010ffff]")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable stand-in for every byte in a byte-level vocabulary."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space, with a cache of encoded words.
+    """A lower-casing BPE tokenizer that drops white space, with a cache of encoded words.
 
     ``definition`` is the JSON text of a ``tokenizers`` file.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.stand_ins = _byte_letters()
+        self.tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.ids: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that the cache lacks."""
-        if len(self.ids) > CACHED_WORDS:
-            self.ids.clear()
-        if new := [w for w in words if w not in self.ids]:
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_part(self, part: str) -> bytes:
+        """Ids of a run of letters, or of a run of other characters."""
+        if _LETTERS.fullmatch(part):
+            plain = part.encode().decode("latin-1").translate(self.stand_ins)
+            return np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
+        return self._encode(part)
+
+    def encode_word(self, word: str) -> bytes:
+        if _LONG_WAY.search(word):
+            return self._encode(word)
+        out = []
+        for part in filter(None, _LETTERS.split(word.lower())):
+            if part not in self.ids:
+                self.ids[part] = self._encode_part(part)
+            out.append(self.ids[part])
+        return b"".join(out)
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = WORD.findall(text or "")
-        out = []
-        for at in range(0, len(words), 50_000):
-            part = words[at : at + 50_000]
-            self.learn(set(part))
-            out += [self.ids[w] for w in part]
+        if len(self.ids) > CACHED_WORDS:
+            self.ids.clear()
+        known, out = self.ids, []
+        for word in WORD.findall(text or ""):
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = self.encode_word(word)
+            out.append(ids)
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+        values = np.frombuffer(ids, "<u4").tolist()
+        if self.tokenizer.decoder is None:  # then tokens are joined by spaces
+            return " ".join(map(self.tokens.__getitem__, values))
+        return self.tokenizer.decode(values, skip_special_tokens=False)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
