@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tripledger.llm.words import WORD
 
 PIECE_CHARS = 32_768
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 # Ids that a window must share with a half before the two are joined.
 AGREEING_IDS = 4
 
@@ -33,7 +34,8 @@ AGREEING_IDS = 4
 # need no normalizing but lower case and no splitting, so the merges alone give
 # their ids. Words with other characters above that bound, a special token's
 # first character or an apostrophe (which can split letters) take the long way.
-_LETTERS = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]+)")
+_LETTER = "a-z\xdf-\xf6\xf8-\u024f"  # as they are after lower-casing
+_PARTS = re.compile(f"[{_LETTER}]+|[^{_LETTER}\x20\x09-\x0D]+")
 _LONG_WAY = re.compile("['<\xaa\xb5\xba\u0130\u0250-\U0010ffff]")
 
 
@@ -44,6 +46,17 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+class _Learned(dict):
+    """A cache that works out what it lacks."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        self.learn = learn
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.learn(part)
+        return ids
+
+
 class WordTokenizer:
     """A lower-casing BPE tokenizer that drops white space, with a cache of encoded words.
 
@@ -59,39 +72,30 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.stand_ins = _byte_letters()
         self.tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
-        self.ids: dict[str, bytes] = {}
+        self.ids = _Learned(self._encode_part)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_part(self, part: str) -> bytes:
-        """Ids of a run of letters, or of a run of other characters."""
-        if _LETTERS.fullmatch(part):
-            plain = part.encode().decode("latin-1").translate(self.stand_ins)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
-        return self._encode(part)
-
-    def encode_word(self, word: str) -> bytes:
-        if _LONG_WAY.search(word):
-            return self._encode(word)
-        out = []
-        for part in filter(None, _LETTERS.split(word.lower())):
-            if part not in self.ids:
-                self.ids[part] = self._encode_part(part)
-            out.append(self.ids[part])
-        return b"".join(out)
+        if _LONG_WAY.search(part) or not part.isalpha():
+            return self._encode(part)
+        plain = part if part.isascii() else part.encode().decode("latin-1").translate(self.stand_ins)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        if not text:
+            return b""
+        if _LONG_WAY.search(text):
+            parts = []
+            for word in WORD.findall(text):
+                parts += [word] if _LONG_WAY.search(word) else _PARTS.findall(word.lower())
+        else:
+            parts = _PARTS.findall(text.lower())
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        known, out = self.ids, []
-        for word in WORD.findall(text or ""):
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self.encode_word(word)
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.ids.__getitem__, parts))
 
     def decode(self, ids: bytes) -> str:
         values = np.frombuffer(ids, "<u4").tolist()
