@@ -59,7 +59,9 @@ def test_reports_run_no_python(spark, data_root, name):
 
 
 def test_loaded_months_are_broadcast(spark, data_root):
-    plan = plan_text(jobs.skip_loaded_archives(spark, f"{data_root}/sf0.001"))
+    held = jobs.skip_loaded_archives(spark, f"{data_root}/sf0.001")
+    held.collect()  # the join is chosen while the query runs
+    plan = plan_text(held)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
 
 

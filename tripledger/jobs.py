@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators import aggregates, conform, filters, seasons, stations
-from tripledger.operators.joins import broadcast_if_small
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
 from tripledger.sources import archives as arc
 from tripledger.sources import listings as lst
-from tripledger.sources.storage import new_run_dir
+from tripledger.sources.storage import new_scratch_dir
 from tripledger.sources.trips import create_trips_table as create_table
 from tripledger.sources.trips import loaded_months, write_months
 from tripledger.sources.trips import month_exists as month_exists_probe
@@ -289,7 +288,7 @@ def filter_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognised archives whose named month the trips table lacks."""
     named = arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
-    loaded = broadcast_if_small(loaded_months(_trips(spark, data_dir)))
+    loaded = loaded_months(_trips(spark, data_dir))
     return named.join(loaded, ["year", "month"], "left_anti").select("path", "archive_name", "year", "month")
 
 
@@ -324,7 +323,7 @@ def require_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conformed(spark: SparkSession, data_dir: str, mode: str, keep_texts: bool = False) -> DataFrame:
-    decoded = _decoded(spark, data_dir, new_run_dir(spark))
+    decoded = _decoded(spark, data_dir, new_scratch_dir(spark))
     targets = conform.header_targets(arc.zip_first_csv(decoded), mode)
     return conform.conform_rows(arc.csv_rows(decoded), targets, keep_texts)
 
@@ -336,12 +335,12 @@ def conform_trip_rows(spark: SparkSession, data_dir: str, mode: str = conform.BU
 
 def legacy_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic ride ids of records in files without a ride id column."""
-    decoded = _decoded(spark, data_dir, new_run_dir(spark))
+    decoded = _decoded(spark, data_dir, new_scratch_dir(spark))
     targets = conform.header_targets(arc.zip_first_csv(decoded), conform.BULK)
     without_ids = targets.where(F.array_position("targets", "ride_id") == 0).select("path")
     return (
         arc.csv_rows(decoded)
-        .join(broadcast_if_small(without_ids), "path", "left_semi")
+        .join(without_ids, "path", "left_semi")
         .select("path", "row_no", F.concat(F.lit("legacy_"), F.col("row_no").cast("string")).alias("ride_id"))
     )
 
@@ -354,7 +353,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose start or end does not parse, written to their own table."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     rows = parse_timestamps(spark, data_dir)
     bad = rows.where(F.col("started_at").isNull() | F.col("ended_at").isNull()).select(
         "path", "row_no", "started_text", "ended_text", conform.quarantine_reason().alias("reason")
@@ -365,7 +364,7 @@ def quarantine_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving records with the year and month named by their archive."""
     rows = conform.has_both_times(_conformed(spark, data_dir, conform.BULK))
-    named = broadcast_if_small(arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir))))
+    named = arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
     return rows.join(named, "path").select("path", "row_no", "started_at", "year", "month")
 
 
@@ -385,7 +384,7 @@ def skip_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = period_from_start(spark, data_dir).groupBy("path", "year", "month").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    loaded = broadcast_if_small(loaded_months(_trips(spark, data_dir)))
+    loaded = loaded_months(_trips(spark, data_dir))
     return groups.join(loaded, ["year", "month"], "left_anti").select("path", "year", "month", "n_rows")
 
 
@@ -421,7 +420,7 @@ def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE)
 
 
 def _bulk(spark: SparkSession, data_dir: str, table: str | None) -> ingest.LoadResult:
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     target = _staged_trips(spark, data_dir, work, table)
     return ingest.ingest_bulk(spark, _archives(spark, data_dir), target, work)
 
@@ -443,7 +442,7 @@ def rows_added(spark: SparkSession, data_dir: str, table: str | None = None) ->
 
 def full_rebuild(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The trips table rebuilt from the archives alone and swapped in."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     target = _staged_trips(spark, data_dir, work, table)
     return ingest.full_rebuild(spark, _archives(spark, data_dir), target, work).appended
 
@@ -452,15 +451,15 @@ def reload_months(
     spark: SparkSession, data_dir: str, months: list[tuple[int, int]] | None = None
 ) -> DataFrame:
     """The trips table after replacing chosen months from their archives."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     table = _staged_trips(spark, data_dir, work)
-    ingest.reload_months(spark, _archives(spark, data_dir), table, work, months or RELOAD_MONTHS)
+    ingest.reload_months(spark, _archives(spark, data_dir), table, work, RELOAD_MONTHS if months is None else months)
     return read_trips(spark, table)
 
 
 def reload_failed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows appended by retrying archives an earlier load reported as failed."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     table = _staged_trips(spark, data_dir, work)
     archives = _archives(spark, data_dir)
     first = ingest.ingest_bulk(spark, archives, table, f"{work}/first")
@@ -474,7 +473,7 @@ def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None =
     recognised and whose first CSV member reads.
     """
     archives = _archives(spark, data_dir)
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     if archive_path is None:
         scan = arc.archive_scan(archives)
         readable = arc.zip_first_csv(_decoded(spark, data_dir, work)).where(F.col("error").isNull())
@@ -490,18 +489,18 @@ def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None =
 
 def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month named by archives: candidates, whether loaded, and the winner."""
-    return ingest.month_sources(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_run_dir(spark))
+    return ingest.month_sources(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_scratch_dir(spark))
 
 
 def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The trips table rewritten by month and start time, rows unchanged."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     return ingest.layout_trips(spark, _staged_trips(spark, data_dir, work, table), work)
 
 
 def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one incremental batch of every landed archive by month; the whole table after."""
-    work = new_run_dir(spark)
+    work = new_scratch_dir(spark)
     table = _staged_trips(spark, data_dir, work)
     loaded = stage(loaded_months(read_trips(spark, table)), f"{work}/months_before")
     decoded = _decoded(spark, data_dir, work)
@@ -522,7 +521,7 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incremental(spark: SparkSession, data_dir: str, table: str | None, work: str | None) -> tuple[str, str]:
     """Run the incremental load once; ``work`` keeps checkpoint and reports across runs."""
-    work = work or new_run_dir(spark)
+    work = work or new_scratch_dir(spark)
     target = _staged_trips(spark, data_dir, work, table)
     incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), target, work, f"{work}/checkpoint")
     return target, work
@@ -530,7 +529,7 @@ def _incremental(spark: SparkSession, data_dir: str, table: str | None, work: st
 
 def new_archive_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Archives emitted over all runs that share ``work`` (default: a fresh folder)."""
-    work = work or new_run_dir(spark)
+    work = work or new_scratch_dir(spark)
     out = f"{work}/emitted"
     incremental.new_archive_stream(_archive_stream(spark, data_dir), out, f"{work}/checkpoint")
     return spark.read.parquet(out)

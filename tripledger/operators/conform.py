@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions import normalise_rider_type, parse_decimal_number, parse_trip_timestamp
-from tripledger.operators.joins import broadcast_if_small
 from tripledger.schema import (
     ARCHIVE_COLUMNS,
     COORDINATE_COLUMNS,
@@ -33,7 +32,7 @@ INCREMENTAL = "incremental"
 
 def _exact_targets(header: Column) -> Column:
     """Target of each header under the bulk rules (NULL means dropped)."""
-    legacy = F.create_map(*[F.lit(x) for k, v in LEGACY_HEADER_MAP.items() if v is not None for x in (k, v)])
+    legacy = F.create_map(*[F.lit(x) for k, v in LEGACY_HEADER_MAP.items() for x in (k, v)])
     own = F.array(*[F.lit(c) for c in ARCHIVE_COLUMNS])
     return F.transform(
         header,
@@ -151,7 +150,7 @@ def conform_rows(rows: DataFrame, targets: DataFrame, keep_texts: bool = False)
     NULL cells of a real ride_id column stay NULL. Timestamps are parsed,
     coordinates read as numbers, every other cell kept exactly as text.
     """
-    small = broadcast_if_small(header_positions(targets))
+    small = header_positions(targets)
     # get() is 0-based and NULL outside the array, so a missing header (0)
     # yields NULL without a branch.
     picked = rows.join(small, "path").select(

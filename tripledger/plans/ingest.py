@@ -4,7 +4,7 @@ The bulk load works on month partitions:
 
 1. List the archives (no bytes read), keep recognised names and drop the
    archives whose month the table already holds - all before any ZIP is
-   opened. The loaded months are one row per month, broadcast after a check.
+   opened. The loaded months are one row per month.
 2. Decode only the surviving archives on executors and write the decoded
    rows once to the run's work folder in shared storage. Every later step
    reads that copy, so a lost executor never forces a ZIP to be decoded
@@ -22,17 +22,16 @@ The bulk load works on month partitions:
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.conform import BULK, conform_rows, has_both_times, header_targets
-from tripledger.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from tripledger.schema import DEFAULT_DATASET, PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
-from tripledger.sources.storage import path_exists, rename
+from tripledger.sources.storage import swap_in
 from tripledger.sources.trips import (
     conform_to_trips,
     create_trips_table,
@@ -44,6 +43,9 @@ from tripledger.sources.trips import (
 
 log = logging.getLogger(__name__)
 
+# Reads the archives with the given paths, and no others.
+OpenFiles = Callable[[list[str]], DataFrame]
+
 REPORT_SCHEMA = "archive string, year int, month int, status string, n_rows bigint"
 
 
@@ -62,59 +64,31 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def stage_small(df: DataFrame, path: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Stage a lookup table and mark it for broadcast if it proved small.
-
-    The row count is observed during the staging write itself, so the size
-    check costs no extra job; beyond ``max_rows`` the table is joined with a
-    shuffle instead.
-    """
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    staged = df.sparkSession.read.parquet(path)
-    return F.broadcast(staged) if seen.get["n"] <= max_rows else staged
-
-
-# Up to this many archive paths are pushed to the archive scan as a literal
-# filter; beyond it the archives are chosen with a join instead.
-MAX_LITERAL_PATHS = 100_000
-
-
-def choose_archives(archives: DataFrame, paths: DataFrame) -> DataFrame:
+def choose_archives(archives: DataFrame, paths: DataFrame, open_files: OpenFiles | None = None) -> DataFrame:
     """The archives whose path is listed, without reading other archives' bytes.
 
-    Paths are file-listing metadata, one per archive; collected, they become
-    an IN filter that the scan evaluates before reading ``content`` (and that
-    Parquet uses to skip row groups). A listing beyond the bound falls back
-    to a semi join.
+    The paths, file-listing metadata with one row per archive to load, become
+    a literal filter that a table scan evaluates before it reads ``content``.
+    A landing folder has no such filter: there, ``open_files`` reads exactly
+    the files it is given.
     """
-    chosen, _ = _choose(archives, paths)
-    return chosen
-
-
-def _choose(archives: DataFrame, paths: DataFrame) -> tuple[DataFrame, int | None]:
-    listed = [r[0] for r in paths.select("path").distinct().limit(MAX_LITERAL_PATHS + 1).collect()]
-    if len(listed) > MAX_LITERAL_PATHS:
-        return archives.join(paths.select("path").distinct(), "path", "left_semi"), None
-    return archives.where(F.col("path").isin(listed) if listed else F.lit(False)), len(listed)
+    listed = [r[0] for r in paths.select("path").distinct().collect()]
+    if not listed:
+        return archives.where(F.lit(False))
+    return open_files(listed) if open_files else archives.where(F.col("path").isin(listed))
 
 
-def decode_and_stage(archives: DataFrame, paths: DataFrame, work: str, name: str = "decoded") -> DataFrame:
-    """Decode only the archives listed in ``paths`` and stage the result.
-
-    With the number of archives known, they are dealt one per task up to
-    twice the cluster's parallelism.
-    """
-    chosen, n = _choose(archives, paths)
-    slots = max(archives.sparkSession.sparkContext.defaultParallelism, 1) * 2
-    partitions = min(max(n, 1), slots) if n is not None else None
-    return stage(arc.decode_archives(chosen, partitions), f"{work}/{name}")
+def decode_and_stage(
+    archives: DataFrame, paths: DataFrame, work: str, name: str = "decoded", open_files: OpenFiles | None = None
+) -> DataFrame:
+    """Decode only the archives listed in ``paths``, one per task, and stage the result."""
+    return stage(arc.decode_archives(choose_archives(archives, paths, open_files)), f"{work}/{name}")
 
 
 def bulk_rows(decoded: DataFrame, named: DataFrame) -> DataFrame:
     """Surviving bulk rows with the archive's named year and month."""
     rows = conform_rows(arc.csv_rows(decoded), header_targets(arc.zip_first_csv(decoded), BULK))
-    periods = broadcast_if_small(named.select("path", "year", "month"))
+    periods = named.select("path", "year", "month")
     return has_both_times(rows).join(periods, "path")
 
 
@@ -185,6 +159,7 @@ def ingest_bulk(
     work: str,
     dataset: str = DEFAULT_DATASET,
     reopen_months: DataFrame | None = None,
+    open_files: OpenFiles | None = None,
 ) -> LoadResult:
     """Load every recognised archive whose month the table lacks.
 
@@ -194,22 +169,20 @@ def ingest_bulk(
     create_trips_table(spark, table)
     loaded = loaded_months(trips_scan(spark, table))
     if reopen_months is not None:
-        loaded = loaded.join(broadcast_if_small(reopen_months.select("year", "month")), PARTITION_COLUMNS, "left_anti")
-    loaded = stage_small(loaded, f"{work}/months_before")
+        loaded = loaded.join(reopen_months.select("year", "month"), PARTITION_COLUMNS, "left_anti")
+    loaded = stage(loaded, f"{work}/months_before")
 
     scan = arc.archive_scan(archives)
     named = arc.filter_archive_names(scan, dataset)
     if reopen_months is not None:
-        named = named.join(broadcast_if_small(reopen_months.select("year", "month")), PARTITION_COLUMNS, "left_semi")
+        named = named.join(reopen_months.select("year", "month"), PARTITION_COLUMNS, "left_semi")
         scan = scan.join(named.select("path"), "path", "left_semi")
     open_named = named.join(loaded, PARTITION_COLUMNS, "left_anti")
 
-    decoded = decode_and_stage(archives, open_named, work)
-    # Conformed rows feed both the per-month winner count and the write;
-    # keeping them avoids parsing every row twice. A lost block is rebuilt
-    # from the staged decoded rows, not from the archives.
-    rows = bulk_rows(decoded, open_named).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = stage_small(month_winners(rows, open_named), f"{work}/winners")
+    decoded = decode_and_stage(archives, open_named, work, open_files=open_files)
+    # Conformed rows feed both the per-month winner count and the write.
+    rows = stage(bulk_rows(decoded, open_named), f"{work}/rows")
+    winners = stage(month_winners(rows, open_named), f"{work}/winners")
 
     appended = rows.join(winners.select("path"), "path", "left_semi")
     write_ok = True
@@ -219,7 +192,6 @@ def ingest_bulk(
         log.exception("writing the new months to %s failed", table)
         write_ok = False
 
-    rows.unpersist()
     meta = arc.zip_first_csv(decoded)
     report = _write_report(load_report(scan, named, loaded, meta, winners, write_ok), work)
     added = winners.select(F.col("path").alias("archive"), "year", "month", "n_rows")
@@ -265,7 +237,7 @@ def reload_failed_archives(
         F.col("status").isin("read_error", "write_error", "no_csv")
         | ((F.col("status") == "loaded") & (F.col("n_rows") == 0))
     ).where(F.col("year").isNotNull())
-    retry = archives.join(broadcast_if_small(failed.select(F.col("archive").alias("path"))), "path", "left_semi")
+    retry = archives.join(failed.select(F.col("archive").alias("path")), "path", "left_semi")
     return ingest_bulk(spark, retry, table, work, dataset)
 
 
@@ -284,9 +256,7 @@ def full_rebuild(
     """
     fresh = f"{work}/rebuilt_trips"
     result = ingest_bulk(spark, archives, fresh, f"{work}/rebuild", dataset)
-    if path_exists(spark, table):
-        rename(spark, table, f"{work}/replaced_trips")
-    rename(spark, fresh, table)
+    swap_in(spark, fresh, table, f"{work}/replaced_trips")
     return LoadResult(trips_scan(spark, table), result.report, result.rows_added)
 
 
@@ -338,7 +308,7 @@ def month_sources(
     """Per month named by archives: candidates, whether held, and the bulk winner."""
     named = arc.filter_archive_names(arc.archive_scan(archives), dataset)
     loaded = stage(loaded_months(trips), f"{work}/months_before")
-    open_named = named.join(broadcast_if_small(loaded), PARTITION_COLUMNS, "left_anti")
+    open_named = named.join(loaded, PARTITION_COLUMNS, "left_anti")
     decoded = decode_and_stage(archives, open_named, work)
     winners = month_winners(bulk_rows(decoded, open_named), open_named)
     per_month = named.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_candidates"))
@@ -380,7 +350,14 @@ def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int
         .write.partitionBy(*PARTITION_COLUMNS)
         .parquet(fresh)
     )
-    if path_exists(spark, table):
-        rename(spark, table, f"{work}/previous_layout")
-    rename(spark, fresh, table)
+    swap_in(spark, fresh, table, f"{work}/previous_layout")
     return trips_scan(spark, table)
+
+
+def load_landing_folder(spark: SparkSession, landing: str, table: str, work: str, dataset: str = DEFAULT_DATASET) -> LoadResult:
+    """Load a folder of archives into ``table``, which is created if absent.
+
+    Only the archives whose month the table lacks are opened, so running this
+    again adds nothing. The landing folder stays as it is.
+    """
+    return ingest_bulk(spark, arc.read_landing_folder(spark, landing), table, work, dataset, open_files=lambda paths: arc.read_archive_files(spark, paths))

@@ -83,7 +83,7 @@ def analysis_reports(trips: DataFrame) -> DataFrame:
     """
     # The rollup is bounded by months x 12 x rider types; held in a single
     # partition it satisfies every later grouping, so no further shuffle runs.
-    rollup = aggregates.trip_rollup(trips).coalesce(1).cache()
+    rollup = aggregates.trip_rollup(trips).repartition(1).cache()
     monthly = aggregates.monthly_trips_from_rollup(rollup)
     positioned = seasons.month_positions(monthly)
     by_season = aggregates.avg_duration_by_season_from_rollup(rollup)

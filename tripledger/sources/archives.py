@@ -18,6 +18,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +73,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_archive_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files with these paths, as binary-file rows; no other file is opened."""
+    return from_binary_files(spark.read.format("binaryFile").load(paths))
+
+
 # Schema of Spark's binaryFile source, needed to declare a file stream.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -154,7 +160,7 @@ def _check_member(zf: zipfile.ZipFile, member: str) -> list[str]:
             if len(record) > width:
                 raise _Unreadable("record wider than header")
         return header
-    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, OSError, EOFError, RuntimeError) as exc:
+    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError) as exc:
         raise _Unreadable(str(exc)) from exc
 
 
@@ -193,10 +199,35 @@ def _rows_batch(path: str, row_nos: list[int], cells: list[list[str | None]]) ->
     )
 
 
-def _arrow_reader(zf: zipfile.ZipFile, member: str, width: int, block_size: int):
+# A record put behind a file's end while it is checked. If a quote is still
+# open there, the record ends up inside a cell instead of coming back.
+_END = "end-of-file"
+
+
+class _MarkedFile(io.RawIOBase):
+    """A file followed by a line with _END in every field."""
+
+    def __init__(self, file: io.BufferedIOBase, width: int) -> None:
+        self.parts = [file, io.BytesIO(("\n" + ",".join([_END] * width) + "\n").encode())]
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while self.parts:
+            data = self.parts[0].read(len(buffer))
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            self.parts.pop(0)
+        return 0
+
+
+def _arrow_reader(zf: zipfile.ZipFile, member: str, width: int, block_size: int, marked: bool = False):
+    file = zf.open(member)
     names = [f"c{i}" for i in range(width)]
     return pacsv.open_csv(
-        zf.open(member),
+        io.BufferedReader(_MarkedFile(file, width)) if marked else file,
         read_options=pacsv.ReadOptions(column_names=names, block_size=block_size),
         parse_options=pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=True),
         convert_options=pacsv.ConvertOptions(
@@ -225,13 +256,14 @@ def _arrow_accepts(zf: zipfile.ZipFile, member: str, header: list[str], block_si
     reports the rest as unreadable.
     """
     try:
-        first = None
-        for batch in _arrow_reader(zf, member, len(header), block_size):
-            if first is None and batch.num_rows:
-                first = batch
-    except (pa.ArrowException, OSError, UnicodeDecodeError, zipfile.BadZipFile, EOFError, ValueError):
+        first = last = None
+        for batch in _arrow_reader(zf, member, len(header), block_size, marked=True):
+            if batch.num_rows:
+                first, last = first or batch.slice(0, 1), batch.slice(batch.num_rows - 1)
+    except (pa.ArrowException, OSError, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError, ValueError):
         return False
-    return first is not None and [first.column(i)[0].as_py() or "" for i in range(len(header))] == header
+    texts = lambda row: [row.column(i)[0].as_py() or "" for i in range(len(header))]
+    return first is not None and texts(first) == header and texts(last) == [_END] * len(header)
 
 
 def _arrow_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, block_size: int) -> Iterator[pa.RecordBatch]:
@@ -261,7 +293,7 @@ def _arrow_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, block_s
 def _first_record(zf: zipfile.ZipFile, member: str) -> list[str] | None:
     try:
         return next(_records(zf, member), None)
-    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, OSError, EOFError, RuntimeError):
+    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError):
         return None
 
 
@@ -329,11 +361,10 @@ def decode_archives(archives: DataFrame, partitions: int | None = None) -> DataF
     """Decode archives into header rows and record rows (see ``DECODED_SCHEMA``).
 
     A ZIP cannot be split, and one table file may hold many archives, so the
-    archives are first dealt round-robin over many partitions - one or a few
-    per task - and then unpacked in Arrow batches with ``mapInArrow``.
+    archives are first dealt round-robin over as many partitions as there are
+    archives and then unpacked in Arrow batches with ``mapInArrow``.
     """
-    spark = archives.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
+    n = partitions or max(archives.select("path").count(), 1)
     spread = archives.select("path", "content").repartition(n)
     return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 

@@ -12,6 +12,7 @@ import contextlib
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,11 +28,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename of a file or directory on one file system."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomic rename of a file or directory on one file system; raises if it fails."""
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
+    try:
+        done = fs.rename(hsrc, hdst)
+    except Py4JJavaError as error:
+        raise OSError(f"could not rename {src} to {dst}") from error
+    if not done:
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def swap_in(spark: SparkSession, fresh: str, table: str, aside: str) -> None:
+    """Put the folder ``fresh`` in the place of ``table``, which moves to ``aside``.
+
+    If the new folder can't be moved, the old table goes back and the error is raised.
+    """
+    had_table = path_exists(spark, table)
+    if had_table:
+        rename(spark, table, aside)
+    try:
+        rename(spark, fresh, table)
+    except Exception:
+        if had_table:
+            rename(spark, aside, table)
+        raise
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -85,11 +85,6 @@ def write_months(rows: DataFrame, path: str) -> None:
     )
 
 
-# A century of months is 1,200; a set of months beyond this bound is not a
-# set of partitions but a mistake.
-MAX_MONTHS = 100_000
-
-
 def months_predicate(months: DataFrame) -> Column:
     """A partition predicate selecting exactly the given (year, month) pairs.
 
@@ -97,9 +92,7 @@ def months_predicate(months: DataFrame) -> Column:
     written into the predicate as literals, so the scan prunes to those month
     folders instead of joining against the whole table.
     """
-    keys = [r[0] for r in months.select((F.col("year") * 100 + F.col("month")).alias("k")).distinct().limit(MAX_MONTHS + 1).collect()]
-    if len(keys) > MAX_MONTHS:
-        raise ValueError(f"more than {MAX_MONTHS} months requested")
+    keys = [r[0] for r in months.select((F.col("year") * 100 + F.col("month")).alias("k")).distinct().collect()]
     if not keys:
         return F.lit(False)
     return (F.col("year") * 100 + F.col("month")).isin(keys)

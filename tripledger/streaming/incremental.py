@@ -21,8 +21,8 @@ Each micro-batch is loaded by ``load_batch`` inside ``foreachBatch``:
 ``foreachBatch`` is at-least-once: after a crash the last batch runs again
 with the same id. Months journalled by a batch that never stored its
 report are treated as still open, so the replay rewrites them whole and a
-half-written month never survives. A replay of a finished batch finds its
-months already held and appends nothing.
+half-written month never survives. A replay of a finished batch returns its
+stored report and changes nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +43,7 @@ from tripledger.operators.conform import (
     normalise_rider_column,
     with_period_from_start,
 )
-from tripledger.operators.aggregates import monthly_trips
-from tripledger.operators.joins import broadcast_if_small
-from tripledger.plans.ingest import stage, stage_small
+from tripledger.plans.ingest import stage
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
 from tripledger.sources.storage import path_exists
@@ -71,9 +68,9 @@ def incremental_rows(decoded: DataFrame, work: str) -> tuple[DataFrame, DataFram
     The loose header mapping is computed once per batch and staged (one row
     per archive); the files without time columns are derived from it.
     """
-    targets = stage_small(header_targets(arc.zip_first_csv(decoded), INCREMENTAL), f"{work}/targets")
+    targets = stage(header_targets(arc.zip_first_csv(decoded), INCREMENTAL), f"{work}/targets")
     missing = missing_time_columns(targets)
-    usable = targets.join(broadcast_if_small(missing.select("path")), "path", "left_anti")
+    usable = targets.join(missing.select("path"), "path", "left_anti")
     rows = conform_rows(arc.csv_rows(decoded), usable)
     rows = with_period_from_start(normalise_rider_column(has_both_times(rows)))
     return rows, missing
@@ -82,13 +79,13 @@ def incremental_rows(decoded: DataFrame, work: str) -> tuple[DataFrame, DataFram
 def plan_batch(decoded: DataFrame, loaded: DataFrame, work: str) -> BatchPlan:
     """Decide which month groups of a decoded batch load, and each file's status."""
     rows, missing = incremental_rows(decoded, work)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stage(rows, f"{work}/rows")
     groups = stage(
         rows.groupBy("path", "year", "month").agg(F.count(F.lit(1)).alias("n_rows")), f"{work}/groups"
     )
     fresh = groups.join(loaded, PARTITION_COLUMNS, "left_anti")
     winners = fresh.groupBy("year", "month").agg(F.min("path").alias("path"))
-    won = stage_small(winners.join(fresh, ["year", "month", "path"]), f"{work}/won")
+    won = stage(winners.join(fresh, ["year", "month", "path"]), f"{work}/won")
     to_append = rows.join(won.select("path", "year", "month"), ["path", "year", "month"], "left_semi")
 
     per_file = groups.groupBy("path").agg(F.sum("n_rows").alias("surviving"))
@@ -137,25 +134,31 @@ def load_batch(
     """Load one batch of archive files into the table; returns the batch report.
 
     ``write`` puts the batch's month groups into the table; the default
-    replaces exactly those month partitions.
+    replaces exactly those month partitions. A batch that has stored its
+    report is finished: loading it again changes nothing and returns that
+    report.
     """
+    report_path = f"{work}/stream_report/batch_id={batch_id}"
+    if path_exists(spark, f"{report_path}/_SUCCESS"):
+        return spark.read.parquet(report_path)
     create_trips_table(spark, table)
     bwork = f"{work}/batches/{batch_id}"
     unfinished = open_months_of_unfinished_batches(spark, work)
     loaded = loaded_months(trips_scan(spark, table)).join(
-        broadcast_if_small(unfinished), PARTITION_COLUMNS, "left_anti"
+        unfinished, PARTITION_COLUMNS, "left_anti"
     )
-    loaded = stage_small(loaded, f"{bwork}/months_before")
+    loaded = stage(loaded, f"{bwork}/months_before")
     zips = batch.where(F.col("path").endswith(".zip"))
     decoded = stage(arc.decode_archives(zips.select("path", "content")), f"{bwork}/decoded")
     plan = plan_batch(decoded, loaded, bwork)
 
-    plan.months.write.mode("overwrite").parquet(f"{work}/journal/batch_id={batch_id}")
+    # A complete journal stays: it names the months that may be half written.
+    journal = f"{work}/journal/batch_id={batch_id}"
+    if not path_exists(spark, f"{journal}/_SUCCESS"):
+        plan.months.write.mode("overwrite").parquet(journal)
     write(plan.rows, table)
     update_monthly_counts(spark, plan.rows, work, batch_id)
-    report_path = f"{work}/stream_report/batch_id={batch_id}"
     plan.report.write.mode("overwrite").parquet(report_path)
-    plan.rows.unpersist()
     return spark.read.parquet(report_path)
 
 
@@ -167,7 +170,7 @@ def update_monthly_counts(spark: SparkSession, appended: DataFrame, work: str, b
     overlap, and a replay overwrites its own folder instead of counting twice.
     """
     counts = appended.groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_trips"))
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{work}/monthly_counts/batch_id={batch_id}")
+    counts.repartition(1).write.mode("overwrite").parquet(f"{work}/monthly_counts/batch_id={batch_id}")
 
 
 SEED_BATCH = -1
@@ -178,7 +181,7 @@ def seed_monthly_counts(spark: SparkSession, table: str, work: str) -> None:
     path = f"{work}/monthly_counts/batch_id={SEED_BATCH}"
     if not path_exists(spark, path):
         counts = trips_scan(spark, table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_trips"))
-        counts.coalesce(1).write.parquet(path)
+        counts.repartition(1).write.parquet(path)
 
 
 def stream_monthly_counts(spark: SparkSession, work: str) -> DataFrame:
@@ -193,7 +196,7 @@ def stream_monthly_counts(spark: SparkSession, work: str) -> DataFrame:
     )
 
 
-def archive_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def archive_file_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream of ZIP files landing in a folder, oldest first."""
     reader = (
         spark.readStream.format("binaryFile")
@@ -201,8 +204,6 @@ def archive_file_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return arc.from_binary_files(reader.load(landing_dir))
 
 
@@ -270,6 +271,3 @@ def appended_rows(spark: SparkSession, table: str, work: str) -> DataFrame:
     committed = months.join(done.select("batch_id").distinct(), "batch_id", "left_semi").select("year", "month")
     return read_months(spark, table, committed)
 
-
-def batch_monthly_trips(spark: SparkSession, table: str) -> DataFrame:
-    return monthly_trips(trips_scan(spark, table))
