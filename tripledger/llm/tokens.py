@@ -25,18 +25,18 @@ from pyspark.sql import functions as F
 from tripledger.llm.words import WORD
 
 PIECE_CHARS = 32_768
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 # Ids that a window must share with a half before the two are joined.
 AGREEING_IDS = 4
 
 
-# Letters below U+0250 that lower-case to one letter each. Words of such letters
-# need no normalizing but lower case and no splitting, so the merges alone give
-# their ids. Words with other characters above that bound, a special token's
-# first character or an apostrophe (which can split letters) take the long way.
+# Lower-case letters below U+0250. A run of them needs no normalizing and no
+# splitting, so the merges alone give its ids. Words with a character above that
+# bound, a special token's first character, an apostrophe (which can split
+# letters) or unusual white space take the long way.
 _LETTER = "a-z\xdf-\xf6\xf8-\u024f"  # as they are after lower-casing
 _PARTS = re.compile(f"[{_LETTER}]+|[^{_LETTER}\x20\x09-\x0D]+")
-_LONG_WAY = re.compile("['<\xaa\xb5\xba\u0130\u0250-\U0010ffff]")
+_LONG_WAY = re.compile("['<\x1c-\x1f\x85\xa0\xaa\xb5\xbaİɐ-\U0010ffff]")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -72,15 +72,21 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.stand_ins = _byte_letters()
         self.tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
-        self.ids = _Learned(self._encode_part)
+        self.ids = _Learned(self._encode_word)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_part(self, part: str) -> bytes:
-        if _LONG_WAY.search(part) or not part.isalpha():
-            return self._encode(part)
-        plain = part if part.isascii() else part.encode().decode("latin-1").translate(self.stand_ins)
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word in lower case, or of one that takes the long way."""
+        if _LONG_WAY.search(word):
+            return self._encode(word)
+        parts = _PARTS.findall(word)
+        if len(parts) > 1:
+            return b"".join([self.ids[p] for p in parts])
+        if not word.isalpha():
+            return self._encode(word)
+        plain = word if word.isascii() else word.encode().decode("latin-1").translate(self.stand_ins)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -88,14 +94,12 @@ class WordTokenizer:
         if not text:
             return b""
         if _LONG_WAY.search(text):
-            parts = []
-            for word in WORD.findall(text):
-                parts += [word] if _LONG_WAY.search(word) else _PARTS.findall(word.lower())
+            words = [w if _LONG_WAY.search(w) else w.lower() for w in WORD.findall(text)]
         else:
-            parts = _PARTS.findall(text.lower())
+            words = text.lower().split()
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        return b"".join(map(self.ids.__getitem__, parts))
+        return b"".join(map(self.ids.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         values = np.frombuffer(ids, "<u4").tolist()
