@@ -13,7 +13,7 @@ from tripledger.llm.packing import pack_documents
 from tripledger.llm.quality import language_references, quality
 from tripledger.llm.secrets import scan_secrets
 from tripledger.llm.simhash import near_duplicate_groups
-from tripledger.llm.tokens import decode_ids, encode_documents
+from tripledger.llm.tokens import encode_documents
 from tripledger.llm.toxicity import fit_toxicity, toxicity
 
 
@@ -72,7 +72,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     encoded = encode_documents(documents(spark, data_dir).select("doc_id", "text"), definition)
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tripledger.llm.words import WORD
 
 PIECE_CHARS = 32_768
-CACHED_WORDS = 800_000
+CACHED_WORDS = 350_000
 # Ids that a window must share with a half before the two are joined.
 AGREEING_IDS = 4
 
@@ -150,33 +150,44 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def encode_ids(text: Column, definition: str) -> Column:
-    """Ids of a text column as little-endian unsigned 32-bit integers; none for null."""
-    @F.arrow_udf("binary")
+def _both(encoded: list[bytes], definition: str) -> pa.Array:
+    """Ids with the texts they decode to."""
+    decoded = pa.array([_tokenizer(definition).decode(ids) for ids in encoded], pa.string())
+    return pa.StructArray.from_arrays([pa.array(encoded, pa.binary()), decoded], names=["ids", "decoded"])
+
+
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """A text column's ids, as little-endian unsigned 32-bit integers, and the text they decode to; both empty for null.
+
+    One function does both, so that a task needs one Python worker.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([_tokenizer(definition).encode(t) for t in texts.to_pylist()], pa.binary())
+        return _both([_tokenizer(definition).encode(t.as_py()) for t in texts], definition)
 
     return encode(text)
 
 
-def decode_ids(ids: Column, definition: str) -> Column:
-    """Text of a column of packed ids, special tokens included."""
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([_tokenizer(definition).decode(v) for v in values.to_pylist()], pa.string())
+def encode_ids(text: Column, definition: str) -> Column:
+    """Ids of a text column as little-endian unsigned 32-bit integers; none for null."""
 
-    return decode(ids)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array([_tokenizer(definition).encode(t.as_py()) for t in texts], pa.binary())
+
+    return encode(text)
 
 
 def encode_documents(docs: DataFrame, definition: str, text: str = "text", piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """``docs`` with a column ``ids`` in place of the text; other columns stay.
+    """``docs`` with columns ``ids`` and ``decoded`` in place of the text; other columns stay.
 
     Texts over ``piece_chars`` are cut, encoded in parallel and joined; equal
     long texts are encoded once.
     """
-    others = [c for c in docs.columns if c not in (text, "ids")]
+    others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
     is_long = F.coalesce(F.char_length(text) > piece_chars, F.lit(False))
-    short = docs.where(~is_long).select(*others, encode_ids(F.col(text), definition).alias("ids"))
+    short = docs.where(~is_long).select(*others, encode_and_decode(F.col(text), definition).alias("__both"))
     long = docs.where(is_long).select(*others, F.sha2(text, 256).alias("__text"), F.col(text).alias("__whole"))
 
     starts = F.sequence(F.lit(0), F.char_length("__whole") - 1, F.lit(piece_chars))
@@ -184,9 +195,10 @@ def encode_documents(docs: DataFrame, definition: str, text: str = "text", piece
     pieces = cut.select("__text", "start", F.substring("__whole", F.col("start") + 1, F.lit(piece_chars)).alias("piece"))
     encoded = pieces.dropDuplicates(["__text", "start"]).select("__text", "start", "piece", encode_ids(F.col("piece"), definition).alias("ids"))
     gathered = encoded.groupBy("__text").agg(F.array_sort(F.collect_list(F.struct("start", "piece", "ids"))).alias("pieces"))
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
     def join(rows: pa.Array) -> pa.Array:
-        return pa.array([join_all(_tokenizer(definition).encode, [(p["piece"], p["ids"]) for p in r]) for r in rows.to_pylist()], pa.binary())
+        encode = _tokenizer(definition).encode
+        return _both([join_all(encode, [(p["piece"], p["ids"]) for p in r.as_py()]) for r in rows], definition)
 
-    joined = gathered.select("__text", join("pieces").alias("ids"))
-    return short.union(long.join(joined, "__text").select(*others, "ids"))
+    joined = gathered.select("__text", join("pieces").alias("__both"))
+    return short.union(long.join(joined, "__text").select(*others, "__both")).select(*others, "__both.*")
