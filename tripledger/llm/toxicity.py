@@ -3,7 +3,8 @@
 Features are the distinct character 3-, 4- and 5-grams of the lower-cased text,
 hashed to a fixed number of buckets. Each is scaled by its naive Bayes
 log-count ratio between toxic and other texts, and a logistic regression is
-fitted on the scaled features. The fit uses at most ``rows_per_class`` labelled
+fitted on the scaled features. N-grams that few texts hold, or that toxic and
+other texts hold about equally often, say nothing and are left out. The fit uses at most ``rows_per_class`` labelled
 rows of each class, chosen by a hash of their key, so its cost does not grow
 with the collection; scoring reads every whole text.
 """
@@ -18,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BITS = 18
+BITS = 20
 ROWS_PER_CLASS = 1000
+# An n-gram counts if this share of the fitted texts holds it, and if its shares
+# in the two classes differ by this many standard errors.
+MIN_SHARE = 0.0075
+MIN_ERRORS = 2.0
 # Labelled rows longer than this are left out of the fit (not of scoring).
 MAX_FIT_CHARS = 20_000
 
@@ -47,6 +52,11 @@ def ngram_buckets(text: str | None, bits: int = BITS) -> np.ndarray:
     return found
 
 
+def _length_norm(n_grams):
+    """What a text's sum is divided by: long texts hold more n-grams, but one insult stays one."""
+    return np.maximum(n_grams, 1) ** 0.25
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """One weight for each bucket, already scaled by its log-count ratio, and a bias."""
@@ -56,7 +66,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         found = ngram_buckets(text)
-        z = self.weights[found].sum() / np.sqrt(max(len(found), 1)) + self.bias
+        z = self.weights[found].sum() / _length_norm(len(found)) + self.bias
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
 
@@ -70,9 +80,15 @@ def fit_texts(texts: list[str | None], toxic: list[int], steps: int = 60, rate:
     rows = np.repeat(np.arange(len(found)), sizes)
     buckets, cols = np.unique(np.concatenate(found), return_inverse=True)
     n = len(buckets)
-    counts = [np.bincount(cols[y[rows] == k], minlength=n) + 1.0 for k in (0, 1)]
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    values = ratio[cols] / np.sqrt(np.maximum(sizes, 1))[rows]
+    of_class = np.array([(1 - y).sum(), y.sum()])
+    held = np.stack([np.bincount(cols[y[rows] == k], minlength=n) for k in (0, 1)])
+    shares = (held + 1) / (of_class[:, None] + 2)
+    errors = np.sqrt((shares * (1 - shares) / of_class[:, None]).sum(axis=0))
+    telling = (held.sum(axis=0) >= MIN_SHARE * len(y)) & (np.abs(shares[1] - shares[0]) >= MIN_ERRORS * errors)
+    ratio = np.log(shares[1] / shares[0])
+    if telling.any():  # else the texts are too few to tell, and every n-gram counts
+        ratio[~telling] = 0.0
+    values = ratio[cols] / _length_norm(sizes)[rows]
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     # Gradient descent with a step size for each weight; both classes weigh the same.
     w, bias, past, past_bias = np.zeros(n), 0.0, np.full(n, 1e-8), 1e-8
