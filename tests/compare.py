@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.generic):  # object columns can hold numpy's own numbers
+        v = v.item()
     if v is None:
         return (0, "")
     if isinstance(v, float):

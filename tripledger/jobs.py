@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators import aggregates, conform, filters, seasons, stations
+from tripledger.operators import aggregates, conform, filters, seasons, stations, usage
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
 from tripledger.sources import archives as arc
@@ -125,6 +125,21 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.station_net_flow(_trips(spark, data_dir))
 
 
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day, the most trips under way at one moment, and when; sizes the fleet."""
+    return usage.fleet_in_use(_trips(spark, data_dir))
+
+
+def rider_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips by rider type against a year before, with the last twelve months' total."""
+    return usage.rider_growth(_trips(spark, data_dir))
+
+
+def station_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the trips of every start station end, most frequent destination first."""
+    return usage.station_destinations(_trips(spark, data_dir))
+
+
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month from the first to the last stored one, with row counts and gaps."""
     return aggregates.month_coverage(_trips(spark, data_dir))

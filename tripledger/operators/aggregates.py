@@ -26,6 +26,7 @@ from tripledger.functions import (
     season_rank,
 )
 from tripledger.schema import SEASON_QUERY_ORDER, TRIPS_COLUMNS
+from tripledger.sources.storage import staged
 
 
 def monthly_trips(trips: DataFrame) -> DataFrame:
@@ -97,8 +98,11 @@ def rider_pivot(by_rider: DataFrame, rider_types: list[str] | None = None) -> Da
     """Monthly counts by rider type, wide: one row per month start date.
 
     One column per normalised rider type, sorted by name; an empty cell is
-    NULL. Passing ``rider_types`` skips the job that finds them.
+    NULL. Passing ``rider_types`` skips the job that finds them; without it the
+    counts are written once, so that finding them does not count trips twice.
     """
+    if rider_types is None:
+        by_rider = staged(by_rider)
     grouped = by_rider.groupBy(month_start("year", "month").alias("year_month"))
     if rider_types is None:
         pivoted = grouped.pivot("member_casual")
@@ -173,9 +177,10 @@ def month_coverage(trips: DataFrame) -> DataFrame:
     """Every calendar month between the first and last stored month, with row counts.
 
     The calendar is generated from the aggregated month counts (one row per
-    month), never from the trip rows themselves.
+    month), never from the trip rows themselves, and these are written once so
+    that trips are scanned once.
     """
-    counts = trips.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = staged(trips.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows")))
     bounds = counts.agg(
         F.min(month_start("year", "month")).alias("lo"), F.max(month_start("year", "month")).alias("hi")
     )

@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.sources.storage import staged
+
 
 def station_locations(trips: DataFrame) -> DataFrame:
     """One row per start station id: median start coordinates and trip count.
@@ -70,10 +72,10 @@ def station_demand_forecast(trips: DataFrame, horizon: int = 3) -> DataFrame:
     three months to the same three months a year before. Where a station has
     no such history, the forecast is the mean of its last three stored
     months (months without trips count as zero). The last stored month is a
-    single aggregate value; everything else runs on the per-station-month
-    table with grouping and equi-joins.
+    single aggregate value; everything runs on the per-station-month table,
+    which is written once so that trips are scanned once.
     """
-    counts = station_monthly_counts(trips)
+    counts = staged(station_monthly_counts(trips))
     last_index = counts.agg(F.max("month_index")).first()[0]
     if last_index is None:
         return trips.sparkSession.createDataFrame(
