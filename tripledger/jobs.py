@@ -2,10 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder that holds the input tables
 (``trips.parquet``, ``trip_archives.parquet``, ``bucket_listings.parquet``)
-and returns a lazy DataFrame; nothing is collected. Jobs that load data write
-into a fresh work folder under ``spark.checkpoint.dir`` and start from a copy
-of the folder's trips table, so the input folder is never modified and every
-call gives the same result.
+and returns a lazy DataFrame; nothing is collected. Jobs that load data only
+read the folder's trips table and write new months to a table in a fresh work
+folder under ``spark.checkpoint.dir``, so the input folder is never modified
+and every call gives the same result.
 
 Run one from the command line with ``python -m tripledger JOB DATA_DIR``.
 """
@@ -22,7 +22,7 @@ from tripledger.sources import archives as arc
 from tripledger.sources import listings as lst
 from tripledger.sources.storage import new_scratch_dir
 from tripledger.sources.trips import create_trips_table as create_table
-from tripledger.sources.trips import loaded_months, write_months
+from tripledger.sources.trips import loaded_months, with_months_replaced, write_months
 from tripledger.sources.trips import month_exists as month_exists_probe
 from tripledger.sources.trips import trips_scan as read_trips
 from tripledger.streaming import incremental
@@ -276,18 +276,18 @@ def _decoded(spark: SparkSession, data_dir: str, work: str | None = None) -> Dat
     return stage(decoded, f"{work}/decoded") if work else decoded
 
 
-def _staged_trips(spark: SparkSession, data_dir: str, work: str, table: str | None = None) -> str:
-    """The table a load writes to: ``table`` itself when given, else a copy.
+def _header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First CSV member and header of every '.zip' archive; records stay in their tasks."""
+    return arc.zip_first_csv(arc.decode_archives(_zip_archives(spark, data_dir), headers_only=True))
 
-    Without ``table`` the load works on a copy of the folder's trips table,
-    partitioned by month, in the run's work folder, so the input folder is
-    never changed and every call gives the same result.
+
+def _target(data_dir: str, work: str, table: str | None = None) -> tuple[str, str | None]:
+    """The table a load writes to, and an older one whose months count as loaded.
+
+    That is ``table`` alone if given. Otherwise the folder's trips are only
+    read, and new months go to a table of their own in the work folder.
     """
-    if table is not None:
-        return table
-    path = f"{work}/trips"
-    write_months(_trips(spark, data_dir), path)
-    return path
+    return (table, None) if table else (f"{work}/trips", table_path(data_dir, "trips"))
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def skip_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_first_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's first CSV member, its header, or why it cannot be used."""
-    return arc.zip_first_csv(_decoded(spark, data_dir))
+    return _header_rows(spark, data_dir)
 
 
 def csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,22 +319,22 @@ def csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct CSV headers, how many archives use each, and the first."""
-    return arc.schema_drift_report(_decoded(spark, data_dir))
+    return arc.schema_drift_report(_header_rows(spark, data_dir))
 
 
 def header_mapping_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive header's trips column under the exact renaming rules."""
-    return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.BULK)
+    return conform.header_mapping(_header_rows(spark, data_dir), conform.BULK)
 
 
 def header_mapping_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive header's trips column under the loose matching rules."""
-    return conform.header_mapping(arc.zip_first_csv(_decoded(spark, data_dir)), conform.INCREMENTAL)
+    return conform.header_mapping(_header_rows(spark, data_dir), conform.INCREMENTAL)
 
 
 def require_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives whose loosely mapped header lacks a start or end time."""
-    return conform.require_time_columns(arc.zip_first_csv(_decoded(spark, data_dir)))
+    return conform.require_time_columns(_header_rows(spark, data_dir))
 
 
 def _conformed(spark: SparkSession, data_dir: str, mode: str, keep_texts: bool = False) -> DataFrame:
@@ -436,12 +436,12 @@ def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE)
 
 def _bulk(spark: SparkSession, data_dir: str, table: str | None) -> ingest.LoadResult:
     work = new_scratch_dir(spark)
-    target = _staged_trips(spark, data_dir, work, table)
-    return ingest.ingest_bulk(spark, _archives(spark, data_dir), target, work)
+    target, base = _target(data_dir, work, table)
+    return ingest.ingest_bulk(spark, _archives(spark, data_dir), target, work, base=base)
 
 
 def ingest_bulk(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rows one bulk load appends to ``table`` (default: a copy of the folder's trips)."""
+    """Rows one bulk load appends to ``table`` (default: a new table on top of the folder's trips)."""
     return _bulk(spark, data_dir, table).appended
 
 
@@ -458,7 +458,7 @@ def rows_added(spark: SparkSession, data_dir: str, table: str | None = None) ->
 def full_rebuild(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The trips table rebuilt from the archives alone and swapped in."""
     work = new_scratch_dir(spark)
-    target = _staged_trips(spark, data_dir, work, table)
+    target, _ = _target(data_dir, work, table)
     return ingest.full_rebuild(spark, _archives(spark, data_dir), target, work).appended
 
 
@@ -467,22 +467,23 @@ def reload_months(
 ) -> DataFrame:
     """The trips table after replacing chosen months from their archives."""
     work = new_scratch_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    ingest.reload_months(spark, _archives(spark, data_dir), table, work, RELOAD_MONTHS if months is None else months)
-    return read_trips(spark, table)
+    table, base = _target(data_dir, work)
+    months = RELOAD_MONTHS if months is None else months
+    result = ingest.reload_months(spark, _archives(spark, data_dir), table, work, months, base=base)
+    return with_months_replaced(_trips(spark, data_dir), result.rows_added, result.appended)
 
 
 def reload_failed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows appended by retrying archives an earlier load reported as failed."""
     work = new_scratch_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
+    table, base = _target(data_dir, work)
     archives = _archives(spark, data_dir)
-    first = ingest.ingest_bulk(spark, archives, table, f"{work}/first")
-    return ingest.reload_failed_archives(spark, archives, table, f"{work}/retry", first.report).appended
+    first = ingest.ingest_bulk(spark, archives, table, f"{work}/first", base=base)
+    return ingest.reload_failed_archives(spark, archives, table, f"{work}/retry", first.report, base=base).appended
 
 
 def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
-    """Append one archive to a copy of trips; the whole table after.
+    """Append one archive to trips, whatever its month; the whole table after.
 
     By default the archive is the most recently landed one whose name is
     recognised and whose first CSV member reads.
@@ -491,15 +492,16 @@ def append_trips(spark: SparkSession, data_dir: str, archive_path: str | None =
     work = new_scratch_dir(spark)
     if archive_path is None:
         scan = arc.archive_scan(archives)
-        readable = arc.zip_first_csv(_decoded(spark, data_dir, work)).where(F.col("error").isNull())
+        readable = _header_rows(spark, data_dir).where(F.col("error").isNull())
         candidates = (
             arc.filter_archive_names(scan)
             .join(readable.select("path"), "path", "left_semi")
             .join(scan.select("path", "modification_time"), "path")
         )
         archive_path = candidates.orderBy(F.col("modification_time").desc(), "path").select("path").first()[0]
-    table = _staged_trips(spark, data_dir, work)
-    return ingest.append_trips(spark, archives, archive_path, table, f"{work}/append").appended
+    table, _ = _target(data_dir, work)
+    added = ingest.append_trips(spark, archives, archive_path, table, f"{work}/append").appended
+    return _trips(spark, data_dir).unionByName(added)
 
 
 def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,21 +512,25 @@ def month_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The trips table rewritten by month and start time, rows unchanged."""
     work = new_scratch_dir(spark)
-    return ingest.layout_trips(spark, _staged_trips(spark, data_dir, work, table), work)
+    if table:
+        return ingest.layout_trips(spark, table, work)
+    path, _ = _target(data_dir, work)
+    ingest.write_laid_out(_trips(spark, data_dir), path)
+    return read_trips(spark, path)
 
 
 def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one incremental batch of every landed archive by month; the whole table after."""
     work = new_scratch_dir(spark)
-    table = _staged_trips(spark, data_dir, work)
-    loaded = stage(loaded_months(read_trips(spark, table)), f"{work}/months_before")
+    table, _ = _target(data_dir, work)
+    loaded = stage(loaded_months(_trips(spark, data_dir)), f"{work}/months_before")
     decoded = _decoded(spark, data_dir, work)
     plan = incremental.plan_batch(decoded, loaded, work)
     write_months(plan.rows, table)
     plan.won.select(
         F.col("path").alias("archive"), "year", "month", F.lit("loaded").alias("status"), F.col("n_rows").cast("long")
     ).write.parquet(f"{work}/load_report")
-    return read_trips(spark, table)
+    return _trips(spark, data_dir).unionByName(read_trips(spark, table))
 
 
 # --- incremental loads over the archive table as a stream ------------------------------
@@ -537,8 +543,8 @@ def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _incremental(spark: SparkSession, data_dir: str, table: str | None, work: str | None) -> tuple[str, str]:
     """Run the incremental load once; ``work`` keeps checkpoint and reports across runs."""
     work = work or new_scratch_dir(spark)
-    target = _staged_trips(spark, data_dir, work, table)
-    incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), target, work, f"{work}/checkpoint")
+    target, base = _target(data_dir, work, table)
+    incremental.ingest_incremental(spark, _archive_stream(spark, data_dir), target, work, f"{work}/checkpoint", base)
     return target, work
 
 

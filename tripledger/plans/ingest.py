@@ -35,6 +35,7 @@ from tripledger.sources.storage import swap_in
 from tripledger.sources.trips import (
     conform_to_trips,
     create_trips_table,
+    held_months,
     loaded_months,
     read_months,
     trips_scan,
@@ -160,14 +161,18 @@ def ingest_bulk(
     dataset: str = DEFAULT_DATASET,
     reopen_months: DataFrame | None = None,
     open_files: OpenFiles | None = None,
+    base: str | None = None,
 ) -> LoadResult:
     """Load every recognised archive whose month the table lacks.
 
+    With ``base``, an older table that is only read, months with rows there
+    count as loaded too, and ``table`` gets nothing but the new months.
+
     ``reopen_months`` lists months to treat as absent even though the table
     holds them; their archives then replace them whole.
     """
     create_trips_table(spark, table)
-    loaded = loaded_months(trips_scan(spark, table))
+    loaded = held_months(spark, table, base)
     if reopen_months is not None:
         loaded = loaded.join(reopen_months.select("year", "month"), PARTITION_COLUMNS, "left_anti")
     loaded = stage(loaded, f"{work}/months_before")
@@ -208,6 +213,7 @@ def reload_months(
     work: str,
     months: list[tuple[int, int]],
     dataset: str = DEFAULT_DATASET,
+    base: str | None = None,
 ) -> LoadResult:
     """Replace the listed months with the rows their archives give now.
 
@@ -216,7 +222,7 @@ def reload_months(
     month without such an archive, and every other month, keep their rows.
     """
     listed = spark.createDataFrame(months, "year int, month int")
-    return ingest_bulk(spark, archives, table, work, dataset, reopen_months=listed)
+    return ingest_bulk(spark, archives, table, work, dataset, reopen_months=listed, base=base)
 
 
 def reload_failed_archives(
@@ -226,6 +232,7 @@ def reload_failed_archives(
     work: str,
     earlier_report: DataFrame,
     dataset: str = DEFAULT_DATASET,
+    base: str | None = None,
 ) -> LoadResult:
     """Retry archives an earlier load reported as failed or empty.
 
@@ -238,7 +245,7 @@ def reload_failed_archives(
         | ((F.col("status") == "loaded") & (F.col("n_rows") == 0))
     ).where(F.col("year").isNotNull())
     retry = archives.join(failed.select(F.col("archive").alias("path")), "path", "left_semi")
-    return ingest_bulk(spark, retry, table, work, dataset)
+    return ingest_bulk(spark, retry, table, work, dataset, base=base)
 
 
 def full_rebuild(
@@ -330,26 +337,33 @@ def month_sources(
 ROWS_PER_RANGE = 4_000_000
 
 
-def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Rewrite the table partitioned by month and ordered by start time.
+def write_laid_out(trips: DataFrame, path: str, rows_per_range: int = ROWS_PER_RANGE) -> None:
+    """Write trips as a new table partitioned by month and ordered by start time.
 
     Range partitioning on (year, month, started_at) spreads even a month
     holding a third of all rows over many tasks, and gives every file a
     narrow, non-overlapping ``started_at`` range, so time filters skip
     files by their statistics. The number of ranges follows the row count
-    (a Parquet count reads only file footers). The rewrite goes to a new
-    folder that is swapped in once complete; the bag of rows is unchanged.
+    (a Parquet count reads only file footers).
     """
-    fresh = f"{work}/laid_out_trips"
-    current = trips_scan(spark, table)
-    ranges = max(1, -(-current.count() // rows_per_range))
+    ranges = max(1, -(-trips.count() // rows_per_range))
     (
-        current
+        trips
         .repartitionByRange(ranges, "year", "month", "started_at")
         .sortWithinPartitions("year", "month", "started_at")
         .write.partitionBy(*PARTITION_COLUMNS)
-        .parquet(fresh)
+        .parquet(path)
     )
+
+
+def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Rewrite the table by month and start time (see ``write_laid_out``).
+
+    The rewrite goes to a new folder that is swapped in once complete; the bag
+    of rows is unchanged.
+    """
+    fresh = f"{work}/laid_out_trips"
+    write_laid_out(trips_scan(spark, table), fresh, rows_per_range)
     swap_in(spark, fresh, table, f"{work}/previous_layout")
     return trips_scan(spark, table)
 

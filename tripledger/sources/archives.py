@@ -357,16 +357,26 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from decode_archive(path, content if content is not None else b"")
 
 
-def decode_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents = batch.column("content")
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            yield next(decode_archive(path, contents[i].as_py() or b""))
+
+
+def decode_archives(archives: DataFrame, headers_only: bool = False) -> DataFrame:
     """Decode archives into header rows and record rows (see ``DECODED_SCHEMA``).
 
+    With ``headers_only`` every file is still checked whole, but no record
+    leaves its task.
+
     A ZIP cannot be split, and one table file may hold many archives, so the
     archives are first dealt round-robin over as many partitions as there are
     archives and then unpacked in Arrow batches with ``mapInArrow``.
     """
-    n = partitions or max(archives.select("path").count(), 1)
+    n = max(archives.select("path").count(), 1)
     spread = archives.select("path", "content").repartition(n)
-    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return spread.mapInArrow(_header_batches if headers_only else _decode_batches, DECODED_SCHEMA)
 
 
 def zip_first_csv(decoded: DataFrame) -> DataFrame:

@@ -55,6 +55,12 @@ def loaded_months(trips: DataFrame) -> DataFrame:
     return trips.select("year", "month").distinct()
 
 
+def held_months(spark: SparkSession, table: str, base: str | None = None) -> DataFrame:
+    """Months with rows in ``table`` or in ``base``, an older table that a load only reads."""
+    months = loaded_months(trips_scan(spark, table))
+    return months if base is None else months.union(loaded_months(trips_scan(spark, base))).distinct()
+
+
 def month_exists(trips: DataFrame, year: int, month: int) -> DataFrame:
     """One row ``exists = 1`` if the stored month has any row, else no row.
 
@@ -98,6 +104,12 @@ def months_predicate(months: DataFrame) -> Column:
     return (F.col("year") * 100 + F.col("month")).isin(keys)
 
 
+def with_months_replaced(trips: DataFrame, months: DataFrame, rows: DataFrame) -> DataFrame:
+    """``trips`` with ``rows`` in the place of all rows of the given months."""
+    replaced = F.coalesce(months_predicate(months), F.lit(False))
+    return trips.where(~replaced).unionByName(rows)
+
+
 def read_months(spark: SparkSession, path: str, months: DataFrame) -> DataFrame:
     """Rows of the given months only, read from their partition folders."""
     return trips_scan(spark, path).where(months_predicate(months))

@@ -47,7 +47,7 @@ from tripledger.plans.ingest import stage
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
 from tripledger.sources.storage import path_exists
-from tripledger.sources.trips import create_trips_table, loaded_months, read_months, trips_scan, write_months
+from tripledger.sources.trips import create_trips_table, held_months, read_months, trips_scan, write_months
 
 STREAM_REPORT_SCHEMA = "archive string, status string, n_rows bigint, n_skipped bigint"
 
@@ -130,11 +130,13 @@ def load_batch(
     table: str,
     work: str,
     write: Callable[[DataFrame, str], None] = write_months,
+    base: str | None = None,
 ) -> DataFrame:
     """Load one batch of archive files into the table; returns the batch report.
 
     ``write`` puts the batch's month groups into the table; the default
-    replaces exactly those month partitions. A batch that has stored its
+    replaces exactly those month partitions. Months with rows in ``base``, an
+    older table that is only read, count as loaded. A batch that has stored its
     report is finished: loading it again changes nothing and returns that
     report.
     """
@@ -144,9 +146,7 @@ def load_batch(
     create_trips_table(spark, table)
     bwork = f"{work}/batches/{batch_id}"
     unfinished = open_months_of_unfinished_batches(spark, work)
-    loaded = loaded_months(trips_scan(spark, table)).join(
-        unfinished, PARTITION_COLUMNS, "left_anti"
-    )
+    loaded = held_months(spark, table, base).join(unfinished, PARTITION_COLUMNS, "left_anti")
     loaded = stage(loaded, f"{bwork}/months_before")
     zips = batch.where(F.col("path").endswith(".zip"))
     decoded = stage(arc.decode_archives(zips.select("path", "content")), f"{bwork}/decoded")
@@ -177,7 +177,7 @@ SEED_BATCH = -1
 
 
 def seed_monthly_counts(spark: SparkSession, table: str, work: str) -> None:
-    """Start the running counts from the table's rows before any batch."""
+    """Start the running counts from the rows that ``table`` holds before any batch."""
     path = f"{work}/monthly_counts/batch_id={SEED_BATCH}"
     if not path_exists(spark, path):
         counts = trips_scan(spark, table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_trips"))
@@ -240,13 +240,18 @@ def ingest_incremental(
     table: str,
     work: str,
     checkpoint: str,
+    base: str | None = None,
 ) -> None:
-    """Run once: load every archive that arrived since the previous run."""
+    """Run once: load every archive that arrived since the previous run.
+
+    With ``base``, an older table that is only read, ``table`` gets nothing but
+    the months that neither holds, and the monthly counts start from ``base``.
+    """
     create_trips_table(spark, table)
-    seed_monthly_counts(spark, table, work)
+    seed_monthly_counts(spark, base or table, work)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch.sparkSession, batch, batch_id, table, work)
+        load_batch(batch.sparkSession, batch, batch_id, table, work, base=base)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
