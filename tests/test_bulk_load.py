@@ -162,3 +162,22 @@ def test_reload_failed_archives_retries_only_failures(spark, scratch):
     retry = ingest.reload_failed_archives(spark, archives_df(spark, fixed), table, f"{scratch}/w2", first.report, dataset="demo")
     assert retry.appended.count() == 4
     assert {r.archive.rsplit("/", 1)[1]: r.status for r in retry.report.collect()} == {"201805-demo-tripdata.zip": "loaded"}
+
+
+def test_reload_preview_compares_bags_of_rows(spark, scratch):
+    table = f"{scratch}/trips"
+    archives = archives_df(spark, golden_files())
+    ingest.ingest_bulk(spark, archives, table, f"{scratch}/w1", dataset="demo")
+    trips = trips_scan(spark, table)
+    january = trips.where("month = 1")
+    now = january.union(january).union(trips.where("ride_id IN ('M1', 'M2')"))
+    got = {(r.year, r.month): tuple(r)[3:] for r in ingest.reload_preview(spark, archives, now, f"{scratch}/w2", dataset="demo").collect()}
+    assert got == {(2018, 1): (8, 4, 4), (2024, 6): (2, 4, 2)}
+
+
+def test_harmonised_table_stays_the_same_when_run_again(spark, scratch):
+    table = f"{scratch}/trips"
+    ingest.ingest_bulk(spark, archives_df(spark, golden_files()), table, f"{scratch}/w1", dataset="demo")
+    first = sorted(map(str, ingest.harmonise_trips(spark, table, f"{scratch}/w2").collect()))
+    assert len(first) == 8
+    assert sorted(map(str, ingest.harmonise_trips(spark, table, f"{scratch}/w3").collect())) == first

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from tripledger.operators import usage
+from tripledger.operators import stations, usage
 
 
 def _at(text):
@@ -47,3 +47,19 @@ def test_station_destinations_rank_ties_by_id(spark):
     trips = spark.createDataFrame(rows, "start_station_id string, end_station_id string")
     got = sorted((r.position, r.end_station_id, r.n_trips, r.share) for r in usage.station_destinations(trips).collect())
     assert got == [(1, "a", 2, 0.5), (2, "b", 1, 0.25), (3, "c", 1, 0.25)]
+
+
+def test_station_stock_need_counts_one_moment_at_once(spark):
+    rows = [
+        ("a", "2024-03-01T08:00", "b", "2024-03-01T09:00"),
+        ("a", "2024-03-01T08:30", "a", "2024-03-01T09:00"),
+        ("b", "2024-03-01T09:00", None, "2024-03-02T09:00"),  # leaves as another bike arrives
+        ("a", "2024-03-05T10:00", "a", "2024-03-05T09:00"),  # ends before it starts: left out
+    ]
+    trips = spark.createDataFrame(
+        [(a, None, _at(b), None, None, c, None, _at(d), None, None) for a, b, c, d in rows],
+        "start_station_id string, start_station_name string, started_at timestamp_ntz, start_lat double, start_lng double,"
+        "end_station_id string, end_station_name string, ended_at timestamp_ntz, end_lat double, end_lng double",
+    )
+    got = {(r.station_id, r.day.day): tuple(r)[2:] for r in stations.station_stock_need(trips).collect()}
+    assert got == {("a", 1): (2, 1, 2, 0), ("b", 1): (1, 1, 0, 0)}

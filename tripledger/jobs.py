@@ -140,6 +140,16 @@ def station_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.station_destinations(_trips(spark, data_dir))
 
 
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's current name, position, period of use and traffic."""
+    return stations.station_directory(_trips(spark, data_dir))
+
+
+def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, the bikes and the free docks that must be there at midnight."""
+    return stations.station_stock_need(_trips(spark, data_dir))
+
+
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month from the first to the last stored one, with row counts and gaps."""
     return aggregates.month_coverage(_trips(spark, data_dir))
@@ -426,6 +436,11 @@ def new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return lst.new_archives(keys, _archives(spark, data_dir).select("path"))
 
 
+def republished_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed archives that the bucket has published anew since, to fetch again."""
+    return lst.republished_archives(_listings(spark, data_dir), _archives(spark, data_dir).select("path", "modification_time"))
+
+
 def download_plan(spark: SparkSession, data_dir: str, base: str = LANDING_BASE) -> DataFrame:
     """Name, key and address of each archive still to fetch."""
     return lst.download_plan(new_archives(spark, data_dir), base)
@@ -519,6 +534,21 @@ def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -
     return read_trips(spark, path)
 
 
+def harmonise_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The trips table rewritten under one rule for months and rider types, each row once."""
+    work = new_scratch_dir(spark)
+    if table:
+        return ingest.harmonise_trips(spark, table, work)
+    path, _ = _target(data_dir, work)
+    ingest.write_laid_out(stage(ingest.harmonised(_trips(spark, data_dir)), f"{work}/harmonised_rows"), path)
+    return read_trips(spark, path)
+
+
+def reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month with a usable archive: rows now, after a reload, and in both."""
+    return ingest.reload_preview(spark, _archives(spark, data_dir), _trips(spark, data_dir), new_scratch_dir(spark))
+
+
 def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one incremental batch of every landed archive by month; the whole table after."""
     work = new_scratch_dir(spark)

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.functions import normalise_rider_type
 from tripledger.operators.conform import BULK, conform_rows, has_both_times, header_targets
 from tripledger.schema import DEFAULT_DATASET, PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
@@ -37,6 +38,7 @@ from tripledger.sources.trips import (
     create_trips_table,
     held_months,
     loaded_months,
+    months_predicate,
     read_months,
     trips_scan,
     write_months,
@@ -368,6 +370,55 @@ def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int
     return trips_scan(spark, table)
 
 
+def reload_preview(
+    spark: SparkSession, archives: DataFrame, trips: DataFrame, work: str, dataset: str = DEFAULT_DATASET
+) -> DataFrame:
+    """How each stored month would change if its archive replaced it; nothing is written to trips.
+
+    Rows common to both are counted as in bags: a row that occurs ``a`` times
+    now and ``b`` times afterwards adds the smaller number.
+    """
+    stored = loaded_months(trips)
+    named = arc.filter_archive_names(arc.archive_scan(archives), dataset).join(stored, PARTITION_COLUMNS, "left_semi")
+    rows = stage(bulk_rows(decode_and_stage(archives, named, work), named), f"{work}/rows")
+    winners = stage(month_winners(rows, named), f"{work}/winners")
+    new = conform_to_trips(rows.join(winners.select("path"), "path", "left_semi"))
+    old = trips.where(months_predicate(winners))
+    both = old.withColumns({"old": F.lit(1), "new": F.lit(0)}).unionByName(new.withColumns({"old": F.lit(0), "new": F.lit(1)}))
+    copies = both.groupBy(*TRIPS_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    months = copies.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("old").alias("n_old"), F.sum("new").alias("n_new"), F.sum(F.least("old", "new")).alias("n_same")
+    )
+    return months.join(winners, PARTITION_COLUMNS).select("year", "month", F.col("path").alias("archive"), "n_old", "n_new", "n_same")
+
+
+def harmonised(trips: DataFrame) -> DataFrame:
+    """Trips under one rule for months and rider types, without rows that were appended twice.
+
+    A row moves to the month of its start if trips already holds that month; a
+    stray row must not make a missing month look loaded. Rows that then agree
+    in all columns remain once. Applying this again changes nothing.
+    """
+    start_months = loaded_months(trips).select(F.col("year").alias("start_year"), F.col("month").alias("start_month"), F.lit(True).alias("stored"))
+    moved = trips.withColumns({"start_year": F.year("started_at"), "start_month": F.month("started_at")}).join(
+        start_months, ["start_year", "start_month"], "left"
+    )
+    changed = {
+        "year": F.when(F.col("stored"), F.col("start_year")).otherwise(F.col("year")),
+        "month": F.when(F.col("stored"), F.col("start_month")).otherwise(F.col("month")),
+        "member_casual": normalise_rider_type("member_casual"),
+    }
+    return moved.withColumns(changed).select(*TRIPS_COLUMNS).distinct()
+
+
+def harmonise_trips(spark: SparkSession, table: str, work: str) -> DataFrame:
+    """Replace the table by its harmonised rows once these are written whole."""
+    fresh = f"{work}/harmonised_trips"
+    write_laid_out(stage(harmonised(trips_scan(spark, table)), f"{work}/harmonised_rows"), fresh)
+    swap_in(spark, fresh, table, f"{work}/unharmonised_trips")
+    return trips_scan(spark, table)
+
+
 def load_landing_folder(spark: SparkSession, landing: str, table: str, work: str, dataset: str = DEFAULT_DATASET) -> LoadResult:
     """Load a folder of archives into ``table``, which is created if absent.
 
