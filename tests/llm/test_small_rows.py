@@ -163,3 +163,19 @@ def test_secrets_are_found_and_masked(spark):
     assert {r.candidate for r in found if r.is_secret} == set(keys)
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
     assert masked == {i: (t.replace(keys[i], secrets.MASK) if i < 30 else t) for i, t in enumerate(texts)}
+
+
+def test_secrets_in_other_contexts(spark):
+    """Random strings count as secrets wherever they stand; the credentials are made up for this test."""
+    random.seed(2)
+    secret = lambda: "".join(random.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=32))
+    contexts = ["Authorization: Bearer {}", "I think the password is {} for now", "send the header X-Auth-Token {} too", 'client = Client("glpat-{}")']
+    keys = [secret() for _ in range(200)]
+    texts = [contexts[i % 4].format(k) for i, k in enumerate(keys)]
+    harmless = ["your-token-goes-here-2024", "replace_with_your_secret_key", "put-the-api-key-in-here-1"]
+    texts += [f'token = "{h}"' for h in harmless] * 20 + [f'token = "{secret()}"' for _ in range(50)]
+    found = secrets.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    hits = {r.doc_id for r in found if r.is_secret}
+    for k in range(4):
+        assert len([i for i in range(k, 200, 4) if i in hits]) >= 48
+    assert not {r.candidate for r in found if r.is_secret} & set(harmless)

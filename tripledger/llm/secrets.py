@@ -2,22 +2,26 @@
 
 Long unbroken strings are candidates. Most are harmless: words, paths, numbers.
 A random forest removes these false positives by the string's length, its
-character transitions, how much of it dictionary words cover, and whether a path
-or telling words stand beside it. It is trained from labelled findings.
+character transitions, how much of it words cover, and whether a path or telling
+words stand beside it. It is trained from labelled findings: reviewed ones, or the
+collection's clear cases together with invented examples.
 
 Everything runs as DataFrame operations and Spark's own random forest.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripledger.llm.secret_examples import made_findings
 from tripledger.sources.storage import staged
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
@@ -27,13 +31,17 @@ FINDINGS_PER_CLASS = 4000
 MASK = "<secret>"
 
 # Words that announce a credential.
-CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|credential)"
+CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth(?!ors?\b)|credential)"
+# Words that announce a checksum or revision, which look as random as secrets.
+CHECKSUM_WORDS = r"(?i)\b(sha-?\d*|md5|commit|checksum|digest|revision|hash)\b"
+# A run of letters that can be read: in one case, with a vowel and without long clusters of consonants.
+READABLE = r"(?![A-Za-z]?[a-z]*?[b-df-hj-np-tv-xz]{5})(?=[A-Z]?[a-z]*?[aeiouy])[A-Z]?[a-z]{2,}+|(?<![A-Za-z])(?=[A-Z]*?[AEIOUY])[A-Z]{3,}+(?![a-z])"
 # An assignment right before the string.
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 # Prefixes of credentials that providers issue in a fixed format.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 
-FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "in_path", "credential_word", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "readable", "in_path", "credential_word", "checksum_word", "assigned", "quoted"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,59 +79,72 @@ def with_features(found: DataFrame, known_words: list[str]) -> DataFrame:
     uncovered = F.regexp_replace(F.lower(c), "|".join(sorted(known_words, key=lambda w: (-len(w), w))), "") if known_words else c
     number = lambda x: F.coalesce(x.cast("double"), F.lit(0.0))
     return found.select(
-        "key", "position", "candidate",
+        *(name for name in found.columns if name not in ("before", "after")),
         number(size).alias("length"),
         number((F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / size).alias("transitions"),
         number(F.char_length(F.regexp_replace(kinds, "[^0]", "")) / size).alias("digits"),
         number(F.char_length(F.regexp_replace(kinds, "[^B]", "")) / size).alias("capitals"),
         number(1 - F.char_length(uncovered) / size).alias("coverage"),
+        number(1 - F.char_length(F.regexp_replace(c, READABLE, "")) / size).alias("readable"),
         number(c.contains("/") | before.rlike(r"[/\\.~]$") | after.rlike(r"^[/\\.]\w")).alias("in_path"),
         number(before.rlike(CREDENTIAL_WORDS)).alias("credential_word"),
+        number(before.rlike(CHECKSUM_WORDS)).alias("checksum_word"),
         number(before.rlike(ASSIGNED)).alias("assigned"),
         number(before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).alias("quoted"),
     )
 
 
-def label_findings(found: DataFrame) -> DataFrame:
-    """Findings with a ``label``, for collections that no one has reviewed.
+def clear_findings(found: DataFrame) -> DataFrame:
+    """The findings that are clear without review, with a ``label``.
 
-    A string in a provider's format, or assigned to a credential's name and
-    mixing digits with letters, is a secret (1). All others are not (0).
+    A string in a provider's format, or an unreadable mix of digits and letters
+    assigned to a credential's name, is a secret (1). Plain words, readable paths
+    and placeholders are not, nor are numbers that no such name announces (0).
+    All others are left out: they can be either.
     """
-    mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    secret = F.col("candidate").rlike(ISSUED) | ((F.col("credential_word") == 1) & (F.col("assigned") == 1) & mixed)
-    return found.withColumn("label", secret.cast("double"))
+    c, announced = F.col("candidate"), F.col("credential_word") == 1
+    random = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("readable") < 0.3) & (F.col("coverage") < 0.5)
+    secret = c.rlike(ISSUED) | (announced & (F.col("assigned") == 1) & random & (F.col("length") >= 16))
+    words = c.rlike("^([A-Z]?[a-z]+|[A-Z]+)$") & ~announced
+    harmless = words | ((F.col("readable") >= 0.7) & c.rlike("[-_/]")) | (~c.rlike("[A-Za-z]") & ~announced)
+    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+
+
+def made_examples(spark: SparkSession, known_words: list[str]) -> DataFrame:
+    """Invented findings with their features and ``label``."""
+    rows = F.from_json(F.lit(json.dumps(made_findings())), "array<struct<before string, candidate string, after string, label double>>")
+    found = spark.range(1).select(F.inline(rows))
+    return with_features(found.withColumn("key", F.lit(None)).withColumn("position", F.lit(0)), known_words)
 
 
-def train_forest(labelled: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> PipelineModel | None:
-    """Fit the forest on at most ``per_class`` findings of each label, chosen by hash.
+def train_forest(labelled: DataFrame, examples: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> PipelineModel:
+    """Fit the forest on the examples and at most ``per_class`` findings of each label, chosen by hash.
 
-    Gives None when only one label occurs: there is nothing to tell apart.
+    Both labels weigh the same, however many findings they have.
     """
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("candidate", "key", "position")))
-    chosen = staged(labelled.select("label", *FEATURES, rank.alias("rank")).where(F.col("rank") <= per_class).drop("rank"))
-    if chosen.select("label").distinct().count() < 2:
-        return None
+    chosen = labelled.select("label", *FEATURES, rank.alias("rank")).where(F.col("rank") <= per_class).drop("rank")
+    chosen = staged(chosen.union(examples.select("label", *FEATURES)))
+    sizes = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=1)
-    return Pipeline(stages=[assembler, forest]).fit(chosen)
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=20, maxDepth=6, seed=1)
+    return Pipeline(stages=[assembler, forest]).fit(chosen.withColumn("weight", weight))
 
 
 def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labelled: DataFrame | None = None) -> DataFrame:
     """(key, position, candidate, score, is_secret) for every candidate string.
 
     ``position`` counts the candidates of a text from 0. ``labelled`` holds
-    reviewed findings (key, position, label); without it ``label_findings``
-    labels them. Null and empty texts have no candidates. Rows that repeat a
-    key are scanned each.
+    reviewed findings (key, position, label); without it the forest learns from
+    ``clear_findings``. Null and empty texts have no candidates. Rows that repeat
+    a key are scanned each.
     """
-    found = staged(with_features(candidates(docs, key, text), dictionary(docs, text)))
-    known = label_findings(found) if labelled is None else found.join(labelled.select(F.col(key).alias("key"), "position", F.col("label").cast("double").alias("label")), ["key", "position"])
-    forest = train_forest(known)
-    if forest is None:
-        judged = label_findings(found).withColumn("score", F.col("label"))
-    else:
-        judged = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
+    words = dictionary(docs, text)
+    found = staged(with_features(candidates(docs, key, text), words))
+    known = clear_findings(found) if labelled is None else found.join(labelled.select(F.col(key).alias("key"), "position", F.col("label").cast("double").alias("label")), ["key", "position"])
+    forest = train_forest(known, made_examples(docs.sparkSession, words))
+    judged = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return judged.select(F.col("key").alias(key), "position", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
