@@ -179,3 +179,17 @@ def test_secrets_in_other_contexts(spark):
     for k in range(4):
         assert len([i for i in range(k, 200, 4) if i in hits]) >= 48
     assert not {r.candidate for r in found if r.is_secret} & set(harmless)
+
+
+def test_short_passwords_are_masked(spark):
+    """The passwords are made up for this test."""
+    cases = {
+        'password = "hunter2024!" # then log in': 'password = "<secret>" # then log in',
+        "pwd: 'Tr0ub4dor&3', user: ann": "pwd: '<secret>', user: ann",
+        "DB_PASSWORD=k9$Vw!x2 and k9$Vw!x2 again": "DB_PASSWORD=<secret> and <secret> again",
+        "use postgres://ann:Blue7!kite@db.example.org/trips": "use postgres://ann:<secret>@db.example.org/trips",
+        "password = getpass() or None": None, "The password is stored safely": None, "max_tokens = 2048, author: Smith": None, 'password: "changeme"': None,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert got == {i: masked or text for i, (text, masked) in enumerate(cases.items())}

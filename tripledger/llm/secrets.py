@@ -1,6 +1,8 @@
 """Secret scan: candidate strings judged by a random forest.
 
-Long unbroken strings are candidates. Most are harmless: words, paths, numbers.
+Long unbroken strings are candidates, and so are strings of any length and any
+characters but spaces that are assigned to a credential's name or stand as the
+password of a URL. Most are harmless: words, paths, numbers.
 A random forest removes these false positives by the string's length, its
 character transitions, how much of it words cover, and whether a path or telling
 words stand beside it. It is trained from labelled findings: reviewed ones, or the
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from tripledger.llm.secret_examples import made_findings
 from tripledger.sources.storage import staged
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 100
 FINDINGS_PER_CLASS = 4000
@@ -36,6 +37,16 @@ CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth(?!ors
 CHECKSUM_WORDS = r"(?i)\b(sha-?\d*|md5|commit|checksum|digest|revision|hash)\b"
 # A run of letters that can be read: in one case, with a vowel and without long clusters of consonants.
 READABLE = r"(?![A-Za-z]?[a-z]*?[b-df-hj-np-tv-xz]{5})(?=[A-Z]?[a-z]*?[aeiouy])[A-Z]?[a-z]{2,}+|(?<![A-Za-z])(?=[A-Z]*?[AEIOUY])[A-Z]{3,}+(?![a-z])"
+# What stands between a credential's name and its value.
+_GIVES = r"(?:[=:]>?=?|\sis)\s{0,8}(?:(?i:bearer|basic)\s)?[\"'`]?"
+_NAMED = rf"(?<=[\s=:>\"'`])(?<={_GIVES})(?<=(?i:token|secret|passw|passphrase|pwd|api.?key|access.?key|auth(?!ors?\b)|credential)[\w\-]{{0,12}}[\"'`\]]{{0,2}}\s{{0,8}}{_GIVES})(?!(?i:bearer|basic)\s)"
+# A value ends at its closing quote, or else at white space, less the marks that close a list, a call or a URL parameter.
+_VALUE = r"""(?:(?<=")[^\s"]{4,}(?=")|(?<=')[^\s']{4,}(?=')|(?<=`)[^\s`]{4,}(?=`)|[^\s"'`=:>]\S{3,}?(?=["'`,;)\]}]*(?:\s|$)|&\w+=))"""
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@?#]{0,64}:)[^\s/?#\"'<>]+(?=@)"
+_LONG = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+CANDIDATE = f"{_URL_PASSWORD}|{_NAMED}{_VALUE}|{_LONG}"
+# Shorter secrets are masked only where they stand as whole strings.
+LONG_CHARS = 16
 # An assignment right before the string.
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 # Prefixes of credentials that providers issue in a fixed format.
@@ -51,10 +62,13 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         F.col(key).alias("key"), F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(whole, CANDIDATE).alias("around")
     ).where(F.size("found") > 0)
     around = F.col("around")
+    # The text before a candidate reaches over the candidate in front of it.
+    last = lambda part: F.coalesce(F.right(part, F.lit(CONTEXT_CHARS)), F.lit(""))
+    before = lambda i: last(F.concat(last(F.get(around, i - 1)), last(F.get("found", i - 1)), last(around[i])))
     each = F.transform(
         "found",
         lambda c, i: F.struct(
-            i.alias("position"), c.alias("candidate"), F.right(around[i], F.lit(CONTEXT_CHARS)).alias("before"), F.left(around[i + 1], F.lit(CONTEXT_CHARS)).alias("after")
+            i.alias("position"), c.alias("candidate"), before(i).alias("before"), F.left(around[i + 1], F.lit(CONTEXT_CHARS)).alias("after")
         ),
     )
     return found.select("key", F.inline(each))
@@ -87,7 +101,7 @@ def with_features(found: DataFrame, known_words: list[str]) -> DataFrame:
         number(1 - F.char_length(uncovered) / size).alias("coverage"),
         number(1 - F.char_length(F.regexp_replace(c, READABLE, "")) / size).alias("readable"),
         number(c.contains("/") | before.rlike(r"[/\\.~]$") | after.rlike(r"^[/\\.]\w")).alias("in_path"),
-        number(before.rlike(CREDENTIAL_WORDS)).alias("credential_word"),
+        number(before.rlike(CREDENTIAL_WORDS) | (before.rlike(r"://[^\s/:@]*:$") & after.startswith("@"))).alias("credential_word"),
         number(before.rlike(CHECKSUM_WORDS)).alias("checksum_word"),
         number(before.rlike(ASSIGNED)).alias("assigned"),
         number(before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).alias("quoted"),
@@ -148,9 +162,17 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", label
     return judged.select(F.col("key").alias(key), "position", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
+def _masked(text: Column, secret: Column) -> Column:
+    """The text without the secret; a short one may also be part of a word, which stays."""
+    quoted = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(F.char_length(secret) >= LONG_CHARS, F.replace(text, secret, F.lit(MASK))).otherwise(F.regexp_replace(text, quoted, F.lit(MASK)))
+
+
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every confirmed secret replaced by MASK; all rows and columns stay."""
     secrets = scan_secrets(docs, key, text).where("is_secret").groupBy(F.col(key).alias("__key")).agg(F.collect_set("candidate").alias("__secrets"))
-    masked = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    # Longest first: a secret can be part of another.
+    ordered = F.reverse(F.array_sort(F.transform("__secrets", lambda s: F.struct(F.char_length(s).alias("size"), s.alias("secret")))))
+    masked = F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(F.aggregate(ordered, F.col(text), lambda t, s: _masked(t, s.secret)))
     joined = docs.join(secrets, F.col(key) == F.col("__key"), "left")
     return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))
