@@ -190,6 +190,8 @@ def test_short_passwords_are_masked(spark):
         "use postgres://ann:Blue7!kite@db.example.org/trips": "use postgres://ann:<secret>@db.example.org/trips",
         "password = getpass() or None": None, "The password is stored safely": None, "max_tokens = 2048, author: Smith": None, 'password: "changeme"': None,
     }
-    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
-    got = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
-    assert got == {i: masked or text for i, (text, masked) in enumerate(cases.items())}
+    docs = spark.createDataFrame([(i, i, text) for i, text in enumerate(cases)], "doc_id long, n int, text string")
+    expected = {i: masked or text for i, (text, masked) in enumerate(cases.items())}
+    assert {r.n: r.text for r in secrets.mask_secrets(docs).collect()} == expected
+    without_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert {r.n: r.text for r in secrets.mask_secrets(without_ids).collect()} == expected

@@ -168,11 +168,15 @@ def _masked(text: Column, secret: Column) -> Column:
     return F.when(F.char_length(secret) >= LONG_CHARS, F.replace(text, secret, F.lit(MASK))).otherwise(F.regexp_replace(text, quoted, F.lit(MASK)))
 
 
-def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every confirmed secret replaced by MASK; all rows and columns stay."""
-    secrets = scan_secrets(docs, key, text).where("is_secret").groupBy(F.col(key).alias("__key")).agg(F.collect_set("candidate").alias("__secrets"))
+def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every confirmed secret replaced by MASK; all rows and columns stay.
+
+    Every row is scanned under a number of its own, so ids may be null or repeat.
+    """
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
+    secrets = scan_secrets(rows, "__row", text).where("is_secret").groupBy(F.col("__row").alias("__key")).agg(F.collect_set("candidate").alias("__secrets"))
     # Longest first: a secret can be part of another.
     ordered = F.reverse(F.array_sort(F.transform("__secrets", lambda s: F.struct(F.char_length(s).alias("size"), s.alias("secret")))))
     masked = F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(F.aggregate(ordered, F.col(text), lambda t, s: _masked(t, s.secret)))
-    joined = docs.join(secrets, F.col(key) == F.col("__key"), "left")
+    joined = rows.join(secrets, F.col("__row") == F.col("__key"), "left")
     return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))
