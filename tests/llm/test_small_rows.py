@@ -195,3 +195,13 @@ def test_short_passwords_are_masked(spark):
     assert {r.n: r.text for r in secrets.mask_secrets(docs).collect()} == expected
     without_ids = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert {r.n: r.text for r in secrets.mask_secrets(without_ids).collect()} == expected
+
+
+def test_trimmed_quotes_find_their_message(spark):
+    """The messages are made up for this test."""
+    mails = [
+        (1, "Hi Bob,\nI looked at the plan. The bridge closes\nin May. We need another road."), (2, "Since when?\n> The bridge closes in May."),
+        (3, "Which road?\n> in May. We need another road."), (4, "> Hi Bob,\n> words that nobody wrote\nHello"),
+    ]
+    rows = build_conversations(spark.createDataFrame([("m", *m) for m in mails], "mailbox string, position long, text string")).collect()
+    assert {r.position: r.reply_to for r in rows} == {1: None, 2: 1, 3: 1, 4: None}

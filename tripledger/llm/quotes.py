@@ -1,8 +1,9 @@
 """Conversations rebuilt from quoted replies.
 
 A reply quotes what it answers behind ``>`` marks, one per level. Each run of
-lines of one level is a passage. Passages are normalised and hashed, and the
-hashes joined to the messages that wrote them: the message behind the
+lines of one level is a passage. Passages and their parts, down to lines and
+sentences, are normalised and hashed, and the hashes joined to the messages that
+wrote them: the message behind the
 shallowest, longest passage is the one answered. Following the answers up gives
 the conversation. Messages come out without their quotes.
 
@@ -22,6 +23,10 @@ _RUN = rf"(?m)^({_LEVEL}*+)[^\n]*+(?:\n\1(?!{_LEVEL})[^\n]*+)*+"
 # The line that introduces a quote, in four languages.
 _INTRODUCTION = r"(?m)^[^\n]{0,200}\b(?:wrote|schrieb|a écrit|escribió) ?:[ \t]*(?:\n|$)"
 
+_SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
+# Shorter lines and sentences, such as greetings, tell nothing about the source of a longer quote.
+TELLING_CHARS = 12
+
 
 def passages(text: Column) -> Column:
     """Runs of lines of one quote level, as an array of (level, body)."""
@@ -40,10 +45,15 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
-def _hashes(body: Column) -> Column:
-    """Hashes of a passage and of its paragraphs, with their lengths; case and spacing do not count."""
+def _hashes(body: Column, least_chars: int = 1) -> Column:
+    """Hashes of a passage and its parts, with their lengths; case and spacing do not count.
+
+    Parts are paragraphs, and lines and sentences of at least ``least_chars``.
+    """
     plain = lambda t: F.btrim(F.regexp_replace(F.lower(t), r"\s+", " "))
-    parts = F.array_distinct(F.transform(F.concat(F.array(body), F.split(body, r"\n\s*\n")), plain))
+    paragraphs = F.transform(F.split(body, r"\n\s*\n"), plain)
+    small = F.concat(F.transform(F.split(body, "\n"), plain), F.flatten(F.transform(paragraphs, lambda p: F.split(p, _SENTENCE_END))))
+    parts = F.array_distinct(F.concat(F.array(plain(body)), paragraphs, F.filter(small, lambda t: F.char_length(t) >= least_chars)))
     return F.transform(F.filter(parts, lambda t: t != ""), lambda t: F.struct(F.xxhash64(t).alias("hash"), F.char_length(t).alias("size")))
 
 
@@ -56,7 +66,7 @@ def answered_messages(messages: DataFrame, scope: str, order: str, text: str = "
     written = parsed.select("scope", "order", F.inline(_hashes(F.col("own")))).groupBy("scope", "hash", "size").agg(F.min("order").alias("source"))
     quoted = (
         parsed.select("scope", "order", F.inline(F.filter("passages", lambda p: p.level > 0)))
-        .select("scope", "order", "level", F.inline(_hashes(F.col("body"))))
+        .select("scope", "order", "level", F.inline(_hashes(F.col("body"), TELLING_CHARS)))
     )
     found = quoted.join(written, ["scope", "hash", "size"]).where(F.col("source") < F.col("order"))
     nearest = F.min_by("source", F.struct("level", -F.col("size"), -F.col("source")))
