@@ -205,3 +205,10 @@ def test_trimmed_quotes_find_their_message(spark):
     ]
     rows = build_conversations(spark.createDataFrame([("m", *m) for m in mails], "mailbox string, position long, text string")).collect()
     assert {r.position: r.reply_to for r in rows} == {1: None, 2: 1, 3: 1, 4: None}
+
+
+def test_repeated_texts_link_to_the_latest(spark):
+    """The messages are made up for this test."""
+    mails = [(1, "Thanks"), (2, "Welcome"), (3, "Thanks"), (4, "Sure\n> Thanks"), (5, "Thanks"), *((n, f"No {n}\n> Thanks" if n % 2 else "Thanks") for n in range(6, 200))]
+    rows = build_conversations(spark.createDataFrame([("m", *m) for m in mails], "mailbox string, position long, text string")).collect()
+    assert {r.position: r.reply_to for r in rows if r.reply_to} == {4: 3} | {n: n - 1 for n in range(7, 200, 2)}

@@ -12,7 +12,7 @@ Only DataFrame functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.sources.storage import staged
@@ -57,20 +57,39 @@ def _hashes(body: Column, least_chars: int = 1) -> Column:
     return F.transform(F.filter(parts, lambda t: t != ""), lambda t: F.struct(F.xxhash64(t).alias("hash"), F.char_length(t).alias("size")))
 
 
+def _with_sources(parts: DataFrame) -> DataFrame:
+    """Quoted parts with ``source``, the latest earlier message that wrote the same.
+
+    ``parts`` holds written (level 0) and quoted ones. They are sorted into ranges
+    by passage and order, so that a very frequent passage spreads over several;
+    what its earlier ranges wrote last is carried into the later ones.
+    """
+    passage = ["scope", "hash", "size"]
+    ranged = staged(parts.repartitionByRange(*passage, "order").withColumn("range", F.spark_partition_id()))
+    writer = F.when(F.col("level") == 0, F.col("order"))
+    so_far = Window.partitionBy(*passage, "range").orderBy("order", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*passage).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*passage, "range").agg(F.max(writer).alias("last")).withColumn("carried", F.max("last").over(earlier)).drop("last")
+    quoted = ranged.withColumn("within", F.max(writer).over(so_far)).where("level > 0")
+    found = quoted.join(carried.where("carried is not null"), [*passage, "range"], "left")
+    return found.withColumn("source", F.coalesce("within", "carried")).where("source is not null")
+
+
 def answered_messages(messages: DataFrame, scope: str, order: str, text: str = "text") -> DataFrame:
     """(scope, order, reply_to) for each message that quotes an earlier one of its scope.
 
-    Where several messages wrote a passage, the first counts as its source.
+    Where several messages wrote a passage, the latest before the quote counts as its source.
     """
-    parsed = messages.select(F.col(scope).alias("scope"), F.col(order).alias("order"), passages(F.col(text)).alias("passages"), own_text(F.col(text)).alias("own"))
-    written = parsed.select("scope", "order", F.inline(_hashes(F.col("own")))).groupBy("scope", "hash", "size").agg(F.min("order").alias("source"))
-    quoted = (
-        parsed.select("scope", "order", F.inline(F.filter("passages", lambda p: p.level > 0)))
-        .select("scope", "order", "level", F.inline(_hashes(F.col("body"), TELLING_CHARS)))
+    placed = messages.where(F.col(scope).isNotNull() & F.col(order).isNotNull())
+    parsed = placed.select(F.col(scope).alias("scope"), F.col(order).alias("order"), passages(F.col(text)).alias("passages"), own_text(F.col(text)).alias("own"))
+    written = F.transform(_hashes(F.col("own")), lambda h: F.struct(F.lit(0).alias("level"), h.hash.alias("hash"), h.size.alias("size")))
+    quoted = F.transform(
+        F.filter("passages", lambda p: p.level > 0),
+        lambda p: F.transform(_hashes(p.body, TELLING_CHARS), lambda h: F.struct(p.level.alias("level"), h.hash.alias("hash"), h.size.alias("size"))),
     )
-    found = quoted.join(written, ["scope", "hash", "size"]).where(F.col("source") < F.col("order"))
+    parts = staged(parsed.select("scope", "order", F.inline(F.concat(written, F.flatten(quoted)))))
     nearest = F.min_by("source", F.struct("level", -F.col("size"), -F.col("source")))
-    return found.groupBy("scope", "order").agg(nearest.alias("reply_to"))
+    return _with_sources(parts).groupBy("scope", "order").agg(nearest.alias("reply_to"))
 
 
 def _follow(links: DataFrame) -> DataFrame:
