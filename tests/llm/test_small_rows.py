@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +214,10 @@ def test_repeated_texts_link_to_the_latest(spark):
     mails = [(1, "Thanks"), (2, "Welcome"), (3, "Thanks"), (4, "Sure\n> Thanks"), (5, "Thanks"), *((n, f"No {n}\n> Thanks" if n % 2 else "Thanks") for n in range(6, 200))]
     rows = build_conversations(spark.createDataFrame([("m", *m) for m in mails], "mailbox string, position long, text string")).collect()
     assert {r.position: r.reply_to for r in rows if r.reply_to} == {4: 3} | {n: n - 1 for n in range(7, 200, 2)}
+
+
+def test_rare_words_leave_their_task():
+    words = ["".join(pair) for pair in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=2)] + [f"long{c}{d}" for c in "abcdefghijklmnopqrst" for d in "abcdefghijklmnopqrst"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(words * 2)]})
+    found = {r["word"]: r["n"] for out in quality._frequent_words(iter([batch])) for r in out.to_pylist()}
+    assert found == dict.fromkeys(words, 2)

@@ -121,8 +121,8 @@ def _frequent_words(batches: Iterator[pa.RecordBatch], window: int = 200_000) ->
     """Words of each language with their counts in this task, by lossy counting.
 
     After every ``window`` words all counts fall by one and zeros go, so memory
-    stays bounded and a count is short by at most one in ``window`` words. Only
-    words with at least one use in a thousand leave the task.
+    stays bounded and a count is short by at most one in ``window`` words. All
+    words that are left leave the task, so the ranking rests on the summed counts.
     """
     counts: dict[str, Counter] = {}
     seen: Counter = Counter()
@@ -137,7 +137,7 @@ def _frequent_words(batches: Iterator[pa.RecordBatch], window: int = 200_000) ->
                 seen[lang] += len(part)
                 if seen[lang] // window > before:
                     of_lang = counts[lang] = Counter({w: n - 1 for w, n in of_lang.items() if n > 1})
-    rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items() if n * 1000 >= seen[lang]]
+    rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "word", "n"])
 
