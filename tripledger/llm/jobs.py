@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm import fingerprint as fp
+from tripledger.llm.divergence import source_divergence, term_stripes
 from tripledger.llm.language import identify_language, language_dictionaries
 from tripledger.llm.packing import pack_documents
+from tripledger.llm.phrases import collocations, frequent_phrases
 from tripledger.llm.quality import language_references, quality
 from tripledger.llm.secrets import scan_secrets
 from tripledger.llm.simhash import near_duplicate_groups
 from tripledger.llm.tokens import encode_documents
+from tripledger.llm.top_k import top_k
 from tripledger.llm.toxicity import fit_toxicity, toxicity
 
 
@@ -93,3 +96,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
         fp.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), fp.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most clearly."""
+    return collocations(frequent_phrases(documents(spark, data_dir)))
+
+
+def source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the vocabularies of a language's sources, and 50 telling terms of each source."""
+    return source_divergence(term_stripes(documents(spark, data_dir)))
