@@ -32,6 +32,9 @@ MAX_WORDS = 5
 # The table of frequent pairs has 16 bits for each of them, up to 2**27 bits (16 MB) in all.
 MAX_TABLE_BITS = 27
 
+# Texts that a task takes apart at a time.
+PART_BYTES = 4 << 20
+
 _COUNTS = "lang string, n_words int, phrase string, count long"
 
 
@@ -70,7 +73,7 @@ def _phrase_rows(words: Words, names: pa.Array, langs: np.ndarray, at: np.ndarra
 def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array, np.ndarray, np.ndarray]]:
     """Words, language names, each text's language, and which words have a neighbour to the right in their piece."""
     for batch in batches:
-        for part in in_parts(batch, 1):
+        for part in in_parts(batch, 1, PART_BYTES):
             lang = part.column(0).dictionary_encode()
             words = find_words(part.column(1), KINDS)
             beside = (words.rows[1:] == words.rows[:-1]) & (words.pieces[1:] == words.pieces[:-1])
