@@ -29,6 +29,8 @@ UNIT = 1_000_000_000
 SMOOTHING = 5
 SPILL_STRIPES = 400_000
 SPILL_ROWS = 20_000
+# Parts that the terms of a language are dealt over, each with a copy of the language's sources.
+PARTS = 64
 
 _STRIPE = "lang string, term string, n_docs long, sources array<string>, counts array<long>"
 _STRIPE_ARROW = pa.schema(
@@ -195,10 +197,11 @@ def source_divergence(stripes: DataFrame, top: int = 50) -> DataFrame:
     languages = (
         totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("s"))
         .join(stripes.groupBy("lang").agg(F.count_if(F.col("term") != "").alias("n_terms")), "lang")
-        .select("lang", F.col("s.source").alias("names"), F.col("s.total").alias("totals"), "n_terms")
+        .select("lang", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("dealt"), F.col("s.source").alias("names"), F.col("s.total").alias("totals"), "n_terms")
     )
     found = staged(
-        stripes.join(languages, "lang").select("lang", "term", "sources", "counts", "names", "totals", "n_terms")
+        stripes.withColumn("dealt", F.pmod(F.hash("term"), F.lit(PARTS))).join(languages, ["lang", "dealt"])
+        .select("lang", "term", "sources", "counts", "names", "totals", "n_terms")
         .mapInArrow(_diverge(top), "lang string, source string, part string, item string, value long")
     )
     pairs = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
