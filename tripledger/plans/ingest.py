@@ -84,8 +84,9 @@ def choose_archives(archives: DataFrame, paths: DataFrame, open_files: OpenFiles
 def decode_and_stage(
     archives: DataFrame, paths: DataFrame, work: str, name: str = "decoded", open_files: OpenFiles | None = None
 ) -> DataFrame:
-    """Decode only the archives listed in ``paths``, one per task, and stage the result."""
-    return stage(arc.decode_archives(choose_archives(archives, paths, open_files)), f"{work}/{name}")
+    """Decode only the archives listed in ``paths`` and stage the result."""
+    chosen = choose_archives(archives, paths, open_files)
+    return stage(arc.decode_archives(chosen, spread=open_files is None), f"{work}/{name}")
 
 
 def bulk_rows(decoded: DataFrame, named: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ that runs Python on executors: ``mapInArrow`` hands each task a few archives,
 and each is unpacked and decoded there with the standard ``zipfile`` and
 ``csv`` modules. The output is plain rows (one per CSV record) that all later
 steps process with native Spark expressions.
+
+A large archive would keep one task busy for long. Such a file is only unpacked
+by one task, which cuts it into parts of whole records; many tasks then read
+the parts.
 """
 
 from __future__ import annotations
@@ -19,18 +23,21 @@ import io
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as pacsv
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger.functions import base_name
 from tripledger.schema import DEFAULT_DATASET
+from tripledger.sources.csv_parts import OpenQuote, record_parts
+from tripledger.sources.storage import staged
 
 ARCHIVE_FILE_SCHEMA = T.StructType(
     [
@@ -129,14 +136,21 @@ def filter_archive_names(scan: DataFrame, dataset: str = DEFAULT_DATASET) -> Dat
 # --- decoding ---------------------------------------------------------------
 
 
+# Python's csv module refuses cells over 131,072 characters unless told otherwise.
+_LONGEST_CELL = 2**31 - 1
+
+_READ_ERRORS = (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError)
+
+
 class _Unreadable(Exception):
     pass
 
 
-def _records(zf: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
-    """RFC 4180 records of a member, streamed; blank lines are not records."""
-    with zf.open(member) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+def _records(file: BinaryIO) -> Iterator[list[str]]:
+    """RFC 4180 records of a file, streamed; blank lines are not records."""
+    csv.field_size_limit(_LONGEST_CELL)
+    with file:
+        text = io.TextIOWrapper(file, encoding="utf-8-sig", newline="")
         for record in csv.reader(text, strict=True):
             if record:
                 yield record
@@ -151,7 +165,7 @@ def _check_member(zf: zipfile.ZipFile, member: str) -> list[str]:
     not at all, without holding its rows in memory.
     """
     try:
-        it = _records(zf, member)
+        it = _records(zf.open(member))
         header = next(it, None)
         if header is None:
             raise _Unreadable("empty member")
@@ -160,7 +174,7 @@ def _check_member(zf: zipfile.ZipFile, member: str) -> list[str]:
             if len(record) > width:
                 raise _Unreadable("record wider than header")
         return header
-    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError) as exc:
+    except _READ_ERRORS as exc:
         raise _Unreadable(str(exc)) from exc
 
 
@@ -223,8 +237,7 @@ class _MarkedFile(io.RawIOBase):
         return 0
 
 
-def _arrow_reader(zf: zipfile.ZipFile, member: str, width: int, block_size: int, marked: bool = False):
-    file = zf.open(member)
+def _arrow_reader(file: BinaryIO, width: int, block_size: int, marked: bool = False):
     names = [f"c{i}" for i in range(width)]
     return pacsv.open_csv(
         io.BufferedReader(_MarkedFile(file, width)) if marked else file,
@@ -257,7 +270,7 @@ def _arrow_accepts(zf: zipfile.ZipFile, member: str, header: list[str], block_si
     """
     try:
         first = last = None
-        for batch in _arrow_reader(zf, member, len(header), block_size, marked=True):
+        for batch in _arrow_reader(zf.open(member), len(header), block_size, marked=True):
             if batch.num_rows:
                 first, last = first or batch.slice(0, 1), batch.slice(batch.num_rows - 1)
     except (pa.ArrowException, OSError, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError, ValueError):
@@ -269,7 +282,7 @@ def _arrow_accepts(zf: zipfile.ZipFile, member: str, header: list[str], block_si
 def _arrow_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, block_size: int) -> Iterator[pa.RecordBatch]:
     """Record batches from Arrow's CSV reader, the header record left out."""
     row_no = -1
-    for batch in _arrow_reader(zf, member, width, block_size):
+    for batch in _arrow_reader(zf.open(member), width, block_size):
         if row_no < 0 and batch.num_rows:
             batch = batch.slice(1)
             row_no = 0
@@ -292,11 +305,22 @@ def _arrow_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, block_s
 
 def _first_record(zf: zipfile.ZipFile, member: str) -> list[str] | None:
     try:
-        return next(_records(zf, member), None)
-    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError):
+        return next(_records(zf.open(member)), None)
+    except _READ_ERRORS:
         return None
 
 
+def _open_first_csv(content: bytes) -> tuple[zipfile.ZipFile | None, str | None, str | None]:
+    """The opened archive with the name of its first CSV member, or an error code."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        names = [info.filename for info in zf.infolist()]
+    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+        return None, None, READ_ERROR
+    member = next((n for n in names if n.endswith(".csv")), None)
+    return zf, member, None if member else NO_CSV
+
+
 def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000, block_size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Header row, then record rows in Arrow batches, of one archive's first CSV member.
 
@@ -306,15 +330,9 @@ def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000, block_si
     module, which also pads short records with nulls. Either way the whole
     file is checked before any row is emitted.
     """
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        names = [info.filename for info in zf.infolist()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-        yield _header_batch(path, None, None, READ_ERROR)
-        return
-    member = next((n for n in names if n.endswith(".csv")), None)
-    if member is None:
-        yield _header_batch(path, None, None, NO_CSV)
+    zf, member, error = _open_first_csv(content)
+    if error:
+        yield _header_batch(path, None, None, error)
         return
     header = _first_record(zf, member)
     if header is not None and _arrow_accepts(zf, member, header, block_size):
@@ -330,17 +348,18 @@ def decode_archive(path: str, content: bytes, chunk_rows: int = 50_000, block_si
     yield from _python_rows(zf, member, path, len(header), chunk_rows)
 
 
+def _padded(record: list[str], width: int) -> list[str | None]:
+    return [c if c != "" else None for c in record] + [None] * (width - len(record))
+
+
 def _python_rows(zf: zipfile.ZipFile, member: str, path: str, width: int, chunk_rows: int) -> Iterator[pa.RecordBatch]:
     row_nos: list[int] = []
     cells: list[list[str | None]] = []
-    records = _records(zf, member)
+    records = _records(zf.open(member))
     next(records)
     for row_no, record in enumerate(records):
-        row = [c if c != "" else None for c in record]
-        if len(row) < width:
-            row += [None] * (width - len(row))
         row_nos.append(row_no)
-        cells.append(row)
+        cells.append(_padded(record, width))
         if len(row_nos) >= chunk_rows:
             yield _rows_batch(path, row_nos, cells)
             row_nos, cells = [], []
@@ -364,19 +383,140 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield next(decode_archive(path, contents[i].as_py() or b""))
 
 
-def decode_archives(archives: DataFrame, headers_only: bool = False) -> DataFrame:
+# Archives over this size, packed, are read in parts of PART_BYTES, unpacked.
+SPLIT_ABOVE = 64 << 20
+PART_BYTES = 32 << 20
+
+_PART_SCHEMA = "path string, part int, member string, header array<string>, error string, content binary"
+_PART_ARROW = pa.schema(
+    [("path", pa.string()), ("part", pa.int32()), ("member", pa.string()), ("header", _STRING_LIST), ("error", pa.string()), ("content", pa.binary())]
+)
+# Part number of the row that describes a whole archive.
+_WHOLE = -1
+
+
+def _unpack_parts(part_bytes: int) -> Callable:
+    """Unpacks archives into parts; a row without content describes the archive or reports that it can't be used."""
+
+    def one(path: str, content: bytes) -> Iterator[tuple]:
+        zf, member, error = _open_first_csv(content)
+        header = None if error else _first_record(zf, member)
+        yield _WHOLE, member, header, error or (None if header else READ_ERROR), None
+        if header is None:
+            return
+        try:
+            for part, text in enumerate(record_parts(zf.open(member), part_bytes)):
+                yield part, None, header, None, text
+        except (OpenQuote, *_READ_ERRORS):
+            yield _WHOLE, None, None, READ_ERROR, None
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                for row in one(path.as_py(), content.as_py() or b""):
+                    yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((path.as_py(), *row), _PART_ARROW)], schema=_PART_ARROW)
+
+    return unpack
+
+
+def _part_cells(text: bytes, header: list[str], first: bool) -> list[pa.Array]:
+    """Cells of a part's records, without the header record of the first part."""
+    width = len(header)
+    try:
+        batches = [b for b in _arrow_reader(io.BytesIO(text), width, PART_BYTES) if b.num_rows]
+        if first and [c[0].as_py() or "" for c in batches[0].columns] == header:
+            batches[0] = batches[0].slice(1)
+            first = False
+        if not first:
+            return [_as_cells(b) for b in batches if b.num_rows]
+    except pa.ArrowException:
+        pass  # short records and worse are for Python's reader
+    records = list(_records(io.BytesIO(text)))[1 if first else 0 :]
+    if any(len(r) > width for r in records):
+        raise _Unreadable("record wider than header")
+    return [pa.array([_padded(r, width) for r in records], _STRING_LIST)]
+
+
+_READ_PART_SCHEMA = "path string, part int, member string, header array<string>, error string, n_rows long, row long, cells array<string>"
+
+
+def _read_parts(headers_only: bool) -> Callable:
+    """Reads each part: one row that counts its records or reports an error, then the records."""
+    names = ["path", "part", "member", "header", "error", "n_rows", "row", "cells"]
+    types = [pa.string(), pa.int32(), pa.string(), _STRING_LIST, pa.string(), pa.int64(), pa.int64(), _STRING_LIST]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                path, part, member, header, error, text = (c[row].as_py() for c in batch.columns)
+                cells: list[pa.Array] = []
+                if text is not None:
+                    try:
+                        cells = _part_cells(text, header, part == 0)
+                    except (_Unreadable, *_READ_ERRORS):
+                        error = READ_ERROR
+                about = (path, part, member, header if text is None else None, error, sum(map(len, cells)), None, None)
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(about, types)], names=names)
+                at = 0
+                for some in [] if headers_only else cells:
+                    n = len(some)
+                    blank = [pa.nulls(n, t) for t in types[2:6]]
+                    yield pa.RecordBatch.from_arrays([pa.array([path] * n), pa.array([part] * n, types[1]), *blank, pa.array(np.arange(at, at + n)), some], names=names)
+                    at += n
+
+    return read
+
+
+def _decode_in_parts(archives: DataFrame, headers_only: bool, part_bytes: int) -> DataFrame:
+    """What ``decode_archives`` gives, with the parts of each file read by many tasks.
+
+    Parts know neither how many records came before nor whether the others are
+    readable. Their one-row summaries tell both, once all parts are read.
+    """
+    parts = archives.mapInArrow(_unpack_parts(part_bytes), _PART_SCHEMA).repartition("path", "part")
+    read = staged(parts.mapInArrow(_read_parts(headers_only), _READ_PART_SCHEMA))
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    files = read.where("row is null").select(
+        "path", "part", "member", "header",
+        F.max("error").over(Window.partitionBy("path")).alias("error"),
+        F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("start"),
+    )
+    about = files.where((F.col("part") == _WHOLE) & (F.col("member").isNotNull() | F.col("error").isNotNull()))
+    about = about.groupBy("path").agg(F.max("member").alias("member"), F.max("header").alias("header"), F.max("error").alias("error"))
+    rows = read.where("row is not null").join(files.where("error is null and part >= 0").select("path", "part", "start"), ["path", "part"])
+    none = lambda kind: F.lit(None).cast(kind)
+    return about.select(
+        "path", "member", F.when(F.col("error").isNull(), F.col("header")).alias("header"), "error", none("long").alias("row_no"), none("array<string>").alias("cells")
+    ).unionByName(
+        rows.select("path", none("string").alias("member"), none("array<string>").alias("header"), none("string").alias("error"), (F.col("start") + F.col("row")).alias("row_no"), "cells")
+    )
+
+
+def decode_archives(
+    archives: DataFrame, headers_only: bool = False, spread: bool = True, split_above: int = SPLIT_ABOVE, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Decode archives into header rows and record rows (see ``DECODED_SCHEMA``).
 
     With ``headers_only`` every file is still checked whole, but no record
     leaves its task.
 
-    A ZIP cannot be split, and one table file may hold many archives, so the
-    archives are first dealt round-robin over as many partitions as there are
-    archives and then unpacked in Arrow batches with ``mapInArrow``.
+    One table file may hold many archives, so the archives are first dealt
+    round-robin over as many partitions as there are archives. Files of a
+    landing folder need no such step: with ``spread`` off, each is unpacked by
+    the task that reads it, and Spark deals files to tasks by their sizes.
+
+    Archives over ``split_above`` bytes are read in parts by many tasks.
     """
-    n = max(archives.select("path").count(), 1)
-    spread = archives.select("path", "content").repartition(n)
-    return spread.mapInArrow(_header_batches if headers_only else _decode_batches, DECODED_SCHEMA)
+    large = F.coalesce(F.col("length") > split_above, F.lit(False))
+    n, n_large = archives.agg(F.count("*"), F.count_if(large)).first()
+    deal = lambda df, n: df.select("path", "content").repartition(n) if spread else df.select("path", "content")
+    decode = _header_batches if headers_only else _decode_batches
+    if not n_large:
+        return deal(archives, max(n, 1)).mapInArrow(decode, DECODED_SCHEMA)
+    in_parts = _decode_in_parts(deal(archives.where(large), n_large), headers_only, part_bytes)
+    if n == n_large:
+        return in_parts
+    return deal(archives.where(~large), n - n_large).mapInArrow(decode, DECODED_SCHEMA).unionByName(in_parts)
 
 
 def zip_first_csv(decoded: DataFrame) -> DataFrame:

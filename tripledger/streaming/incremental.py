@@ -149,7 +149,7 @@ def load_batch(
     loaded = held_months(spark, table, base).join(unfinished, PARTITION_COLUMNS, "left_anti")
     loaded = stage(loaded, f"{bwork}/months_before")
     zips = batch.where(F.col("path").endswith(".zip"))
-    decoded = stage(arc.decode_archives(zips.select("path", "content")), f"{bwork}/decoded")
+    decoded = stage(arc.decode_archives(zips), f"{bwork}/decoded")
     plan = plan_batch(decoded, loaded, bwork)
 
     # A complete journal stays: it names the months that may be half written.
