@@ -12,6 +12,8 @@ Run one from the command line with ``python -m tripledger JOB DATA_DIR``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from tripledger.sources import archives as arc
 from tripledger.sources import listings as lst
 from tripledger.sources.storage import new_scratch_dir
 from tripledger.sources.trips import create_trips_table as create_table
-from tripledger.sources.trips import loaded_months, with_months_replaced, write_months
+from tripledger.sources.trips import loaded_months, trips_between, with_months_replaced, write_months
 from tripledger.sources.trips import month_exists as month_exists_probe
 from tripledger.sources.trips import trips_scan as read_trips
 from tripledger.streaming import incremental
@@ -534,6 +536,25 @@ def layout_trips(spark: SparkSession, data_dir: str, table: str | None = None) -
     return read_trips(spark, path)
 
 
+def trips_by_end_time(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = dt.datetime(2024, 7, 1),
+    end: dt.datetime = dt.datetime(2024, 7, 8),
+    rider_type: str = "casual",
+    table: str | None = None,
+) -> DataFrame:
+    """Trips of one rider type that ended in a span of time, as when tracing an incident.
+
+    ``table`` is one that ``layout_trips`` wrote, so that most files are
+    skipped; without it, the folder's trips are laid out first.
+    """
+    if table is None:
+        table = f"{new_scratch_dir(spark)}/trips"
+        ingest.write_laid_out(_trips(spark, data_dir), table)
+    return trips_between(spark, table, "ended_at", start, end).where(F.col("member_casual") == rider_type)
+
+
 def harmonise_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The trips table rewritten under one rule for months and rider types, each row once."""
     work = new_scratch_dir(spark)

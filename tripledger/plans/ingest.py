@@ -32,7 +32,7 @@ from tripledger.functions import normalise_rider_type
 from tripledger.operators.conform import BULK, conform_rows, has_both_times, header_targets
 from tripledger.schema import DEFAULT_DATASET, PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
-from tripledger.sources.storage import swap_in
+from tripledger.sources.catalogue import folder_of, next_folder, put_in_place
 from tripledger.sources.trips import (
     conform_to_trips,
     create_trips_table,
@@ -40,6 +40,7 @@ from tripledger.sources.trips import (
     loaded_months,
     months_predicate,
     read_months,
+    stored_form,
     trips_scan,
     write_months,
 )
@@ -258,16 +259,15 @@ def full_rebuild(
     work: str,
     dataset: str = DEFAULT_DATASET,
 ) -> LoadResult:
-    """Rebuild the table from the archives alone, swapping it in when complete.
+    """Rebuild the table, a path or a catalogue name, from the archives alone.
 
-    The new table is bulk-loaded into its own folder; only after that load
-    and its report are written is the old folder renamed aside and the new
-    one renamed into place.
+    The new version is bulk-loaded into its own folder; it takes the old one's
+    place only after that load and its report are written.
     """
-    fresh = f"{work}/rebuilt_trips"
+    fresh = next_folder(spark, table, work)
     result = ingest_bulk(spark, archives, fresh, f"{work}/rebuild", dataset)
-    swap_in(spark, fresh, table, f"{work}/replaced_trips")
-    return LoadResult(trips_scan(spark, table), result.report, result.rows_added)
+    put_in_place(spark, fresh, table, work)
+    return LoadResult(trips_scan(spark, folder_of(spark, table)), result.report, result.rows_added)
 
 
 def append_trips(
@@ -292,7 +292,7 @@ def append_trips(
     write_ok = True
     try:
         (
-            conform_to_trips(rows.select(*TRIPS_COLUMNS))
+            stored_form(rows)
             .write.mode("append")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(table)
@@ -341,34 +341,39 @@ ROWS_PER_RANGE = 4_000_000
 
 
 def write_laid_out(trips: DataFrame, path: str, rows_per_range: int = ROWS_PER_RANGE) -> None:
-    """Write trips as a new table partitioned by month and ordered by start time.
+    """Write trips as a new table in which filters on time and rider type skip files.
 
-    Range partitioning on (year, month, started_at) spreads even a month
-    holding a third of all rows over many tasks, and gives every file a
-    narrow, non-overlapping ``started_at`` range, so time filters skip
-    files by their statistics. The number of ranges follows the row count
-    (a Parquet count reads only file footers).
+    The table is partitioned by month. Ranges of (rider type, month, start time)
+    spread even a month holding a third of all rows over many tasks, and give
+    every file one rider type and a narrow span of start times, in which it is
+    ordered. End times follow start times but for trips of over a day, which
+    would stretch the span of every file; these go to files of their own.
+
+    The number of ranges follows the row count (a Parquet count reads only
+    file footers).
     """
     ranges = max(1, -(-trips.count() // rows_per_range))
+    long_trip = F.expr("ended_at - started_at > interval 1 day")
     (
-        trips
-        .repartitionByRange(ranges, "year", "month", "started_at")
+        stored_form(trips)
+        .repartitionByRange(ranges, "member_casual", "year", "month", long_trip, "started_at")
         .sortWithinPartitions("year", "month", "started_at")
         .write.partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
 
 
-def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Rewrite the table by month and start time (see ``write_laid_out``).
+def _rewrite(spark: SparkSession, trips: DataFrame, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Write ``trips`` laid out and put them in the place of ``table``, a path or a catalogue name."""
+    fresh = next_folder(spark, table, work)
+    write_laid_out(trips, fresh, rows_per_range)
+    put_in_place(spark, fresh, table, work)
+    return trips_scan(spark, folder_of(spark, table))
 
-    The rewrite goes to a new folder that is swapped in once complete; the bag
-    of rows is unchanged.
-    """
-    fresh = f"{work}/laid_out_trips"
-    write_laid_out(trips_scan(spark, table), fresh, rows_per_range)
-    swap_in(spark, fresh, table, f"{work}/previous_layout")
-    return trips_scan(spark, table)
+
+def layout_trips(spark: SparkSession, table: str, work: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Rewrite the table so that filters skip files (see ``write_laid_out``); the bag of rows is unchanged."""
+    return _rewrite(spark, trips_scan(spark, folder_of(spark, table)), table, work, rows_per_range)
 
 
 def reload_preview(
@@ -413,11 +418,9 @@ def harmonised(trips: DataFrame) -> DataFrame:
 
 
 def harmonise_trips(spark: SparkSession, table: str, work: str) -> DataFrame:
-    """Replace the table by its harmonised rows once these are written whole."""
-    fresh = f"{work}/harmonised_trips"
-    write_laid_out(stage(harmonised(trips_scan(spark, table)), f"{work}/harmonised_rows"), fresh)
-    swap_in(spark, fresh, table, f"{work}/unharmonised_trips")
-    return trips_scan(spark, table)
+    """Replace the table, a path or a catalogue name, by its harmonised rows once these are written whole."""
+    rows = stage(harmonised(trips_scan(spark, folder_of(spark, table))), f"{work}/harmonised_rows")
+    return _rewrite(spark, rows, table, work)
 
 
 def load_landing_folder(spark: SparkSession, landing: str, table: str, work: str, dataset: str = DEFAULT_DATASET) -> LoadResult:

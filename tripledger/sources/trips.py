@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tripledger.functions import duration_micros
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
 from tripledger.sources.storage import path_exists
 
@@ -34,6 +38,36 @@ def conform_to_trips(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIPS_SCHEMA.fields])
 
 
+# Stored beside the trips columns: both times as microseconds since 1970 by the
+# wall clock. Spark compares whole numbers with the smallest and largest values
+# that Parquet keeps of each file, row group and page, and skips what can't
+# match; for timestamps without a zone it does not.
+TIME_KEYS = {"started_at": "started_us", "ended_at": "ended_us"}
+
+
+def _time_key(time: Column) -> Column:
+    return duration_micros(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def stored_form(rows: DataFrame) -> DataFrame:
+    """Trips rows as files hold them: the 15 columns and the time keys."""
+    return conform_to_trips(rows).withColumns({key: _time_key(F.col(column)) for column, key in TIME_KEYS.items()})
+
+
+def trips_between(spark: SparkSession, path: str, column: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Trips whose ``started_at`` or ``ended_at`` lies from ``start`` up to, but not including, ``end``.
+
+    Reads only what can hold such a trip. Files written without time keys are
+    read whole. Filters on other columns can be added to the result.
+    """
+    key = TIME_KEYS[column]
+    low, high = (_time_key(F.lit(str(t)).cast("timestamp_ntz")) for t in (start, end))
+    stored = spark.read.schema(T.StructType([*TRIPS_SCHEMA.fields, T.StructField(key, T.LongType())])).parquet(path)
+    possible = F.col(key).isNull() | ((F.col(key) >= low) & (F.col(key) < high))
+    exact = (F.col(column) >= F.lit(str(start)).cast("timestamp_ntz")) & (F.col(column) < F.lit(str(end)).cast("timestamp_ntz"))
+    return stored.where(possible & exact).select(*TRIPS_COLUMNS)
+
+
 def create_trips_table(spark: SparkSession, path: str) -> DataFrame:
     """Create the empty table, partitioned by year and month, if it is absent.
 
@@ -78,11 +112,11 @@ def write_months(rows: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite makes a retried or replayed write of a month
     land the same rows once: the month folder is swapped whole at commit.
-    Rows are sorted by start time within each task so each file's min/max
-    statistics on ``started_at`` are tight for range filters.
+    Rows are sorted by start time within each task so that the statistics on
+    both times are tight for range filters.
     """
     (
-        conform_to_trips(rows)
+        stored_form(rows)
         .sortWithinPartitions(*PARTITION_COLUMNS, "started_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
