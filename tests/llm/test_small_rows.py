@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+import string
+import uuid
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tripledger.llm import quality, secrets, simhash
@@ -221,3 +226,43 @@ def test_rare_words_leave_their_task():
     batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(words * 2)]})
     found = {r["word"]: r["n"] for out in quality._frequent_words(iter([batch])) for r in out.to_pylist()}
     assert found == dict.fromkeys(words, 2)
+
+
+def test_forest_expression_equals_the_forest(spark):
+    examples = secrets.made_examples(spark, ["the", "and"])
+    forest = secrets.train_forest(examples, examples.limit(50))
+    rows = examples.withColumn("own", secrets.forest_score(forest, F.array(*secrets.FEATURES)))
+    judged = forest.transform(VectorAssembler(inputCols=secrets.FEATURES, outputCol="features").transform(rows))
+    assert judged.where(F.abs(vector_to_array("probability")[1] - F.col("own")) > 1e-9).count() == 0
+    assert judged.where("own > 0.5").count() > 100
+
+
+def test_harmless_ids_are_no_secrets(spark):
+    """Ids, links, file names, revisions and embedded data, all drawn at random for this test."""
+    r = random.Random(77)
+    drawn = lambda alphabet, n: "".join(r.choices(alphabet, k=n))
+    mixed, hexadecimal = string.ascii_letters + string.digits, "0123456789abcdef"
+    kinds = [
+        lambda: f"The request {uuid.UUID(int=r.getrandbits(128))} timed out after two tries.",
+        lambda: f"Watch it at https://www.tube.example/embed/{drawn(mixed + '-_', 11)} tonight.",
+        lambda: f'<img alt="map" src="data:image/png;base64,{drawn(mixed + "+/", 120)}=="/>',
+        lambda: f"The photo is https://pics.example.com/{drawn(mixed, 24)}.jpg by the author.",
+        lambda: f"See https://code.example.org/team/tool/commit/{drawn(hexadecimal, 40)} for the change.",
+    ]
+    texts = [kind() for kind in kinds for _ in range(60)]
+    found = secrets.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    flagged = Counter(row.doc_id // 60 for row in found.where("is_secret").select("doc_id").distinct().collect())
+    assert all(flagged[k] <= 3 for k in range(len(kinds))), flagged
+
+
+def test_masking_many_secrets_and_marked_texts(spark):
+    """Invented passwords: thousands in one text, some mentioned again, and texts with private-use characters."""
+    r = random.Random(5)
+    keys = ["".join(r.choices("abcdefghijkmnpqrstuvwxyz23456789", k=32)) for _ in range(3000)]
+    text = "\n".join(f'token = "{k}"' for k in keys)
+    rows = [(1, text), (2, f'{text} and {keys[7]} again'), (3, f'\ue000 token = "{keys[0]}" \ue000'), (4, None), (5, "\ue000")]
+    masked = {row.doc_id: row.text for row in secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[1].count(secrets.MASK) > 2950
+    assert masked[2].endswith(f"and {secrets.MASK} again") or keys[7] in masked[1]
+    assert masked[3] == f'\ue000 token = "{secrets.MASK}" \ue000'
+    assert masked[4] is None and masked[5] == "\ue000"

@@ -71,3 +71,21 @@ def made_findings(per_kind: int = 400, seed: int = 1) -> list[dict]:
             before, after = r.choice(contexts)
             made.append({"before": before, "candidate": make(r), "after": after, "label": label})
     return made
+
+
+def harmless_texts(per_kind: int = 200, seed: int = 2) -> list[str]:
+    """Sentences with ids, links, file names, revisions and embedded data, none of which is a secret."""
+    r = random.Random(seed)
+    drawn = lambda alphabet, n: "".join(r.choices(alphabet, k=n))
+    letters, hexadecimal = string.ascii_letters + string.digits, ALPHABETS[0]
+    word = lambda: r.choice(WORDS)
+    site = lambda: f"https://{r.choice(['www.', '', 'cdn.', 'img.', 'static.'])}{word()}{r.choice(['.com', '.org', '.example', '.net/v2'])}"
+    uuid = lambda: "-".join(drawn(hexadecimal, n) for n in (8, 4, 4, 4, 12))
+    kinds = [
+        lambda: f"{r.choice(['request', 'Request id:', 'trace', 'order', 'session id', 'uuid =', 'id:', 'device', 'for'])} {uuid()}{r.choice(['', '.', ' failed', ', retrying'])}",
+        lambda: f"{r.choice(['watch', 'see', 'from', 'at'])} {site()}/{r.choice(['watch?v=', 'embed/', 'v/', 'video/', 'p/', 'item?id=', 'd/'])}{drawn(letters + '_-', r.choice([11, 11, 16, 22, 33]))}{r.choice(['', ' now', '&t=42s', '/view'])}",
+        lambda: f"{r.choice(['<img src=', 'background: url(', '![logo](', 'icon '])}data:image/{r.choice(['png', 'gif', 'jpeg', 'svg+xml'])};base64,{drawn(letters + '+/', r.choice([40, 80, 200, 600]))}{r.choice(['', '=', '=='])}{r.choice([')', ' ', '>'])}",
+        lambda: f"{r.choice(['photo', 'src=', 'image at', ''])} {site()}/{r.choice(['images/', 'media/', 'uploads/2021/', ''])}{drawn(r.choice([letters, hexadecimal]), r.choice([16, 20, 24, 32, 40]))}{r.choice(['', '_large', '-1024x768'])}.{r.choice(['jpg', 'png', 'webp', 'gif', 'pdf'])}",
+        lambda: f"{r.choice(['fixed in', 'see', 'patch', ''])} {site()}/{word()}/{word()}/{r.choice(['commit', 'blob', 'tree', 'raw', 'commits'])}/{drawn(hexadecimal, 40)}{r.choice(['', '/src/' + word() + '.py', '.', '#L10'])}",
+    ]
+    return [make() for make in kinds for _ in range(per_kind)]

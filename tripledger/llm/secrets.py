@@ -15,21 +15,23 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.secret_examples import made_findings
+from tripledger.llm.secret_examples import harmless_texts, made_findings
 from tripledger.sources.storage import staged
 
-CONTEXT_CHARS = 40
+CONTEXT_CHARS = 60
 DICTIONARY_WORDS = 100
+# The forest learns from the findings of so many texts at most, chosen by hash, and from so many findings of each label.
+TRAINING_TEXTS = 100_000
 FINDINGS_PER_CLASS = 4000
 MASK = "<secret>"
+# Stands around candidates while a text is in pieces.
+_MARK = "\ue000"
 
 # Words that announce a credential.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth(?!ors?\b)|credential)"
@@ -52,26 +54,51 @@ ASSIGNED = r"[=:]\s*[\"'`]?$"
 # Prefixes of credentials that providers issue in a fixed format.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 
-FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "readable", "in_path", "credential_word", "checksum_word", "assigned", "quoted"]
+# An identifier as records and requests carry it.
+UUID = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+# A URL or embedded data that the string continues.
+IN_URL = r"(://|www\.)[^\s\"'<>]*$"
+IN_DATA = r"(?i)(base64,|data:[\w/+;=-]*,)$"
+FILE_ENDING = r"^\.[A-Za-z][A-Za-z0-9]{1,4}\b"
+
+FEATURES = [
+    "length", "transitions", "digits", "capitals", "coverage", "readable", "in_path", "credential_word", "checksum_word", "assigned", "quoted",
+    "uuid", "in_url", "in_data", "file_ending",
+]
+
 
+def _in_pieces(text: Column) -> Column:
+    """The text cut around its candidates, which are every second piece."""
+    # Texts that hold the mark themselves are searched twice instead.
+    found, around = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE)
+    woven = F.flatten(F.zip_with(around, found, lambda a, f: F.array(a, f)))
+    return F.when(text.contains(_MARK), F.slice(woven, 1, F.size(woven) - 1)).otherwise(F.split(F.regexp_replace(text, CANDIDATE, f"{_MARK}$0{_MARK}"), _MARK))
 
-def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, position, candidate, before, after) for every candidate of every whole text."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(
-        F.col(key).alias("key"), F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(whole, CANDIDATE).alias("around")
-    ).where(F.size("found") > 0)
-    around = F.col("around")
+
+def _described(pieces: Column, known_words: list[str]) -> Column:
+    """An array with each candidate and what its features are worked out from."""
     # The text before a candidate reaches over the candidate in front of it.
     last = lambda part: F.coalesce(F.right(part, F.lit(CONTEXT_CHARS)), F.lit(""))
-    before = lambda i: last(F.concat(last(F.get(around, i - 1)), last(F.get("found", i - 1)), last(around[i])))
-    each = F.transform(
-        "found",
-        lambda c, i: F.struct(
-            i.alias("position"), c.alias("candidate"), before(i).alias("before"), F.left(around[i + 1], F.lit(CONTEXT_CHARS)).alias("after")
-        ),
-    )
-    return found.select("key", F.inline(each))
+    before = lambda i: last(F.concat(last(F.get(pieces, i - 3)), last(F.get(pieces, i - 2)), last(pieces[i - 1])))
+    words = "|".join(sorted(known_words, key=lambda w: (-len(w), w)))
+    places = F.when(F.size(pieces) > 1, F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2))).otherwise(F.array().cast("array<int>"))
+    cut = F.transform(places, lambda i: F.struct(pieces[i].alias("candidate"), before(i).alias("before"), F.left(F.get(pieces, i + 1), F.lit(CONTEXT_CHARS)).alias("after")))
+    return F.transform(cut, lambda f: F.struct(
+        f["candidate"].alias("candidate"), f["before"].alias("before"), f["after"].alias("after"),
+        F.char_length(f["candidate"]).alias("size"), _classes(f["candidate"]).alias("kinds"),
+        (F.regexp_replace(F.lower(f["candidate"]), words, "") if words else f["candidate"]).alias("uncovered"),
+    ))
+
+
+def findings(docs: DataFrame, known_words: list[str], text: str = "text", column: str = "__found") -> DataFrame:
+    """``docs`` with an array of the candidates of each whole text and their FEATURES.
+
+    Unfold the array with an ``_outer`` function: for the others Spark first
+    filters out empty arrays, and works the text's pieces out anew for each candidate.
+    """
+    pieces = docs.withColumn("__pieces", _in_pieces(F.coalesce(F.col(text), F.lit(""))))
+    described = pieces.withColumn(column, _described(F.col("__pieces"), known_words))
+    return described.withColumn(column, F.transform(column, _with_features))
 
 
 def dictionary(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
@@ -85,27 +112,27 @@ def _classes(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[^A-Za-z0-9]", "-"), "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0")
 
 
-def with_features(found: DataFrame, known_words: list[str]) -> DataFrame:
-    """Candidates with the numbers the forest judges by."""
-    c, before, after = F.col("candidate"), F.col("before"), F.col("after")
-    size = F.char_length(c)
-    kinds = _classes(c)
-    uncovered = F.regexp_replace(F.lower(c), "|".join(sorted(known_words, key=lambda w: (-len(w), w))), "") if known_words else c
-    number = lambda x: F.coalesce(x.cast("double"), F.lit(0.0))
-    return found.select(
-        *(name for name in found.columns if name not in ("before", "after")),
-        number(size).alias("length"),
-        number((F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / size).alias("transitions"),
-        number(F.char_length(F.regexp_replace(kinds, "[^0]", "")) / size).alias("digits"),
-        number(F.char_length(F.regexp_replace(kinds, "[^B]", "")) / size).alias("capitals"),
-        number(1 - F.char_length(uncovered) / size).alias("coverage"),
-        number(1 - F.char_length(F.regexp_replace(c, READABLE, "")) / size).alias("readable"),
-        number(c.contains("/") | before.rlike(r"[/\\.~]$") | after.rlike(r"^[/\\.]\w")).alias("in_path"),
-        number(before.rlike(CREDENTIAL_WORDS) | (before.rlike(r"://[^\s/:@]*:$") & after.startswith("@"))).alias("credential_word"),
-        number(before.rlike(CHECKSUM_WORDS)).alias("checksum_word"),
-        number(before.rlike(ASSIGNED)).alias("assigned"),
-        number(before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).alias("quoted"),
-    )
+def _with_features(f: Column) -> Column:
+    """The candidate with the numbers the forest judges by."""
+    c, before, after, size, kinds = (f[name] for name in ("candidate", "before", "after", "size", "kinds"))
+    values = {
+        "length": size,
+        "transitions": (F.char_length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / size,
+        "digits": F.char_length(F.regexp_replace(kinds, "[^0]", "")) / size,
+        "capitals": F.char_length(F.regexp_replace(kinds, "[^B]", "")) / size,
+        "coverage": 1 - F.char_length(f["uncovered"]) / size,
+        "readable": 1 - F.char_length(F.regexp_replace(c, READABLE, "")) / size,
+        "in_path": c.contains("/") | before.rlike(r"[/\\.~]$") | after.rlike(r"^[/\\.]\w"),
+        "credential_word": before.rlike(CREDENTIAL_WORDS) | (before.rlike(r"://[^\s/:@]*:$") & after.startswith("@")),
+        "checksum_word": before.rlike(CHECKSUM_WORDS),
+        "assigned": before.rlike(ASSIGNED),
+        "quoted": before.rlike("[\"'`]$") & after.rlike("^[\"'`]"),
+        "uuid": c.rlike(UUID),
+        "in_url": before.rlike(IN_URL) & ~after.startswith("@"),
+        "in_data": before.rlike(IN_DATA),
+        "file_ending": after.rlike(FILE_ENDING),
+    }
+    return F.struct(c.alias("candidate"), *(F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES))
 
 
 def clear_findings(found: DataFrame) -> DataFrame:
@@ -126,24 +153,79 @@ def clear_findings(found: DataFrame) -> DataFrame:
 
 def made_examples(spark: SparkSession, known_words: list[str]) -> DataFrame:
     """Invented findings with their features and ``label``."""
-    rows = F.from_json(F.lit(json.dumps(made_findings())), "array<struct<before string, candidate string, after string, label double>>")
-    found = spark.range(1).select(F.inline(rows))
-    return with_features(found.withColumn("key", F.lit(None)).withColumn("position", F.lit(0)), known_words)
+    texts = [{"text": f["before"] + _MARK + f["candidate"] + _MARK + f["after"], "label": f["label"]} for f in made_findings()]
+    rows = lambda made: spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(made)), "array<struct<text string, label double>>")))
+    one = rows(texts).withColumn("__found", F.transform(_described(F.split("text", _MARK), known_words), _with_features))
+    harmless = findings(rows([{"text": t, "label": 0} for t in harmless_texts()]), known_words)
+    return one.union(harmless.select("text", "label", "__found")).select("label", F.inline_outer("__found")).where("candidate is not null")
 
 
-def train_forest(labelled: DataFrame, examples: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> PipelineModel:
+def train_forest(labelled: DataFrame, examples: DataFrame, per_class: int = FINDINGS_PER_CLASS) -> RandomForestClassificationModel:
     """Fit the forest on the examples and at most ``per_class`` findings of each label, chosen by hash.
 
     Both labels weigh the same, however many findings they have.
     """
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("candidate", "key", "position")))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(*FEATURES, "candidate")))
     chosen = labelled.select("label", *FEATURES, rank.alias("rank")).where(F.col("rank") <= per_class).drop("rank")
     chosen = staged(chosen.union(examples.select("label", *FEATURES)))
     sizes = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     weight = F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=20, maxDepth=6, seed=1)
-    return Pipeline(stages=[assembler, forest]).fit(chosen.withColumn("weight", weight))
+    return Pipeline(stages=[assembler, forest]).fit(chosen.withColumn("weight", weight)).stages[-1]
+
+
+def forest_score(forest: RandomForestClassificationModel, features: Column) -> Column:
+    """The forest's probability of label 1, as an expression over an array of features.
+
+    The nodes of all trees become constant arrays, through which the expression
+    goes down from each root. A leaf leads to itself.
+    """
+    nodes: list[tuple[int, float, int, int, float]] = []
+
+    def add(node) -> int:
+        place = len(nodes)
+        nodes.append(())
+        if node.subtreeDepth():
+            split = node.split()
+            nodes[place] = (split.featureIndex(), split.threshold(), add(node.leftChild()), add(node.rightChild()), 0.0)
+        else:
+            weights = list(node.impurityStats().stats())
+            nodes[place] = (0, 0.0, place, place, weights[1] / sum(weights))
+        return place
+
+    constant = lambda values, kind: F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+    roots = constant([add(tree._java_obj.rootNode()) for tree in forest.trees], "int")
+    feature, threshold, left, right, vote = (constant(v, kind) for v, kind in zip(zip(*nodes), ("int", "double", "int", "int", "double")))
+    depth = max(tree.depth for tree in forest.trees)
+    down = lambda n, _: F.when(F.get(features, F.get(feature, n)) <= F.get(threshold, n), F.get(left, n)).otherwise(F.get(right, n))
+    leaf = lambda root: F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, down) if depth else root
+    return F.aggregate(roots, F.lit(0.0), lambda total, root: total + F.get(vote, leaf(root))) / len(forest.trees)
+
+
+def _few_texts(docs: DataFrame, text: str) -> DataFrame:
+    """About TRAINING_TEXTS of the texts, by hash; all if there are fewer."""
+    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
+    return docs if share == 1 else docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def judged_findings(docs: DataFrame, text: str = "text", key: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
+    """``docs`` with an array column ``__found`` of (candidate, score) for each text.
+
+    The forest learns from ``labelled``, reviewed findings (key, position,
+    label), or else from the ``clear_findings`` of a bounded choice of texts.
+    """
+    words = dictionary(docs, text)
+    if labelled is None:
+        known = clear_findings(findings(_few_texts(docs.select(text), text), words, text).select(F.inline_outer("__found")))
+    else:
+        reviewed = docs.join(labelled.select(key).distinct(), key, "left_semi")
+        each = findings(reviewed.select(key, text), words, text).select(key, F.posexplode_outer("__found").alias("position", "f")).select(key, "position", "f.*")
+        known = each.join(labelled.select(key, "position", F.col("label").cast("double").alias("label")), [key, "position"])
+    forest = train_forest(known, made_examples(docs.sparkSession, words))
+    as_array = lambda f: F.struct(f["candidate"].alias("candidate"), F.array(*(f[name] for name in FEATURES)).alias("features"))
+    score = lambda f: F.struct(f["candidate"].alias("candidate"), forest_score(forest, f["features"]).alias("score"))
+    return findings(docs, words, text).withColumn("__found", F.transform(F.transform("__found", as_array), score))
 
 
 def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labelled: DataFrame | None = None) -> DataFrame:
@@ -154,16 +236,12 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", label
     ``clear_findings``. Null and empty texts have no candidates. Rows that repeat
     a key are scanned each.
     """
-    words = dictionary(docs, text)
-    found = staged(with_features(candidates(docs, key, text), words))
-    known = clear_findings(found) if labelled is None else found.join(labelled.select(F.col(key).alias("key"), "position", F.col("label").cast("double").alias("label")), ["key", "position"])
-    forest = train_forest(known, made_examples(docs.sparkSession, words))
-    judged = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return judged.select(F.col("key").alias(key), "position", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
+    found = judged_findings(docs.select(key, text), text, key, labelled).select(key, F.posexplode_outer("__found").alias("position", "f")).where("f is not null")
+    return found.select(key, "position", "f.candidate", "f.score", (F.col("f.score") >= 0.5).alias("is_secret"))
 
 
-def _masked(text: Column, secret: Column) -> Column:
-    """The text without the secret; a short one may also be part of a word, which stays."""
+def _mask_elsewhere(text: Column, secret: Column) -> Column:
+    """The text without other mentions of the secret; a short one may also be part of a word, which stays."""
     quoted = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     return F.when(F.char_length(secret) >= LONG_CHARS, F.replace(text, secret, F.lit(MASK))).otherwise(F.regexp_replace(text, quoted, F.lit(MASK)))
 
@@ -171,12 +249,26 @@ def _masked(text: Column, secret: Column) -> Column:
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every confirmed secret replaced by MASK; all rows and columns stay.
 
-    Every row is scanned under a number of its own, so ids may be null or repeat.
+    Each text is judged and rebuilt from its pieces within its row, so ids play
+    no part. A secret is also masked where the same text mentions it again in a
+    place that says nothing about it. Null texts stay null.
     """
-    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
-    secrets = scan_secrets(rows, "__row", text).where("is_secret").groupBy(F.col("__row").alias("__key")).agg(F.collect_set("candidate").alias("__secrets"))
+    names = docs.columns
+    rows = judged_findings(docs, text)
+    is_secret = lambda f: f["score"] >= 0.5
+    rows = rows.withColumn("__secrets", F.array_distinct(F.transform(F.filter("__found", is_secret), lambda f: f["candidate"])))
+    # Arrays are walked side by side: an expression used inside a function over an array may be worked out for every element.
+    around = F.filter("__pieces", lambda p, i: i % 2 == 0)
+    shown = F.transform("__found", lambda f: F.when(is_secret(f), F.lit(MASK)).otherwise(f["candidate"]))
+    rebuilt = F.array_join(F.flatten(F.zip_with(around, shown, lambda a, s: F.array(a, F.coalesce(s, F.lit(""))))), "")
+    rows = rows.withColumn("__rebuilt", F.when(F.size("__secrets") > 0, rebuilt))
+    # A secret that is mentioned again leaves its first run of letters and digits in the rebuilt text.
+    run = lambda s: F.regexp_extract(s, "[A-Za-z0-9]+", 0)
+    again = F.array_intersect(F.array_append(F.regexp_extract_all("__rebuilt", F.lit("[A-Za-z0-9]+"), F.lit(0)), F.lit("")), F.transform("__secrets", run))
+    rows = rows.withColumn("__again", F.when(F.size("__secrets") > 0, again))
+    left = F.filter("__secrets", lambda s: F.array_contains("__again", run(s)))
     # Longest first: a secret can be part of another.
-    ordered = F.reverse(F.array_sort(F.transform("__secrets", lambda s: F.struct(F.char_length(s).alias("size"), s.alias("secret")))))
-    masked = F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(F.aggregate(ordered, F.col(text), lambda t, s: _masked(t, s.secret)))
-    joined = rows.join(secrets, F.col("__row") == F.col("__key"), "left")
-    return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))
+    ordered = F.reverse(F.array_sort(F.transform(left, lambda s: F.struct(F.char_length(s).alias("size"), s.alias("secret")))))
+    masked = F.when(F.size("__secrets") == 0, F.col(text)).when(F.size("__again") == 0, F.col("__rebuilt"))
+    masked = masked.otherwise(F.aggregate(ordered, F.col("__rebuilt"), lambda t, s: _mask_elsewhere(t, s["secret"])))
+    return rows.select(*(masked.alias(c) if c == text else F.col(c) for c in names))
