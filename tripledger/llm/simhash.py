@@ -101,20 +101,20 @@ def _links(run_limit: int) -> Callable:
     """Links within each run of equal keys; rows of longer runs pass on with ``b`` null."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64) for _ in range(3)]
+        held = [np.empty(0, np.int64) for _ in range(2)]
         flowing = None  # the key of a run that is too long to hold
         for batch in _with_end(batches):
             if batch is not None:
                 held = [np.concatenate([h, batch.column(k).to_numpy()]) for k, h in enumerate(held)]
-            keys, prints, nodes = held
+            keys, prints = held
             if not len(keys):
                 continue
             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             ends = np.append(edges[1:], len(keys))
             out: list[list[np.ndarray]] = [[], [], [], []]
 
-            def emit(key, fingerprint, a, b) -> None:
-                for column, values in zip(out, (key, fingerprint, a, b)):
+            def emit(key, a, b, crowded) -> None:
+                for column, values in zip(out, (key, a, b, np.full(len(a), crowded))):
                     column.append(values)
 
             sizes = ends - edges
@@ -125,19 +125,17 @@ def _links(run_limit: int) -> Callable:
                 open_end = i == last and batch is not None
                 if keys[lo] == flowing or hi - lo > run_limit:
                     flowing = keys[lo]
-                    emit(keys[lo:hi], prints[lo:hi], nodes[lo:hi], np.full(hi - lo, -1))
+                    emit(keys[lo:hi], prints[lo:hi], prints[lo:hi], True)
                 elif open_end:
                     keep_from = lo
                 elif hi - lo > 1:
-                    a, b = _forest(_rotated(prints[lo:hi].view(np.uint64), int(keys[lo] >> 32) // 3), nodes[lo:hi])
+                    a, b = _forest(_rotated(prints[lo:hi].view(np.uint64), int(keys[lo] >> 32) // 3), prints[lo:hi])
                     if len(a):
-                        emit(np.zeros(len(a), np.int64), np.zeros(len(a), np.int64), a, b)
+                        emit(np.zeros(len(a), np.int64), a, b, False)
             held = [h[keep_from:] for h in held]
             if out[0]:
-                key, fingerprint, a, b = (np.concatenate(c) for c in out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(fingerprint), pa.array(a), pa.array(b, mask=b == -1)], names=["key", "print", "a", "b"]
-                )
+                key, a, b, crowded = (np.concatenate(c) for c in out)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), pa.array(b, mask=crowded)], names=["key", "a", "b"])
 
     return link
 
@@ -182,7 +180,8 @@ def _meetings(crowded: DataFrame) -> DataFrame:
         masks = np.concatenate([np.zeros(1, np.uint64), one, one[i] | one[j]])
         few = np.arange(len(masks)) <= 64
         for batch in batches:
-            prints, nodes = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            nodes = batch.column(0).to_numpy()
+            prints = nodes.view(np.uint64)
             for at in range(0, len(prints), 100):
                 p, n = prints[at : at + 100], nodes[at : at + 100]
                 values = (p[:, None] ^ masks).ravel().view(np.int64)
@@ -190,38 +189,59 @@ def _meetings(crowded: DataFrame) -> DataFrame:
                     [pa.array(values), pa.array(np.repeat(n, len(masks))), pa.array(np.tile(few, len(p)))], names=["value", "node", "few"]
                 )
 
-    filed = crowded.select("print", "a").distinct().mapInArrow(turned, "value long, node long, few boolean")
+    filed = crowded.select("a").distinct().mapInArrow(turned, "value long, node long, few boolean")
     first = F.min(F.when(F.col("few"), F.col("node"))).over(Window.partitionBy("value"))
     return filed.select(F.col("node").alias("a"), first.alias("b")).where("b is not null and a != b").distinct()
 
 
+def _groups(prints: DataFrame, run_limit: int) -> DataFrame:
+    """(print, component) of every different fingerprint; the component is its group's smallest ``key``."""
+    different = staged(prints.groupBy("print").agg(F.min("key").alias("least")))
+    keyed = different.select(F.explode(_ring_keys(F.col("print"))).alias("ring"), "print")
+    found = staged(keyed.repartition("ring").sortWithinPartitions("ring").mapInArrow(_links(run_limit), "key long, a long, b long"))
+    links = found.where("b is not null").select("a", "b")
+    crowded = found.where("b is null")
+    if not crowded.isEmpty():
+        links = links.union(_meetings(crowded))
+    linked = connected_components(links).select(F.col("node").alias("print"), F.col("component").alias("root"))
+    roots = different.join(linked, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = roots.groupBy("root").agg(F.min("least").alias("component"))
+    return roots.join(smallest, "root").select("print", "component")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", run_limit: int = RUN_LIMIT) -> DataFrame:
     """(key, fingerprint, component): the smallest key reachable over near fingerprints.
 
     Nulls and texts without words have fingerprint zero and link like any other.
-    Rows with a null key are left out. Rows that repeat a key each give a row.
+    Rows with a null key link too, but lend their group no key; a group of such
+    rows alone has a null component. Rows that repeat a key each give a row.
     """
-    prints = staged(docs.select(F.col(key).alias("key"), simhash(F.col(text)).alias("print")).where("key is not null"))
-    different = prints.groupBy("print").agg(F.min("key").alias("node"))
-    keyed = different.select(F.explode(_ring_keys(F.col("print"))).alias("ring"), "print", "node")
-    found = staged(
-        keyed.repartition("ring").sortWithinPartitions("ring").mapInArrow(_links(run_limit), "key long, print long, a long, b long")
-    )
-    links = found.where("b is not null").select("a", "b")
-    crowded = found.where("b is null")
-    if not crowded.isEmpty():
-        links = links.union(_meetings(crowded))
-    groups = connected_components(links).withColumnRenamed("component", "smallest")
-    named = different.join(groups, "node", "left").select("print", F.coalesce("smallest", "node").alias("component"))
-    return prints.join(named, "print").select("key", "print", "component")
+    prints = staged(docs.select(F.col(key).alias("key"), simhash(F.col(text)).alias("print")))
+    return prints.join(_groups(prints, run_limit), "print").select("key", "print", "component")
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest key stays.
+    """``docs`` without near-duplicates: of each group one row stays, that with the smallest key.
 
-    Of rows that repeat a key one stays; rows with a null key all stay.
+    Rows are told apart by key and text, so another text with the same key is
+    judged by itself. Of equal rows one stays. Null keys come last in a group.
     """
-    gone = near_duplicate_groups(docs, key, text).where("key != component").select(F.col("key").alias(key)).distinct()
-    again = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    left = docs.join(gone, key, "left_anti").select("*", again.alias("__copy"))
-    return left.where(F.col(key).isNull() | (F.col("__copy") == 1)).select(*docs.columns)
+    digest = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    rows = staged(docs.select(F.col(key).alias("key"), digest.alias("digest"), simhash(F.col(text)).alias("print")))
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "digest"))
+    groups = _groups(rows.select(F.col("print").alias("key"), "print"), RUN_LIMIT)
+    grouped = rows.join(groups, "print").select("key", "digest", "component")
+    stays = grouped.groupBy("component").agg(first.alias("first")).select(F.col("first.key").alias("key"), F.col("first.digest").alias("digest"))
+    counted = staged(
+        rows.groupBy("key", "digest").count()
+        .join(stays.select(F.col("key").alias("__key"), F.col("digest").alias("__digest")), F.col("key").eqNullSafe(F.col("__key")) & (F.col("digest") == F.col("__digest")), "left")
+        .select("key", "digest", F.col("__digest").isNotNull().alias("stays"), "count")
+    )
+    same = lambda df: df.select(F.col("key").alias("__key"), F.col("digest").alias("__digest"))
+    is_same = F.col(key).eqNullSafe(F.col("__key")) & (digest == F.col("__digest"))
+    kept = docs.join(same(counted.where("not stays")), is_same, "left_anti")
+    repeated = counted.where("stays and count > 1")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(same(repeated), is_same, "left_semi").withColumn("__digest", digest).dropDuplicates([key, "__digest"])
+    return kept.join(same(repeated), is_same, "left_anti").union(once.select(*docs.columns))
