@@ -1,6 +1,8 @@
 """Best-fit packing of tokenized documents into sequences of fixed length.
 
-Every task packs its own pieces best-fit, longest first. Nearly full sequences
+Documents are tokenized where they are read. Their pieces, a few numbers each,
+are then dealt over the tasks by hash, so that every task gets a mix of lengths
+however the table is sorted, and packs its pieces best-fit, longest first. Nearly full sequences
 are final. The underfull rest is merged up a tree: sequences of several tasks
 meet, each as one item, and are packed best-fit again, until one group is left.
 A group passes on at most ``carry`` underfull sequences, the emptiest; fuller
@@ -29,6 +31,7 @@ FAN_IN = 16
 CARRY = 5000
 END_OF_DOCUMENT = 0
 
+LENGTHS = "key long, piece int, start long, length long, ids_crc32 long"
 PIECES = "key long, piece int, start long, length long, ids_crc32 long, bin long, offset long, underfull boolean"
 
 
@@ -63,33 +66,39 @@ def cut_lengths(total: int, capacity: int) -> list[int]:
     return ([first] if first else []) + [capacity] * (total // capacity)
 
 
-def _pack_task(ranks: bytes, capacity: int) -> Callable:
-    """Tokenize, cut and pack the documents of one task."""
+def _cut_task(ranks: bytes, capacity: int) -> Callable:
+    """Tokenize and cut the documents of one task."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        keys: list = []
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = byte_tokenizer(ranks).encode(text) + END_OF_DOCUMENT.to_bytes(4, "little")
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids) // 4, capacity)):
-                    keys.append(key)
-                    rows.append((piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
+                    rows.append((key, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
                     start += length
-        if not rows:
+            columns = list(zip(*rows)) or [()] * 5
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "piece", "start", "length", "ids_crc32"])
+
+    return cut
+
+
+def _pack_task(capacity: int) -> Callable:
+    """Pack the pieces of one task."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
             return
-        table = np.array(rows, dtype=np.int64)
-        bins, offsets, free = best_fit(table[:, 2], capacity)
+        pieces = pa.Table.from_batches(held).combine_chunks()
+        bins, offsets, free = best_fit(pieces["length"].to_numpy(), capacity)
         first_bin = TaskContext.get().partitionId() << 33
-        underfull = np.array(free)[bins] > NEARLY_FULL
-        for at in range(0, len(rows), 50_000):
-            s = slice(at, at + 50_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[s], pa.int64()), pa.array(table[s, 0].astype(np.int32)), *(pa.array(table[s, k]) for k in (1, 2, 3)),
-                 pa.array(first_bin + bins[s]), pa.array(offsets[s]), pa.array(underfull[s])],
-                names=["key", "piece", "start", "length", "ids_crc32", "bin", "offset", "underfull"],
-            )
+        underfull = np.array(free, dtype=np.int64)[bins] > NEARLY_FULL
+        for name, values in (("bin", first_bin + bins), ("offset", offsets), ("underfull", underfull)):
+            pieces = pieces.append_column(name, pa.array(values))
+        yield from pieces.to_batches(max_chunksize=50_000)
 
     return pack
 
@@ -135,9 +144,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
 
     A document is its ids and a closing id 0; a null text counts as empty.
     Only documents over ``capacity`` are cut. ``ranks`` is the content of a
-    byte-level BPE rank file.
+    byte-level BPE rank file. Rows with a null or repeated key are packed each.
     """
-    pieces = staged(docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(_pack_task(ranks, capacity), PIECES))
+    lengths = docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(_cut_task(ranks, capacity), LENGTHS)
+    pieces = staged(lengths.repartition("key", "piece", "ids_crc32").mapInArrow(_pack_task(capacity), PIECES))
     merged = merge_underfull(pieces, capacity)
     return pieces.join(merged, "bin", "left").select(
         F.col("key").alias(key), "piece", "start", "length", "ids_crc32",
