@@ -2,9 +2,10 @@
 
 Every shingle of five words is hashed once. The hash names one of 512 bins and
 competes for that bin's minimum. Empty bins are filled by optimal densification:
-each draws bins from its own fixed random order until one is filled. Of each
-minimum the low four bits are stored, one hexadecimal digit per bin. Unequal
-minima agree in those bits one time in sixteen, which ``likeness`` corrects.
+each draws bins from its own fixed random order until one is filled, and mixes
+its own number into the minimum it finds there. Of each minimum the low four
+bits are stored, one hexadecimal digit per bin. Unequal minima agree in those
+bits one time in sixteen, which ``likeness`` corrects.
 """
 
 from __future__ import annotations
@@ -51,16 +52,19 @@ def fingerprint_text(text: str | None) -> str:
     shingles = np.sort(_mixed(shingles))
     bins = (shingles >> _BIN_SHIFT).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    digits, filled = np.zeros(BINS, dtype=np.uint8), np.zeros(BINS, dtype=bool)
-    digits[bins[first]] = (shingles[first] & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+    least, filled = np.zeros(BINS, dtype=np.uint64), np.zeros(BINS, dtype=bool)
+    least[bins[first]] = shingles[first]
     filled[bins[first]] = True
     empty, block = np.flatnonzero(~filled), 0
     while len(empty):
         tried = _draws(block)[empty]
         hit = filled[tried]
         found = hit.any(axis=1)
-        digits[empty[found]] = digits[tried[found, hit[found].argmax(axis=1)]]
+        donors = tried[found, hit[found].argmax(axis=1)]
+        # With the donor's bits alone, a text of one shingle would have one digit in all bins.
+        least[empty[found]] = _mixed(least[donors] + empty[found].astype(np.uint64))
         empty, block = empty[~found], block + 1
+    digits = (least & np.uint64((1 << BITS) - 1)).astype(np.uint8)
     return ((digits[::2] << 4) | digits[1::2]).tobytes().hex()
 
 
