@@ -77,7 +77,8 @@ class Classifier:
     def predict(self, text: str | None) -> tuple[str, float, float, bool]:
         """Language, score, margin and acceptance; ``und`` for a text without a letter."""
         text = letters(text or "")
-        if not text or not self.languages:
+        # Characters such as a half or a superscript two are parts of words, but no letters.
+        if not any(map(str.isalpha, text)) or not self.languages:
             return UNDETERMINED, 0.0, 0.0, False
         blocks = [text[i : i + BLOCK_CHARS].encode("utf-8", "replace") for i in range(0, len(text), BLOCK_CHARS)]
         sizes = sorted(
@@ -98,7 +99,12 @@ def _classifier(dictionaries: tuple[tuple[str, bytes], ...]) -> Classifier:
 
 
 def identify_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """Prediction for a text column, as a struct (see RESULT)."""
+    """Prediction for a text column, as a struct (see RESULT).
+
+    Texts that are null or have no letter are ``und`` with score 0. Languages
+    that compress a text equally well tie; the first by name wins, with the
+    lowest score, and the text is not accepted.
+    """
     content = tuple(sorted(dictionaries.items()))
 
     @F.arrow_udf(RESULT)
