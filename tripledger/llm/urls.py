@@ -81,8 +81,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
     shape = F.size(F.split(F.substring_index("rule", "/", 1), r"\.")), F.char_length("rule") - F.char_length(F.substring_index("rule", "/", 1))
     shapes = known.select(shape[0].alias("labels"), shape[1].alias("chars")).distinct().collect()
     urls = listed.select(F.concat(F.lit(LISTED), canonical_url(F.col("url"))).alias("key")).where("key is not null").distinct()
-    keys = known.select(F.col("rule").alias("key"), "verdict").union(urls.select("key", F.lit("block")))
-    words, size = bloom_filter(keys)
+    keys = known.select(F.col("rule").alias("__key"), F.col("verdict").alias("__verdict")).union(urls.select("key", F.lit("block")))
+    words, size = bloom_filter(keys, "__key")
 
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parts = pages.select(*others, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
@@ -93,12 +93,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
     words = words.scalar()
     passed = lambda k: F.coalesce(F.get(words, F.pmod(F.xxhash64(k), F.lit(size)).cast("int")).bitwiseAND(_mask(k)) == _mask(k), F.lit(False))
     possible = F.array(*(F.when(passed(k), k) for k in own))
-    rows = parts.withColumn("__row", F.monotonically_increasing_id()).withColumn("__keys", F.array_distinct(F.array_compact(possible)))
-
-    hits = rows.select("*", F.explode_outer("__keys").alias("key")).join(keys.withColumnRenamed("verdict", "__verdict"), "key", "left")
-    is_rule = F.col("__verdict").isNotNull() & ~F.startswith("key", F.lit(LISTED))
-    best = F.max(F.when(is_rule, F.struct(F.char_length("key").alias("size"), F.col("key").alias("rule"), F.col("__verdict").alias("verdict"))))
-    is_listed = F.coalesce(F.bool_or(F.col("__verdict").isNotNull() & F.startswith("key", F.lit(LISTED))), F.lit(False))
-    judged = hits.groupBy("__row", *others, "host", "path").agg(best.alias("best"), is_listed.alias("listed"))
-    verdict = F.coalesce(F.col("best.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
-    return judged.select(*others, "host", "path", F.col("best.rule").alias("rule"), verdict.alias("verdict"))
+    rows = parts.withColumn("__keys", F.array_distinct(F.array_compact(possible)))
+
+    # Pages that the filter clears need no join.
+    clear = rows.where(F.size("__keys") == 0).select(*others, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
+    hits = rows.where(F.size("__keys") > 0).withColumn("__row", F.monotonically_increasing_id())
+    hits = hits.select("*", F.explode("__keys").alias("__key")).join(keys, "__key", "left")
+    is_rule = F.col("__verdict").isNotNull() & ~F.startswith("__key", F.lit(LISTED))
+    best = F.max(F.when(is_rule, F.struct(F.char_length("__key").alias("size"), F.col("__key").alias("rule"), F.col("__verdict").alias("verdict"))))
+    is_listed = F.coalesce(F.bool_or(F.col("__verdict").isNotNull() & F.startswith("__key", F.lit(LISTED))), F.lit(False))
+    judged = hits.groupBy("__row", *others, "host", "path").agg(best.alias("__best"), is_listed.alias("__listed"))
+    verdict = F.coalesce(F.col("__best.verdict"), F.when(F.col("__listed"), "block").otherwise("allow"))
+    return judged.select(*others, "host", "path", F.col("__best.rule").alias("rule"), verdict.alias("verdict")).union(clear)
