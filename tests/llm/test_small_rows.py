@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tripledger.llm import quality, secrets, simhash
 from tripledger.llm.components import connected_components
 from tripledger.llm.fingerprint import fingerprint_text, likeness_of, with_next
-from tripledger.llm.language import identify_language, language_dictionaries, reject_undetermined
-from tripledger.llm.packing import best_fit, cut_lengths, merge_underfull
+from tripledger.llm.jobs import tokenizer_file
+from tripledger.llm.language import Classifier, identify_language, language_dictionaries, reject_undetermined
+from tripledger.llm.packing import best_fit, cut_lengths, merge_underfull, pack_documents
 from tripledger.llm.quotes import build_conversations
 from tripledger.llm.toxicity import fit_toxicity, toxicity
 from tripledger.llm.urls import judge_urls
@@ -266,3 +267,43 @@ def test_masking_many_secrets_and_marked_texts(spark):
     assert masked[2].endswith(f"and {secrets.MASK} again") or keys[7] in masked[1]
     assert masked[3] == f'\ue000 token = "{secrets.MASK}" \ue000'
     assert masked[4] is None and masked[5] == "\ue000"
+
+
+def test_near_duplicates_with_odd_keys(spark):
+    """Any number may be a key, and a row is judged by its own text."""
+    one = " ".join(f"word{i}" for i in range(300))
+    other = " ".join(f"term{i}" for i in range(300))
+    rows = [(-5, one), (-1, one + " end"), (3, other), (3, one), (None, other), (None, "alone " * 9), (7, other), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash.near_duplicate_groups(docs).collect()
+    assert sorted((r.key is None, r.key or 0, r.component or 0) for r in groups) == [(False, -5, -5), (False, -1, -5), (False, 3, -5), (False, 3, 3), (False, 7, 3), (False, 7, 3), (True, 0, 0), (True, 0, 3)]
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(-5, one), (0, "alone " * 9), (3, other)]
+    twice = simhash.keep_one_of_each_group(spark.createDataFrame([(1, one), (1, one)], "doc_id long, text string"))
+    assert twice.count() == 1
+
+
+def test_sorted_tables_pack_as_well_as_mixed_ones(spark):
+    long, short = (spark.range(at, at + 400).select(F.col("id").alias("doc_id"), F.lit(" the" * n).alias("text")).coalesce(1) for at, n in ((0, 1499), (1000, 499)))
+    packed = pack_documents(long.union(short), tokenizer_file("byte_bpe_50k.tiktoken")).cache()
+    assert packed.count() == 800 and packed.agg(F.sum("length")).first()[0] == 400 * 2000
+    assert packed.select("sequence_id").distinct().count() <= 404
+
+
+def test_short_texts_have_fingerprints_of_their_own():
+    prints = [fingerprint_text(f"word{i}") for i in range(200)]
+    assert len(set(prints)) == 200
+    assert max(likeness_of(a, b) for a, b in itertools.combinations(prints, 2)) < 0.25
+    assert likeness_of(fingerprint_text("a b c d e f"), fingerprint_text("a b c d e f")) == 1
+
+
+def test_numerals_are_no_language():
+    classifier = Classifier({"en": b"the cat sat on the mat", "de": "die katze saß auf der matte".encode()})
+    assert classifier.predict("½ ²")[0] == "und" and classifier.predict("the cat sat on the mat ½")[0] == "en"
+
+
+def test_url_filter_keeps_clashing_columns(spark):
+    pages = spark.createDataFrame([("https://a.org/x", 1, 2, 3), (None, 4, 5, 6)], "url string, key int, best int, listed int")
+    rules = spark.createDataFrame([("org/", "allow")], "rule string, verdict string")
+    judged = judge_urls(pages, rules, spark.createDataFrame([("https://b.com/",)], "url string"))
+    assert sorted((r.key, r.best, r.listed, r.rule or "", r.verdict) for r in judged.collect()) == [(1, 2, 3, "org/", "allow"), (4, 5, 6, "", "allow")]
