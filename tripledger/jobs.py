@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tripledger.operators import aggregates, conform, filters, seasons, stations, usage
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
+from tripledger.plans.summary import refresh_summary
 from tripledger.sources import archives as arc
 from tripledger.sources import listings as lst
 from tripledger.sources.storage import new_scratch_dir
 from tripledger.sources.trips import create_trips_table as create_table
-from tripledger.sources.trips import loaded_months, trips_between, with_months_replaced, write_months
+from tripledger.sources.trips import stored_months, trips_between, with_months_replaced, write_months
 from tripledger.sources.trips import month_exists as month_exists_probe
 from tripledger.sources.trips import trips_scan as read_trips
 from tripledger.streaming import incremental
@@ -53,7 +54,7 @@ def create_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_exists(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 6) -> DataFrame:
     """One row if the stored table has a row of (year, month), else none."""
-    return month_exists_probe(_trips(spark, data_dir), year, month)
+    return month_exists_probe(stored_months(spark, table_path(data_dir, "trips")), year, month)
 
 
 # --- filters -----------------------------------------------------------------
@@ -315,7 +316,7 @@ def filter_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_loaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognised archives whose named month the trips table lacks."""
     named = arc.filter_archive_names(arc.archive_scan(_archives(spark, data_dir)))
-    loaded = loaded_months(_trips(spark, data_dir))
+    loaded = stored_months(spark, table_path(data_dir, "trips"))
     return named.join(loaded, ["year", "month"], "left_anti").select("path", "archive_name", "year", "month")
 
 
@@ -411,7 +412,7 @@ def skip_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = period_from_start(spark, data_dir).groupBy("path", "year", "month").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    loaded = loaded_months(_trips(spark, data_dir))
+    loaded = stored_months(spark, table_path(data_dir, "trips"))
     return groups.join(loaded, ["year", "month"], "left_anti").select("path", "year", "month", "n_rows")
 
 
@@ -574,7 +575,7 @@ def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one incremental batch of every landed archive by month; the whole table after."""
     work = new_scratch_dir(spark)
     table, _ = _target(data_dir, work)
-    loaded = stage(loaded_months(_trips(spark, data_dir)), f"{work}/months_before")
+    loaded = stage(stored_months(spark, table_path(data_dir, "trips")), f"{work}/months_before")
     decoded = _decoded(spark, data_dir, work)
     plan = incremental.plan_batch(decoded, loaded, work)
     write_months(plan.rows, table)
@@ -584,6 +585,24 @@ def append_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trips(spark, data_dir).unionByName(read_trips(spark, table))
 
 
+def reports_after_load(
+    spark: SparkSession, data_dir: str, table: str | None = None, summary: str | None = None
+) -> DataFrame:
+    """Every chart table after a bulk load, reading only the trips of months that changed.
+
+    ``summary`` keeps the monthly partial sums of ``table`` across loads. Without
+    them, the folder's trips are first laid out as a table and summed up.
+    """
+    work = new_scratch_dir(spark)
+    summary = summary or f"{work}/summary"
+    if table is None:
+        table = f"{work}/trips"
+        ingest.write_laid_out(_trips(spark, data_dir), table)
+        refresh_summary(spark, table, summary)
+    ingest.ingest_bulk(spark, _archives(spark, data_dir), table, work)
+    return reports.charts_from_rollup(refresh_summary(spark, table, summary))
+
+
 # --- incremental loads over the archive table as a stream ------------------------------
 
 

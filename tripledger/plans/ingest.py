@@ -15,7 +15,8 @@ The bulk load works on month partitions:
    rows per archive is a small aggregate; the winners are a per-month table.
 5. Write the winners' rows with dynamic partition overwrite: only the new
    months are touched, each one replaced whole, so a retried write lands the
-   same rows once.
+   same rows once. If that fails, each month is written on its own, so that
+   one that can't be written leaves the others loaded.
 6. Store the per-archive load report after the data.
 """
 
@@ -25,6 +26,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,23 +107,48 @@ def month_winners(rows: DataFrame, named: DataFrame) -> DataFrame:
     return first.join(counts, ["year", "month", "path"]).select("year", "month", "path", "n_rows")
 
 
+def write_each_month(
+    rows: DataFrame, winners: DataFrame, table: str, write: Callable[[DataFrame, str], None] = write_months
+) -> DataFrame:
+    """Write the rows of all winning months; ``winners`` with a column ``written`` comes back.
+
+    One job writes all months. Only if Spark reports that it failed, every
+    month is written by a job of its own, and those that fail again are marked
+    as not written. ``write`` replaces whole months, so that months which the
+    first job had finished come out the same. Other errors are raised.
+    """
+    failures = (PySparkException, Py4JJavaError)
+    failed = []
+    try:
+        write(rows, table)
+    except failures:
+        log.exception("writing all new months to %s failed; writing each on its own", table)
+        for year, month in winners.select("year", "month").distinct().orderBy("year", "month").collect():
+            try:
+                write(rows.where((F.col("year") == year) & (F.col("month") == month)), table)
+            except failures:
+                log.exception("writing %d-%02d to %s failed", year, month, table)
+                failed.append(year * 100 + month)
+    return winners.withColumn("written", ~(F.col("year") * 100 + F.col("month")).isin(failed) if failed else F.lit(True))
+
+
 def load_report(
     scan: DataFrame,
     named: DataFrame,
     loaded: DataFrame,
     meta: DataFrame | None,
     winners: DataFrame,
-    write_ok: bool,
 ) -> DataFrame:
     """One status row per listed '.zip' archive, the first status that applies.
 
     bad_name, already_loaded (month held before, or won by a lower path in
-    this run), no_csv, read_error, write_error, loaded (with the appended
-    row count; 0 means nothing survived and the month stays open).
+    this run), no_csv, read_error, write_error (its month could not be
+    written), loaded (with the appended row count; 0 means nothing survived and
+    the month stays open). ``winners`` says of each month whether it was ``written``.
     """
     base = scan.select("path").join(named.select("path", "year", "month"), "path", "left")
     held = loaded.select("year", "month", F.lit(True).alias("held"))
-    won = winners.select("year", "month", F.col("path").alias("winner"), F.col("n_rows").alias("won_rows"))
+    won = winners.select("year", "month", F.col("path").alias("winner"), F.col("n_rows").alias("won_rows"), "written")
     out = base.join(held, ["year", "month"], "left").join(won, ["year", "month"], "left")
     if meta is not None:
         out = out.join(meta.select("path", "error"), "path", "left")
@@ -130,10 +158,10 @@ def load_report(
     status = (
         F.when(F.col("year").isNull(), F.lit("bad_name"))
         .when(F.col("held").isNotNull(), F.lit("already_loaded"))
-        .when(F.lit(write_ok) & F.col("winner").isNotNull() & (F.col("winner") < F.col("path")), F.lit("already_loaded"))
+        .when(F.col("written") & (F.col("winner") < F.col("path")), F.lit("already_loaded"))
         .when(F.col("error") == arc.NO_CSV, F.lit("no_csv"))
         .when(F.col("error") == arc.READ_ERROR, F.lit("read_error"))
-        .when(~F.lit(write_ok) & is_winner, F.lit("write_error"))
+        .when(~F.col("written") & is_winner, F.lit("write_error"))
         .otherwise(F.lit("loaded"))
     )
     n_rows = F.when((status == "loaded") & is_winner, F.col("won_rows")).otherwise(F.lit(0)).cast("long")
@@ -194,20 +222,12 @@ def ingest_bulk(
     winners = stage(month_winners(rows, open_named), f"{work}/winners")
 
     appended = rows.join(winners.select("path"), "path", "left_semi")
-    write_ok = True
-    try:
-        write_months(appended.select(*TRIPS_COLUMNS), table)
-    except Exception:
-        log.exception("writing the new months to %s failed", table)
-        write_ok = False
+    winners = write_each_month(appended.select(*TRIPS_COLUMNS), winners, table)
 
-    meta = arc.zip_first_csv(decoded)
-    report = _write_report(load_report(scan, named, loaded, meta, winners, write_ok), work)
-    added = winners.select(F.col("path").alias("archive"), "year", "month", "n_rows")
-    if not write_ok:
-        added = added.limit(0)
-        winners = winners.limit(0)
-    return LoadResult(_appended_rows(spark, table, winners), report, added)
+    report = _write_report(load_report(scan, named, loaded, arc.zip_first_csv(decoded), winners), work)
+    written = winners.where("written")
+    added = written.select(F.col("path").alias("archive"), "year", "month", "n_rows")
+    return LoadResult(_appended_rows(spark, table, written), report, added)
 
 
 def reload_months(
@@ -301,9 +321,9 @@ def append_trips(
         log.exception("appending %s to %s failed", archive_path, table)
         write_ok = False
     counts = rows.groupBy("path", "year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = stage(counts, f"{work}/appended_counts")
+    counts = stage(counts.withColumn("written", F.lit(write_ok)), f"{work}/appended_counts")
     no_months = spark.createDataFrame([], "year int, month int")
-    report = _write_report(load_report(scan, named, no_months, arc.zip_first_csv(decoded), counts, write_ok), work)
+    report = _write_report(load_report(scan, named, no_months, arc.zip_first_csv(decoded), counts), work)
     added = counts.select(F.col("path").alias("archive"), "year", "month", "n_rows")
     return LoadResult(trips_scan(spark, table), report, added)
 

@@ -71,19 +71,26 @@ CHART_COLUMNS = "chart string, element string, position int, label string, serie
 
 
 def analysis_reports(trips: DataFrame) -> DataFrame:
-    """Every chart table of the analysis in one long table.
+    """Every chart table of the analysis in one long table (see ``charts_from_rollup``).
+
+    The trips are scanned and shuffled once, into the rollup.
+    """
+    return charts_from_rollup(aggregates.trip_rollup(trips))
+
+
+def charts_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Every chart table of the analysis in one long table, from the trip rollup alone.
 
     Columns: chart, element, position, label, series, value. ``element`` is
     'bar' or 'point' for plotted values, 'tick' for the year ticks of the
     month axis, 'legend' for the season legend in order of first appearance
-    and 'axis_top' for the seasonal chart's axis limit. The trips are
-    scanned and shuffled once, into a small cached rollup (months x start
-    months x rider types) held in one partition; every chart is derived from
-    that rollup without another shuffle.
+    and 'axis_top' for the seasonal chart's axis limit. The small rollup
+    (months x start months x rider types) is cached in one partition; every
+    chart is derived from it without another shuffle.
     """
     # The rollup is bounded by months x 12 x rider types; held in a single
     # partition it satisfies every later grouping, so no further shuffle runs.
-    rollup = aggregates.trip_rollup(trips).repartition(1).cache()
+    rollup = rollup.repartition(1).cache()
     monthly = aggregates.monthly_trips_from_rollup(rollup)
     positioned = seasons.month_positions(monthly)
     by_season = aggregates.avg_duration_by_season_from_rollup(rollup)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +92,34 @@ def loaded_months(trips: DataFrame) -> DataFrame:
     return trips.select("year", "month").distinct()
 
 
+def month_versions(spark: SparkSession, table: str) -> dict[tuple[int, int], str]:
+    """The stored months of a partitioned table, each with a digest of its files' names.
+
+    Spark lists the table's files, as it does before any read, but opens none.
+    Every write gives its files new names, so a month's digest changes whenever
+    its content does.
+    """
+    files = defaultdict(list)
+    for file in trips_scan(spark, table).inputFiles():
+        stored = re.search(r"/year=(\d+)/month=(\d+)/([^/]+)$", file)
+        if stored:
+            files[int(stored[1]), int(stored[2])].append(stored[3])
+    return {month: hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest() for month, names in files.items()}
+
+
+def stored_months(spark: SparkSession, table: str) -> DataFrame:
+    """(year, month) of the months a stored table holds, from its folders' names.
+
+    A table stored without month folders is scanned for them.
+    """
+    months = list(month_versions(spark, table))
+    return spark.createDataFrame(months, "year int, month int") if months else loaded_months(trips_scan(spark, table))
+
+
 def held_months(spark: SparkSession, table: str, base: str | None = None) -> DataFrame:
     """Months with rows in ``table`` or in ``base``, an older table that a load only reads."""
-    months = loaded_months(trips_scan(spark, table))
-    return months if base is None else months.union(loaded_months(trips_scan(spark, base))).distinct()
+    months = stored_months(spark, table)
+    return months if base is None else months.union(stored_months(spark, base)).distinct()
 
 
 def month_exists(trips: DataFrame, year: int, month: int) -> DataFrame:
