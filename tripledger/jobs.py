@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators import aggregates, conform, filters, seasons, stations, usage
+from tripledger.operators import aggregates, conform, distances, filters, seasons, stations, usage
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
 from tripledger.plans.summary import refresh_summary
@@ -153,6 +153,26 @@ def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_stock_need(_trips(spark, data_dir))
 
 
+def locate_dockless_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station to every trip start or end without one."""
+    return distances.locate_dockless_ends(_trips(spark, data_dir))
+
+
+def ridden_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored month and bike type: trips, distance ridden and mean speed."""
+    return distances.ridden_distance(_trips(spark, data_dir))
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to carry between stations at the end of each day, nearest stations first."""
+    return distances.rebalancing_plan(_trips(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or far more trips than the same weekday around them."""
+    return usage.unusual_days(_trips(spark, data_dir))
+
+
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month from the first to the last stored one, with row counts and gaps."""
     return aggregates.month_coverage(_trips(spark, data_dir))

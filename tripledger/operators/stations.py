@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.columns import duration_micros
@@ -165,6 +165,20 @@ def _medians(values: DataFrame) -> DataFrame:
     return ranked.groupBy("station_id", "axis").agg(((holds(low) + holds(high)) / 2).alias("median"))
 
 
+def is_on_globe(lat: str, lng: str) -> Column:
+    """Whether both coordinates are there and possible."""
+    return F.coalesce(F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180), F.lit(False))
+
+
+def station_positions(trips: DataFrame) -> DataFrame:
+    """(station_id, lat, lng): the median position of every station used with coordinates on the globe."""
+    located = station_uses(trips).where(is_on_globe("lat", "lng"))
+    axes = F.array(F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("value")), F.struct(F.lit("lng").alias("axis"), F.col("lng").alias("value")))
+    medians = _medians(located.select("station_id", F.inline(axes)))
+    of_axis = lambda axis: F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
+    return medians.groupBy("station_id").agg(of_axis("lat"), of_axis("lng"))
+
+
 def station_directory(trips: DataFrame) -> DataFrame:
     """Per station id: current name, median position, period of use and traffic.
 
@@ -181,12 +195,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
         F.count("name").alias("n_names"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.sum("n_starts").alias("n_starts"), F.sum("n_ends").alias("n_ends"),
     )
-    located = uses.where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
-    axes = F.array(F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("value")), F.struct(F.lit("lng").alias("axis"), F.col("lng").alias("value")))
-    medians = _medians(located.select("station_id", F.inline(axes)))
-    of_axis = lambda axis: F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
-    positions = medians.groupBy("station_id").agg(of_axis("lat"), of_axis("lng"))
-    return stations.join(positions, "station_id", "left").select(
+    return stations.join(station_positions(trips), "station_id", "left").select(
         "station_id", "name", "n_names", "lat", "lng", "first_seen", "last_seen", "n_starts", "n_ends"
     )
 

@@ -55,6 +55,32 @@ def fleet_in_use(trips: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(trips: DataFrame) -> DataFrame:
+    """Days with less than half or more than twice the trips of the same weekday around them.
+
+    Expected is the median of that weekday's trips in the four weeks before and
+    after. All days of the stored months count, also those without trips;
+    trips that start in a month that is not stored say nothing about it.
+    """
+    counts = staged(trips.groupBy("year", "month", F.col("started_at").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    first = F.make_date("year", "month", F.lit(1))
+    months = counts.where(F.col("month").between(1, 12) & F.col("year").between(1, 9999)).select("year", "month").distinct()
+    calendar = months.select(F.explode(F.sequence(first, F.last_day(first))).alias("day"))
+    days = calendar.join(counts.groupBy("day").agg(F.sum("n").alias("n_trips")), "day", "left").select(
+        "day", F.coalesce("n_trips", F.lit(0)).alias("n_trips"), F.unix_date("day").alias("number")
+    )
+    weekday = Window.partitionBy(F.pmod("number", F.lit(7))).orderBy("number")
+    around = F.concat(*[F.collect_list("n_trips").over(weekday.rangeBetween(*weeks)) for weeks in ((-28, -1), (1, 28))])
+    middle = lambda shift: F.get("around", F.floor((F.size("around") + shift) / 2).cast("int"))
+    expected = (middle(-1) + middle(0)) / 2
+    return (
+        days.withColumn("around", F.sort_array(around))
+        .withColumn("expected", expected)
+        .where((F.col("n_trips") < F.col("expected") / 2) | (F.col("n_trips") > F.col("expected") * 2))
+        .select("day", "n_trips", "expected", F.when(F.col("expected") > 0, F.col("n_trips") / F.col("expected") - 1).alias("change"))
+    )
+
+
 def rider_growth(trips: DataFrame) -> DataFrame:
     """Monthly trips by rider type beside the same month a year before and the last twelve months' total.
 
