@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripledger.operators import aggregates, conform, distances, filters, seasons, stations, usage
 from tripledger.plans import ingest, reports
 from tripledger.plans.ingest import stage
+from tripledger.plans.stored_charts import months_after_load, refresh_charts
 from tripledger.plans.summary import refresh_summary
 from tripledger.sources import archives as arc
 from tripledger.sources import listings as lst
@@ -616,13 +617,33 @@ def reports_after_load(
     work = new_scratch_dir(spark)
     summary = summary or f"{work}/summary"
     if table is None:
-        table = f"{work}/trips"
-        ingest.write_laid_out(_trips(spark, data_dir), table)
+        table = _own_table(spark, data_dir, work)
         refresh_summary(spark, table, summary)
     ingest.ingest_bulk(spark, _archives(spark, data_dir), table, work)
     return reports.charts_from_rollup(refresh_summary(spark, table, summary))
 
 
+def _own_table(spark: SparkSession, data_dir: str, work: str) -> str:
+    """The folder's trips laid out as a table that a load may write to."""
+    ingest.write_laid_out(_trips(spark, data_dir), f"{work}/trips")
+    return f"{work}/trips"
+
+
+def refresh_reports(
+    spark: SparkSession, data_dir: str, table: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Load new archives, bring the stored chart tables up to date and list the months.
+
+    ``store`` keeps the monthly sums and chart tables of ``table`` across loads;
+    ``stored_charts`` reads the latter from its folder ``charts``.
+    """
+    work = new_scratch_dir(spark)
+    table, store = table or _own_table(spark, data_dir, work), store or f"{work}/reports"
+    refresh_charts(spark, table, f"{store}/sums", f"{store}/charts")
+    added = ingest.ingest_bulk(spark, _archives(spark, data_dir), table, work).rows_added
+    return months_after_load(refresh_charts(spark, table, f"{store}/sums", f"{store}/charts"), added)
+
+
 # --- incremental loads over the archive table as a stream ------------------------------
 
 

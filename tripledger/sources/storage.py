@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()] if fs.exists(hpath) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic rename of a file or directory on one file system; raises if it fails."""
     fs, hsrc = _fs_and_path(spark, src)

@@ -58,6 +58,7 @@ from tripledger.sources.trips import create_trips_table, held_months, read_month
 
 STREAM_REPORT_SCHEMA = "archive string, status string, n_rows bigint, n_skipped bigint"
 JOURNAL_SCHEMA = "year int, month int, batch_id string"
+MONTH_REPORT_SCHEMA = "year int, month int, archive string, status string, n_rows bigint"
 DONE_SCHEMA = STREAM_REPORT_SCHEMA + ", batch_id string"
 
 # Packed bytes of the archives that are decoded, staged and written together.
@@ -129,6 +130,17 @@ def batch_report(plan: BatchPlan, won: DataFrame) -> DataFrame:
     )
 
 
+def month_report(won: DataFrame) -> DataFrame:
+    """Each month that a batch was to append: the file it comes from, whether it was written, and its rows."""
+    return won.select(
+        "year",
+        "month",
+        F.col("path").alias("archive"),
+        F.when(F.col("written"), F.lit("loaded")).otherwise(F.lit("write_error")).alias("status"),
+        F.when(F.col("written"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
+    )
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -178,6 +190,7 @@ def load_batch(
     if not path_exists(spark, f"{journal}/_SUCCESS"):
         plan.months.write.mode("overwrite").parquet(journal)
     won = write_each_month(plan.rows, plan.won, table, write)
+    month_report(won).write.mode("overwrite").parquet(f"{work}/month_report/batch_id={batch_id}")
     update_monthly_counts(won.where("written"), work, batch_id)
     batch_report(plan, won).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
@@ -328,6 +341,11 @@ def stream_load_report(spark: SparkSession, work: str) -> DataFrame:
     )
 
 
+def stream_month_report(spark: SparkSession, work: str) -> DataFrame:
+    """Status and source of every month that the runs were to append."""
+    return _read_or_empty(spark, f"{work}/month_report", MONTH_REPORT_SCHEMA).select("year", "month", "archive", "status", "n_rows")
+
+
 def appended_rows(spark: SparkSession, table: str, work: str) -> DataFrame:
     """Rows the incremental runs appended: the months their batches reported."""
     months = _read_or_empty(spark, f"{work}/journal", JOURNAL_SCHEMA)
