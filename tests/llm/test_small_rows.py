@@ -22,6 +22,7 @@ from tripledger.llm.jobs import tokenizer_file
 from tripledger.llm.language import Classifier, identify_language, language_dictionaries, reject_undetermined
 from tripledger.llm.packing import best_fit, cut_lengths, merge_underfull, pack_documents
 from tripledger.llm.quotes import build_conversations
+from tripledger.llm.sampling import lowest_hashes
 from tripledger.llm.toxicity import fit_toxicity, toxicity
 from tripledger.llm.urls import judge_urls
 
@@ -307,3 +308,9 @@ def test_url_filter_keeps_clashing_columns(spark):
     rules = spark.createDataFrame([("org/", "allow")], "rule string, verdict string")
     judged = judge_urls(pages, rules, spark.createDataFrame([("https://b.com/",)], "url string"))
     assert sorted((r.key, r.best, r.listed, r.rule or "", r.verdict) for r in judged.collect()) == [(1, 2, 3, "org/", "allow"), (4, 5, 6, "", "allow")]
+
+
+def test_sample_holds_the_lowest_hashes_of_each_class(spark):
+    rows = spark.range(5000).selectExpr("id % 3 as label", "xxhash64(id) as hash").where("label < 2 or hash % 500 = 0")
+    got, all_rows = (sorted(map(tuple, df.collect())) for df in (lowest_hashes(rows, "label", "hash", 40), rows))
+    assert got == [r for label in range(3) for r in [r for r in all_rows if r[0] == label][:40]]

@@ -16,9 +16,11 @@ import re
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.sampling import lowest_hashes
+
 DICTIONARY_BYTES = 96 * 1024
 # Characters that one text adds to a dictionary, from its middle; short, so that
 # no single text (or its copies elsewhere) decides a comparison.
@@ -47,9 +49,8 @@ def language_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     hashed = known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("h"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     # Copies share a hash, so they are dropped among the chosen, not before.
-    chosen = hashed.dropDuplicates().withColumn("rank", rank).where(F.col("rank") <= rows_per_language).select("lang", "h")
+    chosen = lowest_hashes(hashed.dropDuplicates(), "lang", "h", rows_per_language)
     middle = F.greatest(F.lit(1), (F.char_length(text) - SLICE_CHARS) / 2).cast("int")
     rows = (
         known.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("h"), F.substring(F.col(text), middle, F.lit(SLICE_CHARS)).alias("text"))

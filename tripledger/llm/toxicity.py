@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.sampling import lowest_hashes
+
 BITS = 20
 ROWS_PER_CLASS = 1000
 # An n-gram counts if this share of the fitted texts holds it, and if its shares
@@ -109,8 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label:
     """Fit on a bounded sample of ``labels`` (key, 0/1 label) joined with the texts of ``docs``."""
     fit = docs.select(F.col(key).alias("key"), F.char_length(text).alias("size")).where(F.coalesce("size", F.lit(0)) <= MAX_FIT_CHARS)
     known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label in (0, 1)").dropDuplicates(["key"])
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    chosen = known.join(fit.select("key"), "key", "left_semi").withColumn("rank", rank).where(F.col("rank") <= rows_per_class)
+    chosen = lowest_hashes(known.join(fit.select("key"), "key", "left_semi").withColumn("hash", F.xxhash64("key")), "label", "hash", rows_per_class)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("text", "label").toArrow()
     return fit_texts(rows["text"].to_pylist(), rows["label"].to_pylist())
 
