@@ -1,6 +1,7 @@
 """Archive views without SQL statements, against brute-force readings."""
 
 import io
+import os
 import zipfile
 
 import duckdb
@@ -12,6 +13,7 @@ from tests.archive_fixtures import archives_df, golden_files, odd_files
 from tripledger import jobs
 from tripledger.operators import conform
 from tripledger.sources import archives as arc
+from tripledger.sources.trips import create_trips_table
 from tripledger.streaming import incremental
 
 
@@ -66,8 +68,6 @@ def test_skip_loaded_months_groups(spark, data_root):
 
 
 def test_file_stream_emits_each_archive_once(spark, scratch):
-    import os
-
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     files = {**golden_files(), **odd_files()}
@@ -83,6 +83,25 @@ def test_file_stream_emits_each_archive_once(spark, scratch):
     assert all(n.endswith(".zip") for n in names)
 
 
+def test_archive_stream_reads_a_table_of_many_files(spark, scratch):
+    table = f"{scratch}/trip_archives.parquet"
+    os.makedirs(table)
+    assert jobs.new_archive_stream(spark, scratch, f"{scratch}/work").count() == 0
+    files = {**golden_files(), **odd_files()}
+    zips = sorted(p for p in files if p.endswith(".zip"))
+    for arrived, new in ((zips[:1], zips[:1]), (zips, zips[1:])):
+        archives_df(spark, {p: files[p] for p in new}).repartition(3).write.mode("append").parquet(table)
+        emitted = jobs.new_archive_stream(spark, scratch, f"{scratch}/work")
+        assert sorted(r.path for r in emitted.collect()) == arrived
+
+
+def test_incremental_load_reads_a_table_of_many_files(spark, scratch):
+    archives_df(spark, golden_files()).repartition(2).write.parquet(f"{scratch}/trip_archives.parquet")
+    create_trips_table(spark, f"{scratch}/trips.parquet")
+    report = jobs.stream_load_report(spark, scratch).collect()
+    assert sorted((r.archive, r.status, r.n_rows) for r in report) == [(p, "loaded", 4) for p in sorted(golden_files())]
+
+
 def test_download_plan_appends_key_to_base(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     plan = jobs.download_plan(spark, data_dir, base="https://host/bucket/").collect()

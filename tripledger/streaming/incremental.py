@@ -53,12 +53,13 @@ from tripledger.operators.conform import (
 from tripledger.plans.ingest import OpenFiles, choose_archives, stage, write_each_month
 from tripledger.schema import PARTITION_COLUMNS, TRIPS_COLUMNS
 from tripledger.sources import archives as arc
-from tripledger.sources.storage import path_exists
+from tripledger.sources.storage import is_file, path_exists
 from tripledger.sources.trips import create_trips_table, held_months, read_months, trips_scan, write_months
 
 STREAM_REPORT_SCHEMA = "archive string, status string, n_rows bigint, n_skipped bigint"
 JOURNAL_SCHEMA = "year int, month int, batch_id string"
 MONTH_REPORT_SCHEMA = "year int, month int, archive string, status string, n_rows bigint"
+EMITTED_SCHEMA = "path string, modification_time timestamp, length bigint"
 DONE_SCHEMA = STREAM_REPORT_SCHEMA + ", batch_id string"
 
 # Packed bytes of the archives that are decoded, staged and written together.
@@ -274,13 +275,13 @@ def archive_file_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return arc.from_binary_files(reader.load(landing_dir))
 
 
-def archive_table_stream(spark: SparkSession, table_dir: str, file_name_glob: str = "*.parquet") -> DataFrame:
-    """Stream of archive rows from a table that grows by new Parquet files."""
-    return (
-        spark.readStream.schema(arc.ARCHIVE_FILE_SCHEMA)
-        .option("pathGlobFilter", file_name_glob)
-        .parquet(table_dir)
-    )
+def archive_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """Stream of archive rows from a table: a folder that grows by new Parquet files, or one such file."""
+    reader = spark.readStream.schema(arc.ARCHIVE_FILE_SCHEMA)
+    if is_file(spark, table):  # a file stream reads folders only
+        folder, slash, name = table.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder + slash or ".")
+    return reader.parquet(table)
 
 
 def new_archive_stream(stream: DataFrame, output: str, checkpoint: str) -> None:
@@ -301,6 +302,11 @@ def new_archive_stream(stream: DataFrame, output: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def emitted_archives(spark: SparkSession, output: str) -> DataFrame:
+    """Archives that all runs emitted to ``output``; no rows if none has arrived yet."""
+    return _read_or_empty(spark, output, EMITTED_SCHEMA)
+
+
 def ingest_incremental(
     spark: SparkSession,
     stream: DataFrame,
